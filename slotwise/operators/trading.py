@@ -251,8 +251,12 @@ def market_price_quantiles(market: DataFrame, tz: str = "Europe/Berlin",
                     F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90")))
 
 
-def distinct_trades_approx(market_raw: DataFrame, tz: str = "Europe/Berlin", rsd: float = 0.005) -> DataFrame:
-    """Exact row count and HyperLogLog estimate of distinct trade ids per local day."""
+def distinct_trades_approx(market_raw: DataFrame, tz: str = "Europe/Berlin", rsd: float = 0.007) -> DataFrame:
+    """Exact row count and HyperLogLog estimate of distinct trade ids per local day.
+
+    ``rsd`` 0.007 gives a sketch of 2^15 registers (standard error about 0.6%),
+    a fixed-size, mergeable state per day whatever the number of trades.
+    """
     return (market_raw.groupBy(local_date("delivery_start", tz).alias("local_date"))
             .agg(F.count("*").alias("rows"),
                  F.approx_count_distinct("trade_id", rsd).alias("approx_trades")))

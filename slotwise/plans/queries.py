@@ -550,3 +550,102 @@ def performance_report_text(spark: SparkSession, base: str, report_date=None) ->
     assets = rep.asset_performance(slots)
     portfolio = rep.portfolio_performance(slots, stage_reference_price(spark, base))
     return rep.report_text(assets, portfolio, report_date)
+
+
+# --- analytics --------------------------------------------------------------------------
+
+def forecast_correction_model(spark: SparkSession, base: str) -> DataFrame:
+    """Per-technology linear correction of the latest forecast toward final readings,
+    applied to forecasts of slots without a reading."""
+    from slotwise.operators.analytics import forecast_correction
+    return forecast_correction(stage_latest_forecast(spark, base), stage_asset_readings(spark, base))
+
+
+def stage_observed_output(spark, base) -> DataFrame:
+    """Observed output per asset and slot: the final reading, else the live mean."""
+    keys = ["asset_id", "delivery_start"]
+    final = stage_asset_readings(spark, base).select(*keys, F.col("final_kw").alias("kw"))
+    measured = stage_measured(spark, base).select(*keys, F.col("mean_kw").alias("kw"))
+    return final.unionByName(measured.join(final.select(*keys), keys, "left_anti"))
+
+
+def asset_profile_clusters(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """k-means clusters of assets by their normalised daily production profile."""
+    from slotwise.operators.analytics import cluster_profiles, daily_profiles
+    return cluster_profiles(daily_profiles(stage_observed_output(spark, base)), k)
+
+
+def production_anomaly_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Metered slots whose forecast error departs from similar slots of the asset."""
+    from slotwise.operators.analytics import production_anomalies
+    return production_anomalies(stage_asset_readings(spark, base),
+                                src_fc.envelope_points(_t(spark, base, "forecast_envelopes")))
+
+
+# --- streams, merges and the settlement run ---------------------------------------------
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    from slotwise.session import new_run_dir
+    return new_run_dir(spark, f"streams/{name}")
+
+
+def live_infeed_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Quarter-hour means kept current while live files stream in."""
+    from slotwise.streaming.live import live_stream
+    return live_stream(spark, base, _stream_dir(spark, "live"), glob="live_files.parquet").resampled(spark)
+
+
+def live_file_quarantine_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantine of rejected live files, filled while files stream in."""
+    from slotwise.streaming.live import live_stream
+    return live_stream(spark, base, _stream_dir(spark, "live"), glob="live_files.parquet").quarantine(spark)
+
+
+def forecast_latest_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Latest forecast per asset and slot, upserted as responses stream in."""
+    from slotwise.streaming.forecast import forecast_stream
+    return forecast_stream(spark, base, _stream_dir(spark, "forecast"),
+                           glob="forecast_envelopes.parquet").table(spark)
+
+
+def market_vwap_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Running market VWAP per slot from the public trade feed."""
+    from slotwise.streaming.trades import market_vwap_stream as run
+    return run(spark, base, _stream_dir(spark, "market"), glob="market_trades.parquet").table(spark)
+
+
+def own_pnl_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Running quarter-hour PnL of own trades as desk lines stream in."""
+    from slotwise.streaming.trades import own_pnl_stream as run
+    return run(spark, base, _stream_dir(spark, "own"), glob="own_trades.parquet").table(spark)
+
+
+def best_of_infeed_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Best-of-infeed kept current by merging meter files day by day.
+
+    The stored table starts without meter data; the meter files are merged in
+    groups by their file date (the day they were delivered), then the first
+    group is merged again to show that a repeat changes nothing.
+    """
+    from slotwise.plans.merge import BestOfInfeedStore
+    from slotwise.session import new_run_dir
+    from slotwise.sources.grid import METER_FILE
+    from slotwise.functions import file_pattern
+
+    store = BestOfInfeedStore(new_run_dir(spark, "best_of_infeed_merge"))
+    empty = stage_asset_readings(spark, base).limit(0)
+    store.initialize(inf.priority_best_of_infeed(empty, stage_measured(spark, base),
+                                                 stage_latest_forecast(spark, base), stage_curtailed(spark, base)),
+                     stage_curtailed(spark, base))
+    meters = _t(spark, base, "meter_readings").withColumn("_day", file_pattern("file_name", METER_FILE, 2))
+    contracts = _t(spark, base, "contract_snapshots")
+    days = [r[0] for r in meters.select("_day").distinct().orderBy("_day").collect()]
+    for day in days + days[:1]:
+        store.merge(spark, meters.filter(F.col("_day") == day).drop("_day"), contracts)
+    return store.table(spark)
+
+
+def settlement_run(spark: SparkSession, base: str) -> DataFrame:
+    """Run every job in dependency order into a new folder; lists the saved tables."""
+    from slotwise.plans.settlement import settlement_run as run
+    return run(spark, base)

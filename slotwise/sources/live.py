@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import epoch_millis_to_ts, live_asset_id, slot_floor
+from slotwise.sources.tables import spread
 
 #: Reasons a live file is rejected, in the order they are checked.
 LIVE_FILE_REASONS = ("no_data", "no_id", "too_few_arrays", "empty_arrays", "unequal_lengths")
@@ -42,7 +43,7 @@ def accepted_live_files(live_files: DataFrame) -> DataFrame:
     """Files the audit does not reject, one copy per name (the latest arrival)."""
     rejected = audit_live_files(live_files).select("file_name").distinct()
     latest = F.max(F.struct("arrived_at", "key", "values")).alias("f")
-    return (live_files.groupBy("file_name").agg(latest)
+    return (spread(live_files).groupBy("file_name").agg(latest)
             .select("file_name", F.col("f.key").alias("key"),
                     F.col("f.values").alias("values"), F.col("f.arrived_at").alias("arrived_at"))
             .join(rejected, "file_name", "left_anti"))

@@ -31,3 +31,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, glob: str | None =
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input that arrives in fewer partitions than the cluster has cores.
+
+    Inputs that are exploded into many rows (forecast arrays, live samples)
+    should not be unpacked by one task because the landed file happens to be a
+    single row group. Inputs that already span enough partitions, as a large
+    multi-file table does, are returned unchanged, so no shuffle is added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
