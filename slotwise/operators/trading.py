@@ -118,10 +118,14 @@ def pnl_series(split: DataFrame) -> DataFrame:
 
 
 def vwap_series(split: DataFrame, signed: bool = False, time_col: str = "slot_start") -> DataFrame:
-    """Volume-weighted price per slot; ``signed`` weights by signed volume."""
-    vol = F.col("volume_mw") * (F.col("sign") if signed else F.lit(1))
+    """Volume-weighted price per slot.
+
+    With ``signed`` the traded value is signed (sells positive, buys negative)
+    and divided by the unsigned volume, a literal "revenue over volume".
+    """
+    value = F.col("price_eur_mwh") * F.col("volume_mw") * (F.col("sign") if signed else F.lit(1))
     return (split.groupBy(F.col(time_col).alias("delivery_start"))
-            .agg(F.sum(F.col("price_eur_mwh") * vol).alias("_pv"), F.sum(vol).alias("volume_mw"),
+            .agg(F.sum(value).alias("_pv"), F.sum("volume_mw").alias("volume_mw"),
                  F.count("*").alias("trades"))
             .withColumn("vwap_eur_mwh", safe_ratio(F.col("_pv"), F.col("volume_mw")))
             .select("delivery_start", "vwap_eur_mwh", "volume_mw", "trades"))

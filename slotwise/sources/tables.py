@@ -39,8 +39,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Inputs that are exploded into many rows (forecast arrays, live samples)
     should not be unpacked by one task because the landed file happens to be a
     single row group. Inputs that already span enough partitions, as a large
-    multi-file table does, are returned unchanged, so no shuffle is added.
+    multi-file table does, are returned unchanged, so no shuffle is added;
+    streaming inputs are returned unchanged as well.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
