@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import local_hour
+from slotwise.session import work_dir
 
 
 def _technology() -> F.Column:
@@ -82,7 +83,7 @@ def daily_profiles(output: DataFrame, tz: str = "Europe/Berlin") -> DataFrame:
             .select("asset_id", F.transform("p", lambda s: s["v"]).alias("profile")))
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 3, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, k: int = 3, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """k-means over the normalised profiles (Spark ML); one row per asset.
 
     Output: asset_id, cluster, distance (to the cluster centre), profile_peak_hour.
@@ -91,9 +92,11 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, seed: int = 7, max_iter: i
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    n = profiles.count()
-    vec = profiles.withColumn("features", array_to_vector("profile"))
+    # One row per asset: cached so the iterations do not recompute the profiles.
+    vec = profiles.withColumn("features", array_to_vector("profile")).persist()
+    n = vec.count()
     if n == 0:
+        vec.unpersist()
         return profiles.select("asset_id", F.lit(None).cast("int").alias("cluster"),
                                F.lit(None).cast("double").alias("distance"),
                                F.lit(None).cast("int").alias("profile_peak_hour"))
@@ -105,9 +108,14 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, seed: int = 7, max_iter: i
     dist = F.sqrt(F.aggregate(F.zip_with("profile", "centre", lambda a, b: (a - b) * (a - b)),
                               F.lit(0.0), lambda acc, x: acc + x))
     peak_hour = F.array_position("profile", F.array_max("profile")) - 1
-    return (scored.join(F.broadcast(centre_df), "cluster")
-            .select("asset_id", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"),
-                    peak_hour.cast("int").alias("profile_peak_hour")))
+    result = (scored.join(F.broadcast(centre_df), "cluster")
+              .select("asset_id", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"),
+                      peak_hour.cast("int").alias("profile_peak_hour")))
+    # Materialise the small result in the shared checkpoint folder, then release the cache.
+    work_dir(vec.sparkSession)
+    result = result.checkpoint(eager=True)
+    vec.unpersist()
+    return result
 
 
 def production_anomalies(actual: DataFrame, points: DataFrame, z_limit: float = 3.5,

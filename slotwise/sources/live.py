@@ -40,13 +40,17 @@ def audit_live_files(live_files: DataFrame) -> DataFrame:
 
 
 def accepted_live_files(live_files: DataFrame) -> DataFrame:
-    """Files the audit does not reject, one copy per name (the latest arrival)."""
-    rejected = audit_live_files(live_files).select("file_name").distinct()
+    """Files the audit does not reject, one copy per name (the latest arrival).
+
+    The checks and the choice of copy happen in one aggregation by file name,
+    so the files are scanned and shuffled once.
+    """
     latest = F.max(F.struct("arrived_at", "key", "values")).alias("f")
-    return (spread(live_files).groupBy("file_name").agg(latest)
+    rejected = F.max(live_file_problem().isNotNull()).alias("rejected")
+    return (spread(live_files).groupBy("file_name").agg(latest, rejected)
+            .filter(~F.col("rejected"))
             .select("file_name", F.col("f.key").alias("key"),
-                    F.col("f.values").alias("values"), F.col("f.arrived_at").alias("arrived_at"))
-            .join(rejected, "file_name", "left_anti"))
+                    F.col("f.values").alias("values"), F.col("f.arrived_at").alias("arrived_at")))
 
 
 def _all_samples(files: DataFrame) -> DataFrame:
