@@ -80,7 +80,7 @@ def trading_by_side(prepared: DataFrame) -> DataFrame:
 
 def trades_by_hour(prepared: DataFrame, tz: str = "Europe/Berlin") -> DataFrame:
     """Buy and sell trade counts per local delivery hour, zero-filled."""
-    return (prepared.filter(F.col("side_norm").isin("buy", "sell"))
+    return (prepared.filter(F.col("side_norm").isin("buy", "sell") & F.col("delivery_start").isNotNull())
             .groupBy(local_hour("delivery_start", tz).alias("hour"))
             .agg(F.count_if(F.col("side_norm") == "buy").alias("buy_trades"),
                  F.count_if(F.col("side_norm") == "sell").alias("sell_trades")))

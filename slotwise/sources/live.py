@@ -39,13 +39,26 @@ def audit_live_files(live_files: DataFrame) -> DataFrame:
             .select("file_name", "asset_id", "reason"))
 
 
+def readings_present() -> F.Column:
+    """Number of non-NULL kW readings of a live file (0 when it has none)."""
+    kw = F.get(F.col("values"), 1)
+    return F.coalesce(F.size(F.filter(kw, lambda x: x.isNotNull())), F.lit(0))
+
+
+def latest_copy() -> F.Column:
+    """Aggregate choosing one copy of a file: the latest arrival, then the most readings."""
+    return F.max(F.struct(F.col("arrived_at"), readings_present().alias("n"), F.col("key"), F.col("values")))
+
+
 def accepted_live_files(live_files: DataFrame) -> DataFrame:
-    """Files the audit does not reject, one copy per name (the latest arrival).
+    """Files the audit does not reject, one copy per name.
 
-    The checks and the choice of copy happen in one aggregation by file name,
-    so the files are scanned and shuffled once.
+    The copy that counts is the latest arrival; copies arriving at the same
+    time resolve to the one with the most readings. The checks and the choice
+    of copy happen in one aggregation by file name, so the files are scanned
+    and shuffled once.
     """
-    latest = F.max(F.struct("arrived_at", "key", "values")).alias("f")
+    latest = latest_copy().alias("f")
     rejected = F.max(live_file_problem().isNotNull()).alias("rejected")
     return (spread(live_files).groupBy("file_name").agg(latest, rejected)
             .filter(~F.col("rejected"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions import epoch_millis_to_ts, live_asset_id, slot_floor
-from slotwise.sources.live import live_file_problem
+from slotwise.sources.live import latest_copy, live_file_problem
 from slotwise.sources.tables import stream_table
 from slotwise.streaming.log import ChangeLog, run_available
 
@@ -30,7 +30,7 @@ def file_partials(files: DataFrame) -> DataFrame:
     Copies with the same name and arrival time collapse to one, chosen like the
     batch ingest does, so an exact duplicate is never summed twice.
     """
-    files = (files.groupBy("file_name", "arrived_at").agg(F.max(F.struct("key", "values")).alias("c"))
+    files = (files.groupBy("file_name", "arrived_at").agg(latest_copy().alias("c"))
              .select("file_name", "arrived_at", F.col("c.key").alias("key"), F.col("c.values").alias("values")))
     checked = files.select("file_name", "arrived_at", "key", "values",
                            live_file_problem().alias("reason"))
