@@ -105,8 +105,13 @@ def clean_power(col) -> Column:
 
 
 def round_half_up(col, places: int) -> Column:
-    """Round half away from zero on the decimal value (Spark's ``round``)."""
-    return F.round(_c(col), places)
+    """Round half away from zero, as on paper.
+
+    The value is first rounded to 9 decimals, which removes the binary noise of
+    double arithmetic (a mean of 1926.57 and 1926.58 is 1926.575, not
+    1926.5749999999998), so ties round up whatever order the sum was taken in.
+    """
+    return F.round(F.round(_c(col), 9), places)
 
 
 def safe_ratio(num, den) -> Column:
