@@ -486,13 +486,24 @@ def monthly_invoice_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_settlement_summary(spark: SparkSession, base: str, tz: str = "Europe/Berlin") -> DataFrame:
-    """Energy, trading PnL, imbalance cost and redispatch per local delivery day."""
+    """Energy, trading PnL, imbalance cost and redispatch per local delivery day.
+
+    Shared stages (latest forecast, best-of-infeed) are built once and used by
+    every part, so Spark can reuse their shuffles within the plan.
+    """
+    points = src_fc.envelope_points(_t(spark, base, "forecast_envelopes"))
+    latest = fc.latest_forecast(points)
+    curtailed = stage_curtailed(spark, base)
+    best = inf.priority_best_of_infeed(stage_asset_readings(spark, base), stage_measured(spark, base),
+                                       latest, curtailed)
+    costs = imb.imbalance_cost(fc.tradeable_forecast(points), best, stage_effective_prices(spark, base))
+    comp = inv.redispatch_compensation(curtailed, latest,
+                                       grid.compensation_prices(_t(spark, base, "compensation_prices")))
     parts = [
-        stage_best_of_infeed(spark, base).select("delivery_start",
-                                                 (F.col("best_kw") / 1000.0 * 0.25).alias("energy_mwh")),
+        best.select("delivery_start", (F.col("best_kw") / 1000.0 * 0.25).alias("energy_mwh")),
         pnl_series(spark, base).select("delivery_start", F.col("pnl_eur")),
-        stage_imbalance_cost(spark, base).select("delivery_start", F.col("cost_eur").alias("imbalance_cost_eur")),
-        stage_compensation(spark, base).select("delivery_start", F.col("compensation_eur").alias("redispatch_eur")),
+        costs.select("delivery_start", F.col("cost_eur").alias("imbalance_cost_eur")),
+        comp.select("delivery_start", F.col("compensation_eur").alias("redispatch_eur")),
     ]
     cols = ["energy_mwh", "pnl_eur", "imbalance_cost_eur", "redispatch_eur"]
     union = None

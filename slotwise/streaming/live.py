@@ -20,7 +20,7 @@ from slotwise.sources.tables import stream_table
 from slotwise.streaming.log import ChangeLog, run_available
 
 _PARTIALS = ("file_name string, arrived_at timestamp, reason string, asset_id string, "
-             "delivery_start timestamp, kw_sum double, samples long")
+             "delivery_start timestamp, kw_sum double, samples long, delivery_date date")
 _SLOTS = "asset_id string, delivery_start timestamp, kw_sum double, samples long"
 
 
@@ -57,7 +57,8 @@ def file_partials(files: DataFrame) -> DataFrame:
                      F.lit(None).cast("timestamp").alias("delivery_start"),
                      F.lit(None).cast("double").alias("kw_sum"), F.lit(None).cast("long").alias("samples")))
     cols = ["file_name", "arrived_at", "reason", "asset_id", "delivery_start", "kw_sum", "samples"]
-    return rejected.select(*cols).unionByName(valid.select(*cols)).unionByName(empty.select(*cols))
+    return (rejected.select(*cols).unionByName(valid.select(*cols)).unionByName(empty.select(*cols))
+            .withColumn("delivery_date", F.to_date("delivery_start")))
 
 
 def current_partials(log: DataFrame) -> DataFrame:
@@ -84,19 +85,29 @@ class LiveIngest:
 
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
-        self.files = ChangeLog(f"{self.state_dir}/file_partials", _PARTIALS)
+        self.files = ChangeLog(f"{self.state_dir}/file_partials", _PARTIALS, partition_by=("delivery_date",))
         self.slots = ChangeLog(f"{self.state_dir}/slots", _SLOTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Log the batch's file copies, then rebuild the slots they touch.
+
+        The partials log is partitioned by UTC delivery date. Only the dates
+        the batch touches are read (a partition filter on the few distinct
+        dates of one micro-batch), plus the per-copy marker rows that decide
+        which copy of a name counts.
+        """
         spark = batch.sparkSession
         new = file_partials(batch)
         self.files.write(new, batch_id)
+        dates = [r[0] for r in new.select("delivery_date").filter(F.col("delivery_date").isNotNull())
+                 .distinct().collect()]
         log = self.files.read_or_empty(spark)
+        relevant = log.filter(F.col("delivery_date").isin(dates) | F.col("delivery_date").isNull())
         names = new.select("file_name").distinct()
-        touched = (log.join(names, "file_name", "left_semi")
+        touched = (relevant.join(names, "file_name", "left_semi")
                    .filter(F.col("delivery_start").isNotNull())
                    .select("asset_id", "delivery_start").distinct())
-        recomputed = (touched.join(slot_sums(current_partials(log)), ["asset_id", "delivery_start"], "left")
+        recomputed = (touched.join(slot_sums(current_partials(relevant)), ["asset_id", "delivery_start"], "left")
                       .select("asset_id", "delivery_start",
                               F.coalesce("kw_sum", F.lit(0.0)).alias("kw_sum"),
                               F.coalesce("samples", F.lit(0)).cast("long").alias("samples")))

@@ -26,14 +26,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class ChangeLog:
     """An append-only, batch-partitioned table at ``path``."""
 
-    def __init__(self, path: str, schema: str | None = None):
+    def __init__(self, path: str, schema: str | None = None, partition_by: tuple[str, ...] = ()):
         self.path = path
         self.schema = schema
+        self.partition_by = tuple(partition_by)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         (df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL).parquet(self.path))
+         .partitionBy(*self.partition_by, BATCH_COL).parquet(self.path))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """All logged rows, or those of batches before ``before``; None when empty."""
