@@ -25,6 +25,17 @@ def _newest(points: DataFrame, bound: F.Column) -> DataFrame:
                     F.col("b.version").alias("version"), F.col("b.forecast_kw").alias("forecast_kw")))
 
 
+def select_forecasts(points: DataFrame, assets: DataFrame, versions: DataFrame) -> DataFrame:
+    """Forecast points of the requested assets and versions.
+
+    ``assets`` lists asset_id and ``versions`` lists version; unknown assets
+    and versions off the issue grid simply select nothing. Both request lists
+    are small and joined as semi-joins, so the point table is not shuffled.
+    """
+    return (points.join(F.broadcast(assets.select("asset_id").distinct()), "asset_id", "left_semi")
+            .join(F.broadcast(versions.select("version").distinct()), "version", "left_semi"))
+
+
 def latest_forecast(points: DataFrame, as_of=None) -> DataFrame:
     """Newest version per asset and slot with ``version <= delivery_start``.
 

@@ -21,6 +21,21 @@ CONTRACT_TERMS = ["asset_id", "metering_point_id", "capacity", "technology", "co
                   "contract_end", "price_model", "price", "fee_model", "fee", "fee_percent"]
 
 
+def latest_snapshot(df: DataFrame, keys: list[str], ts_col: str, as_of=None,
+                    tie_col: str | None = None) -> DataFrame:
+    """One row per key from repeated snapshots: the newest (by ``ts_col``, then ``tie_col``).
+
+    Keys missing from later snapshots keep their last row. With ``as_of``
+    only snapshots taken by then count. A max-struct aggregate, so no sort.
+    """
+    if as_of is not None:
+        df = df.filter(F.col(ts_col) <= F.lit(as_of).cast("timestamp"))
+    order = [ts_col] + ([tie_col] if tie_col else [])
+    payload = [c for c in df.columns if c not in keys and c not in order]
+    best = F.max(F.struct(*order, *payload)).alias("s")
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"s.{c}").alias(c) for c in order + payload])
+
+
 def asset_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """Flattened technical-data entries with the snapshot time; entries without id skipped."""
     ta = F.col("technical_attributes")

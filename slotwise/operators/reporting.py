@@ -17,24 +17,43 @@ from slotwise.functions import asset_type_title, local_hour, round_half_up, safe
 PENALTY_EUR_MWH = 50.0
 
 
+def pair_forecast_actual(forecast: DataFrame, actual: DataFrame, actual_col: str = "best_kw") -> DataFrame:
+    """Attach actual kW to each forecast row by asset and slot; a missing actual is 0."""
+    keys = ["asset_id", "delivery_start"]
+    act = actual.select(*keys, F.col(actual_col).alias("actual_kw"))
+    return (forecast.join(act, keys, "left")
+            .withColumn("actual_kw", F.coalesce("actual_kw", F.lit(0.0))))
+
+
+def enrich_assets(df: DataFrame, register: DataFrame) -> DataFrame:
+    """Add asset_type, capacity_mw and asset_name from the register.
+
+    Known assets are named ``<Type> Farm <id>``; unknown assets keep their id
+    as name and get capacity 0. The type follows the id (``WND`` is wind).
+    """
+    reg = register.select("asset_id", F.col("capacity_mw").alias("_cap"), F.lit(True).alias("_known"))
+    kind = asset_type_title("asset_id")
+    return (df.join(reg, "asset_id", "left")
+            .withColumn("asset_type", kind)
+            .withColumn("asset_name", F.when(F.col("_known"), F.concat(kind, F.lit(" Farm "), F.col("asset_id")))
+                        .otherwise(F.col("asset_id")))
+            .withColumn("capacity_mw", F.coalesce("_cap", F.lit(0.0)))
+            .drop("_cap", "_known"))
+
+
 def slot_performance(coded: DataFrame, price: DataFrame, register: DataFrame,
                      penalty: float = PENALTY_EUR_MWH, tz: str = "Europe/Berlin") -> DataFrame:
     """Per asset and slot: energies, revenue, penalty and asset details.
 
     ``price`` is a one-row table with ``price_eur_mwh``.
     """
-    reg = register.select("asset_id", F.col("capacity_mw").alias("_cap"), F.lit(True).alias("_known"))
     f_mwh = to_energy("forecast_kw")
     a_mwh = to_energy("best_of_infeed_kw")
     revenue = a_mwh * F.col("_price")
     penalty_eur = F.abs(f_mwh - a_mwh) * penalty
-    kind = asset_type_title("asset_id")
-    return (coded.crossJoin(F.broadcast(price.select(F.col("price_eur_mwh").alias("_price"))))
-            .join(reg, "asset_id", "left")
-            .select("asset_id",
-                    F.when(F.col("_known"), F.concat(kind, F.lit(" Farm "), F.col("asset_id")))
-                    .otherwise(F.col("asset_id")).alias("asset_name"),
-                    "delivery_start", local_hour("delivery_start", tz).alias("hour"),
+    priced = coded.crossJoin(F.broadcast(price.select(F.col("price_eur_mwh").alias("_price"))))
+    return (enrich_assets(priced, register)
+            .select("asset_id", "asset_name", "delivery_start", local_hour("delivery_start", tz).alias("hour"),
                     "forecast_kw", round_half_up("best_of_infeed_kw", 2).alias("actual_kw"),
                     round_half_up(f_mwh, 4).alias("forecast_mwh"),
                     round_half_up(a_mwh, 4).alias("actual_mwh"),
@@ -42,8 +61,7 @@ def slot_performance(coded: DataFrame, price: DataFrame, register: DataFrame,
                     round_half_up(revenue, 2).alias("revenue_eur"),
                     round_half_up(penalty_eur, 2).alias("imbalance_cost_eur"),
                     round_half_up(revenue - penalty_eur, 2).alias("net_revenue_eur"),
-                    kind.alias("asset_type"),
-                    F.coalesce("_cap", F.lit(0.0)).alias("capacity_mw")))
+                    "asset_type", "capacity_mw"))
 
 
 def _accuracy(f: F.Column, a: F.Column) -> F.Column:

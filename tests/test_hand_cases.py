@@ -250,3 +250,38 @@ def test_trade_with_null_end_covers_one_slot_and_reversed_none(spark):
     split = tr.split_trades(src_tr.prepare_trades(frame(spark, "own_trades", rows))).collect()
     assert [(r.line_no, r.slot_start) for r in split] == [(3, _naive("2024-01-01 10:00"))]
     assert split[0].slot_revenue_eur == 2.5
+
+
+def test_select_forecasts_by_asset_and_version(spark):
+    env = frame(spark, "forecast_envelopes", [
+        envelope("WND-XX-0001", "2024-01-01 11:45", ["2024-01-01 12:00"], [100.0]),
+        envelope("WND-XX-0001", "2024-01-01 12:00", ["2024-01-01 12:00"], [110.0]),
+        envelope("SOL-XX-0002", "2024-01-01 12:00", ["2024-01-01 12:00"], [5.0]),
+    ])
+    points = src_fc.envelope_points(env)
+    assets = spark.createDataFrame([("WND-XX-0001",), ("WND-XX-9999",)], "asset_id string")
+    versions = spark.createDataFrame([(_naive("2024-01-01 12:00"),), (_naive("2024-01-01 12:07"),)], "version timestamp")
+    out = fc.select_forecasts(points, assets, versions).collect()
+    assert [(r.asset_id, r.forecast_kw) for r in out] == [("WND-XX-0001", 110.0)]
+
+
+def test_latest_snapshot_keeps_keys_missing_later(spark):
+    from slotwise.operators.masterdata import latest_snapshot
+    rows = [("a", _naive("2024-01-01 00:00"), 1.0), ("b", _naive("2024-01-01 00:00"), 2.0),
+            ("a", _naive("2024-01-02 00:00"), 3.0)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
+    out = {r.k: r.v for r in latest_snapshot(df, ["k"], "ts").collect()}
+    assert out == {"a": 3.0, "b": 2.0}
+    early = {r.k: r.v for r in latest_snapshot(df, ["k"], "ts", as_of="2024-01-01 12:00:00").collect()}
+    assert early == {"a": 1.0, "b": 2.0}
+
+
+def test_pair_and_enrich(spark):
+    t = _naive("2024-01-01 10:00")
+    fcst = spark.createDataFrame([("WND-XX-1", t, 5.0), ("SOL-XX-2", t, 7.0)],
+                                 "asset_id string, delivery_start timestamp, forecast_kw double")
+    actual = spark.createDataFrame([("WND-XX-1", t, 4.0)], "asset_id string, delivery_start timestamp, best_kw double")
+    register = spark.createDataFrame([("WND-XX-1", 3.0)], "asset_id string, capacity_mw double")
+    out = {r.asset_id: (r.actual_kw, r.asset_name, r.asset_type, r.capacity_mw)
+           for r in rep.enrich_assets(rep.pair_forecast_actual(fcst, actual), register).collect()}
+    assert out == {"WND-XX-1": (4.0, "Wind Farm WND-XX-1", "Wind", 3.0), "SOL-XX-2": (0.0, "SOL-XX-2", "Solar", 0.0)}
