@@ -6,7 +6,7 @@ contracts, grid-operator prices) into forecasts, best estimates of production,
 trading figures, imbalance costs, invoices and performance reports.
 
 Every operator is a function of DataFrames built on Spark's own functions, so
-Catalyst plans the work and nothing is collected to the driver.
+Catalyst plans the work and nothing is collected to the Spark driver.
 """
 
 __version__ = "0.1.0"

@@ -150,14 +150,14 @@ def forecast_days(latest: DataFrame, tz: str = "Europe/Berlin") -> DataFrame:
     return latest.select(local_date("delivery_start", tz).alias("local_date")).distinct()
 
 
-def align_days(measured: DataFrame, reference: DataFrame, tz: str = "Europe/Berlin") -> DataFrame:
-    """Shift measurements by whole days so their first local date meets the reference's.
+def align_days(measured: DataFrame, target: DataFrame, tz: str = "Europe/Berlin") -> DataFrame:
+    """Shift measurements by whole days so their first local date meets the target's.
 
-    ``shift_days`` = first local date of ``reference`` minus that of
+    ``shift_days`` = first local date of ``target`` minus that of
     ``measured``; each measured row moves by ``shift_days * 24`` hours. Both
     minima are one-row aggregates, joined as a broadcast of one row.
     """
-    first_ref = reference.agg(F.min(local_date("delivery_start", tz)).alias("ref_day"))
+    first_ref = target.agg(F.min(local_date("delivery_start", tz)).alias("ref_day"))
     first_meas = measured.agg(F.min(local_date("delivery_start", tz)).alias("meas_day"))
     shift = first_ref.crossJoin(first_meas).select(
         F.coalesce(F.datediff("ref_day", "meas_day"), F.lit(0)).cast("int").alias("shift_days"))

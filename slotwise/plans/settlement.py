@@ -2,7 +2,7 @@
 
 A job that finished writes a completion record listing its tables; a rerun
 over the same output folder skips finished jobs and continues with the first
-unfinished one. Only the job order is driven from the driver; each job is a
+unfinished one. Only the job order is driven from the Spark driver; each job is a
 distributed Spark job over the saved upstream tables.
 """
 
