@@ -6,8 +6,8 @@ so copies arriving however late add nothing.
 
 Own trade lines are de-duplicated to the lowest line number of a trade id,
 which may arrive after a higher one. That replacement needs a retraction, so
-lines are logged and the PnL of each slot a batch touches is recomputed from
-the counted lines of the log.
+each batch logs the change it makes to the slots' PnL (new counted lines in,
+replaced ones out) and the PnL is the sum of those changes.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from slotwise.streaming.log import ChangeLog, run_available
 _VWAP = "delivery_start timestamp, pv double, volume_mw double, trades long"
 _LINES = ("file_name string, line_no int, trade_id long, side string, delivery_start timestamp, "
           "delivery_end timestamp, volume_mw double, price_eur_mwh double, executed_at timestamp")
-_PNL = "delivery_start timestamp, pnl_eur double, trades long"
+_DELTA = "delivery_start timestamp, pnl_eur double, priced long, trades long"
 
 
 class MarketVwapStream:
@@ -56,36 +56,80 @@ def market_vwap_stream(spark: SparkSession, folder: str, state_dir: str, glob: s
     return state
 
 
+#: Number of hash buckets the own-trade line log is partitioned into.
+LINE_BUCKETS = 64
+
+
+def _line_key() -> F.Column:
+    """Identity that decides which lines repeat: the trade id, else the line itself."""
+    return F.coalesce(F.col("trade_id").cast("string"),
+                      F.concat_ws("#", F.col("file_name"), F.col("line_no").cast("string")))
+
+
+def _counted(lines: DataFrame) -> DataFrame:
+    """The counted line per identity: the lowest line number (then file name)."""
+    cols = [c.split(" ")[0] for c in _LINES.split(", ")]
+    rest = [c for c in cols if c not in ("line_no", "file_name")]
+    first = F.min(F.struct("line_no", "file_name", *rest)).alias("t")
+    return (lines.groupBy("key").agg(first)
+            .select(*[F.col(f"t.{c}").alias(c) for c in cols]))
+
+
+def _contributions(lines: DataFrame, weight: int) -> DataFrame:
+    """Per covered slot: signed revenue, non-NULL revenue count and line count, times ``weight``."""
+    split = split_trades(prepare_trades(lines)).filter(F.col("sign").isNotNull())
+    return split.select(F.col("slot_start").alias("delivery_start"),
+                        (F.col("slot_revenue_eur") * weight).alias("pnl_eur"),
+                        F.when(F.col("slot_revenue_eur").isNotNull(), weight).otherwise(0).alias("priced"),
+                        F.lit(weight).alias("trades"))
+
+
 class OwnPnlStream:
+    """Running PnL per slot, kept as an additive log of per-batch changes.
+
+    Lines are logged in hash buckets of their identity. A micro-batch reads
+    only the buckets of its own identities, from earlier batches, decides the
+    counted line per identity before and after the batch, and logs the
+    difference of their slot contributions. The current PnL is the sum of all
+    logged differences, so it does not depend on arrival order, and a replayed
+    batch rewrites the same partitions.
+    """
+
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
-        self.lines = ChangeLog(f"{self.state_dir}/lines", _LINES)
-        self.pnl = ChangeLog(f"{self.state_dir}/pnl", _PNL)
+        self.lines = ChangeLog(f"{self.state_dir}/lines", f"{_LINES}, key string, bucket int",
+                               partition_by=("bucket",))
+        self.deltas = ChangeLog(f"{self.state_dir}/pnl_deltas", _DELTA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = [c.split(" ")[0] for c in _LINES.split(", ")]
-        self.lines.write(batch.select(*cols), batch_id)
-        log = self.lines.read_or_empty(spark).drop("_batch").dropDuplicates(["file_name", "line_no"])
-        ids = batch.filter(F.col("trade_id").isNotNull()).select("trade_id").distinct()
-        affected_lines = (log.join(ids, "trade_id", "left_semi")
-                          .unionByName(batch.filter(F.col("trade_id").isNull()).select(*cols)))
-        touched = (affected_lines
-                   .select(F.explode(covered_slots("delivery_start", "delivery_end")).alias("delivery_start"))
-                   .distinct())
-        covering = (split_trades(prepare_trades(log))
-                    .join(touched.withColumnRenamed("delivery_start", "slot_start"), "slot_start", "left_semi"))
-        recomputed = (touched.join(pnl_series(covering), "delivery_start", "left")
-                      .select("delivery_start", "pnl_eur",
-                              F.coalesce("trades", F.lit(0)).cast("long").alias("trades")))
-        self.pnl.write(recomputed, batch_id)
+        new = (batch.select(*cols).withColumn("key", _line_key())
+               .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(LINE_BUCKETS)).cast("int")))
+        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
+        earlier = (self.lines.read_or_empty(spark, before=batch_id)
+                   .filter(F.col("bucket").isin(buckets)).drop("_batch"))
+        keys = new.select("key").distinct()
+        before = earlier.join(keys, "key", "left_semi")
+        after = before.unionByName(new)
+        delta = (_contributions(_counted(after), 1).unionByName(_contributions(_counted(before), -1))
+                 .groupBy("delivery_start")
+                 .agg(F.sum("pnl_eur").alias("pnl_eur"), F.sum("priced").cast("long").alias("priced"),
+                      F.sum("trades").cast("long").alias("trades")))
+        self.deltas.write(delta, batch_id)
+        self.lines.write(new, batch_id)
 
     def run(self, lines: DataFrame) -> None:
         run_available(lines.writeStream.foreachBatch(self.process), f"{self.state_dir}/checkpoint")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Current PnL per slot: delivery_start, pnl_eur, trades (slots with trades)."""
-        return self.pnl.latest(spark, ["delivery_start"]).filter(F.col("trades") > 0)
+        return (self.deltas.read_or_empty(spark).groupBy("delivery_start")
+                .agg(F.sum("pnl_eur").alias("pnl_eur"), F.sum("priced").alias("priced"),
+                     F.sum("trades").alias("trades"))
+                .filter(F.col("trades") > 0)
+                .select("delivery_start", F.when(F.col("priced") > 0, F.col("pnl_eur")).alias("pnl_eur"),
+                        F.col("trades").cast("long").alias("trades")))
 
 
 def own_pnl_stream(spark: SparkSession, folder: str, state_dir: str, glob: str | None = None,

@@ -123,3 +123,17 @@ def test_market_quantiles_and_approx_distinct_bounds(spark):
     assert rows and all(abs(r.approx_trades - r["count"]) <= 0.02 * r["count"] for r in rows)
     q = Q.market_price_quantiles(spark, base).collect()
     assert all(r.p10 <= r.p50 <= r.p90 for r in q)
+
+
+def test_contract_register_merged_file_by_file_equals_all_at_once(spark):
+    from slotwise.operators.masterdata import contract_register, merge_contract_register
+    from slotwise.sources.tables import read_table
+
+    snapshots = read_table(spark, data_dir("odd"), "contract_snapshots")
+    files = sorted(r.source_file for r in snapshots.select("source_file").distinct().collect())
+    register = None
+    for name in files:
+        register = merge_contract_register(register, snapshots.filter(F.col("source_file") == name))
+    at_once = contract_register(snapshots)
+    assert register.exceptAll(at_once.select(*register.columns)).count() == 0
+    assert at_once.exceptAll(register.select(*at_once.columns)).count() == 0

@@ -84,3 +84,35 @@ def test_restart_without_new_files_changes_nothing(spark, odd, scratch):
     rows = first.collect()
     again = market_vwap_stream(spark, src, state_dir).table(spark)
     assert_same_rows([r.asDict() for r in again.collect()], [r.asDict() for r in rows], sorted(first.columns))
+
+
+def test_own_pnl_stream_replaces_a_line_when_a_lower_one_arrives_later(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from slotwise.operators.trading import pnl_series, split_trades
+    from slotwise.sources.trades import prepare_trades
+    from tests.builders import frame, own_trade
+
+    # Made-up desk lines: trade 7 first arrives on line 9, then on line 4 at another price.
+    batches = [
+        [own_trade(9, 7, "sell", "2024-01-01 10:00", "2024-01-01 11:00", 2.0, 50.0),
+         own_trade(10, None, "buy", "2024-01-01 10:15", None, 1.0, 30.0)],
+        [own_trade(4, 7, "sell", "2024-01-01 10:00", "2024-01-01 11:00", 2.0, 40.0),
+         own_trade(5, None, "sell", "2024-01-01 12:00", None, 1.0, None)],
+    ]
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    state_dir = os.path.join(scratch, "state")
+    import pyarrow as pa
+
+    arrow_schema = pq.read_schema(os.path.join(data_dir("sf0.001"), "own_trades.parquet"))
+    for i, rows in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(rows, schema=arrow_schema), os.path.join(src, f"own_trades-{i}.parquet"))
+        state = own_pnl_stream(spark, src, state_dir, max_files_per_trigger=1)
+    everything = frame(spark, "own_trades", batches[0] + batches[1])
+    expected = pnl_series(split_trades(prepare_trades(everything)))
+    same(state.table(spark), expected)
+    slot = state.table(spark).filter(F.hour("delivery_start") == 10).orderBy("delivery_start").collect()
+    assert [round(r.pnl_eur, 6) for r in slot] == [20.0, 12.5, 20.0, 20.0]
+    noon = state.table(spark).filter(F.hour("delivery_start") == 12).first()
+    assert noon.pnl_eur is None and noon.trades == 1
