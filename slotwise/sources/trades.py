@@ -24,14 +24,16 @@ def counted_trade_lines(own_trades: DataFrame) -> DataFrame:
     return ided.select(*cols).unionByName(unided.select(*cols))
 
 
-def prepare_trades(own_trades: DataFrame, duration_weighted: bool = True, books: int = 10) -> DataFrame:
+def prepare_trades(own_trades: DataFrame, duration_weighted: bool = True, books: int = 10,
+                   dedupe: bool = True) -> DataFrame:
     """Normalised own trades with sign, duration, revenue and trading book.
 
     ``sign`` is +1 for sell, -1 for buy, NULL otherwise; ``hours`` is the
     delivery length (0.25 when the end is missing). Revenue is weighted by
-    duration unless ``duration_weighted`` is False.
+    duration unless ``duration_weighted`` is False. ``dedupe=False`` skips
+    the repeat rule for lines already reduced to the counted ones.
     """
-    lines = counted_trade_lines(own_trades)
+    lines = counted_trade_lines(own_trades) if dedupe else own_trades
     hours = F.when(F.col("delivery_end").isNull(), F.lit(0.25)).otherwise(
         hours_between("delivery_start", "delivery_end"))
     weight = F.col("hours") if duration_weighted else F.lit(1.0)

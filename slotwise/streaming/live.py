@@ -97,7 +97,8 @@ class LiveIngest:
         which copy of a name counts.
         """
         spark = batch.sparkSession
-        new = file_partials(batch)
+        # Used by the write and by the two lookups below; cached for this call only.
+        new = file_partials(batch).persist()
         self.files.write(new, batch_id)
         dates = [r[0] for r in new.select("delivery_date").filter(F.col("delivery_date").isNotNull())
                  .distinct().collect()]
@@ -112,6 +113,7 @@ class LiveIngest:
                               F.coalesce("kw_sum", F.lit(0.0)).alias("kw_sum"),
                               F.coalesce("samples", F.lit(0)).cast("long").alias("samples")))
         self.slots.write(recomputed, batch_id)
+        new.unpersist()
 
     def run(self, source: DataFrame) -> None:
         run_available(source.writeStream.foreachBatch(self.process), f"{self.state_dir}/checkpoint")

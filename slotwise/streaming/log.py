@@ -32,6 +32,9 @@ class ChangeLog:
         self.partition_by = tuple(partition_by)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        if self.partition_by:
+            # One writer per partition value keeps the file count per batch small.
+            df = df.repartition(*self.partition_by)
         (df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, BATCH_COL).parquet(self.path))

@@ -57,7 +57,7 @@ def market_vwap_stream(spark: SparkSession, folder: str, state_dir: str, glob: s
 
 
 #: Number of hash buckets the own-trade line log is partitioned into.
-LINE_BUCKETS = 64
+LINE_BUCKETS = 32
 
 
 def _line_key() -> F.Column:
@@ -77,7 +77,7 @@ def _counted(lines: DataFrame) -> DataFrame:
 
 def _contributions(lines: DataFrame, weight: int) -> DataFrame:
     """Per covered slot: signed revenue, non-NULL revenue count and line count, times ``weight``."""
-    split = split_trades(prepare_trades(lines)).filter(F.col("sign").isNotNull())
+    split = split_trades(prepare_trades(lines, dedupe=False)).filter(F.col("sign").isNotNull())
     return split.select(F.col("slot_start").alias("delivery_start"),
                         (F.col("slot_revenue_eur") * weight).alias("pnl_eur"),
                         F.when(F.col("slot_revenue_eur").isNotNull(), weight).otherwise(0).alias("priced"),
@@ -104,8 +104,9 @@ class OwnPnlStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cols = [c.split(" ")[0] for c in _LINES.split(", ")]
+        # The micro-batch feeds three steps; it is cached for the life of this call only.
         new = (batch.select(*cols).withColumn("key", _line_key())
-               .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(LINE_BUCKETS)).cast("int")))
+               .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(LINE_BUCKETS)).cast("int"))).persist()
         buckets = [r[0] for r in new.select("bucket").distinct().collect()]
         earlier = (self.lines.read_or_empty(spark, before=batch_id)
                    .filter(F.col("bucket").isin(buckets)).drop("_batch"))
@@ -118,6 +119,7 @@ class OwnPnlStream:
                       F.sum("trades").cast("long").alias("trades")))
         self.deltas.write(delta, batch_id)
         self.lines.write(new, batch_id)
+        new.unpersist()
 
     def run(self, lines: DataFrame) -> None:
         run_available(lines.writeStream.foreachBatch(self.process), f"{self.state_dir}/checkpoint")
