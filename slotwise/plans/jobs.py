@@ -29,13 +29,29 @@ from slotwise.sources.sinks import write_csv, write_json, write_table, write_tex
 from slotwise.sources.tables import read_table
 
 
-def _by_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("delivery_date", local_date("delivery_start"))
+#: Optional (first, last) local delivery dates a run is limited to, inclusive.
+DeliveryRange = tuple | None
 
 
-def _save(df: DataFrame, path: str, by_date: bool = False) -> str:
+def _by_date(df: DataFrame, days: DeliveryRange = None) -> DataFrame:
+    df = df.withColumn("delivery_date", local_date("delivery_start"))
+    if days is not None:
+        first, last = days
+        if first is not None:
+            df = df.filter(F.col("delivery_date") >= F.to_date(F.lit(str(first))))
+        if last is not None:
+            df = df.filter(F.col("delivery_date") <= F.to_date(F.lit(str(last))))
+    return df
+
+
+def _save(df: DataFrame, path: str, by_date: bool = False, days: DeliveryRange = None) -> str:
+    """Save a stage; slot tables go by local delivery date, limited to ``days``.
+
+    With dynamic partition overwrite, a run over some dates replaces exactly
+    those dates and leaves the rest of the saved table as it was.
+    """
     if by_date:
-        return write_table(_by_date(df), path, partition_by="delivery_date")
+        return write_table(_by_date(df, days), path, partition_by="delivery_date")
     return write_table(df, path)
 
 
@@ -44,100 +60,102 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return df.drop("delivery_date") if "delivery_date" in df.columns else df
 
 
-def forecast_job(spark, base, out) -> dict:
+def forecast_job(spark, base, out, days=None) -> dict:
     """Long forecast table, quarantine, latest asset forecast and portfolio forecast."""
     env = read_table(spark, base, "forecast_envelopes")
     paths = {
-        "forecast_points": _save(src_fc.forecast_points(env), f"{out}/forecast_job/forecast_points", True),
+        "forecast_points": _save(src_fc.forecast_points(env), f"{out}/forecast_job/forecast_points", True, days),
         "forecast_quarantine": _save(src_fc.quarantined_envelopes(env), f"{out}/forecast_job/forecast_quarantine"),
     }
     latest = fc.latest_forecast(src_fc.envelope_points(env))
-    paths["asset_forecast"] = _save(latest, f"{out}/forecast_job/asset_forecast", True)
+    paths["asset_forecast"] = _save(latest, f"{out}/forecast_job/asset_forecast", True, days)
     saved = _read(spark, paths["asset_forecast"])
-    paths["portfolio_forecast"] = _save(fc.portfolio_forecast(saved), f"{out}/forecast_job/portfolio_forecast", True)
+    paths["portfolio_forecast"] = _save(fc.portfolio_forecast(saved), f"{out}/forecast_job/portfolio_forecast", True, days)
     return paths
 
 
-def live_ingest_job(spark, base, out) -> dict:
+def live_ingest_job(spark, base, out, days=None) -> dict:
     """Quarantined files and samples, clean samples and the resampled table."""
     files = read_table(spark, base, "live_files")
     return {
         "live_quarantine": _save(live.audit_live_files(files), f"{out}/live_ingest_job/live_quarantine"),
         "sample_quarantine": _save(live.quarantined_samples(files).withColumnRenamed("ts", "delivery_start"),
-                                   f"{out}/live_ingest_job/sample_quarantine", True),
-        "resampled": _save(live.resample_live(files), f"{out}/live_ingest_job/resampled", True),
+                                   f"{out}/live_ingest_job/sample_quarantine", True, days),
+        "resampled": _save(live.resample_live(files), f"{out}/live_ingest_job/resampled", True, days),
     }
 
 
-def coded_infeed_job(spark, base, out) -> dict:
+def coded_infeed_job(spark, base, out, days=None) -> dict:
     """Coded infeed per asset, portfolio rollup and the metrics bundle as JSON."""
     latest = _read(spark, f"{out}/forecast_job/asset_forecast")
     measured = _read(spark, f"{out}/live_ingest_job/resampled")
     coded = inf.coded_best_of_infeed(measured, latest)
-    p = {"asset_infeed": _save(coded, f"{out}/coded_infeed_job/asset_infeed", True)}
+    p = {"asset_infeed": _save(coded, f"{out}/coded_infeed_job/asset_infeed", True, days)}
     saved = _read(spark, p["asset_infeed"])
     portfolio = inf.portfolio_infeed(saved)
-    p["portfolio_infeed"] = _save(portfolio, f"{out}/coded_infeed_job/portfolio_infeed", True)
+    p["portfolio_infeed"] = _save(portfolio, f"{out}/coded_infeed_job/portfolio_infeed", True, days)
     p["metrics"] = write_json(inf.infeed_metrics(saved, _read(spark, p["portfolio_infeed"])),
                               f"{out}/coded_infeed_job/metrics")
     return p
 
 
-def best_of_infeed_job(spark, base, out) -> dict:
+def best_of_infeed_job(spark, base, out, days=None) -> dict:
     """Priority best-of-infeed per asset and slot, saved by delivery date."""
     latest = _read(spark, f"{out}/forecast_job/asset_forecast")
     measured = _read(spark, f"{out}/live_ingest_job/resampled")
     rows = inf.priority_best_of_infeed(Q.stage_asset_readings(spark, base), measured, latest,
                                        Q.stage_curtailed(spark, base))
-    return {"best_of_infeed": _save(rows, f"{out}/best_of_infeed_job/best_of_infeed", True)}
+    return {"best_of_infeed": _save(rows, f"{out}/best_of_infeed_job/best_of_infeed", True, days)}
 
 
-def trading_job(spark, base, out) -> dict:
+def trading_job(spark, base, out, days=None) -> dict:
     """Per-book metrics, prepared trades and totals (JSON)."""
     prepared = Q.stage_prepared_trades(spark, base)
-    p = {"prepared_trades": _save(prepared, f"{out}/trading_job/prepared_trades", True)}
+    p = {"prepared_trades": _save(prepared, f"{out}/trading_job/prepared_trades", True, days)}
     saved = _read(spark, p["prepared_trades"])
     p["books"] = _save(tr.trading_by_book(saved), f"{out}/trading_job/books")
     p["totals"] = write_json(tr.trading_totals(saved), f"{out}/trading_job/totals")
     return p
 
 
-def pnl_vwap_job(spark, base, out) -> dict:
+def pnl_vwap_job(spark, base, out, days=None) -> dict:
     """PnL and VWAP series of own trades beside the market VWAP."""
     prepared = _read(spark, f"{out}/trading_job/prepared_trades")
     series = tr.pnl_vwap(tr.split_trades(prepared), tr.split_market(Q.stage_market(spark, base)))
-    return {"pnl_vwap": _save(series, f"{out}/pnl_vwap_job/pnl_vwap", True)}
+    return {"pnl_vwap": _save(series, f"{out}/pnl_vwap_job/pnl_vwap", True, days)}
 
 
-def market_job(spark, base, out) -> dict:
+def market_job(spark, base, out, days=None) -> dict:
     """Deduplicated public tape and its VWAP per slot."""
     tape = Q.market_trades_ingest(spark, base)
+    if days is not None:
+        tape = _by_date(tape.drop("delivery_date"), days)
     p = {"tape": write_table(tape, f"{out}/market_job/tape", partition_by="delivery_date")}
     saved = spark.read.parquet(p["tape"])
-    p["vwap"] = _save(tr.vwap_series(tr.split_market(saved)), f"{out}/market_job/vwap", True)
+    p["vwap"] = _save(tr.vwap_series(tr.split_market(saved)), f"{out}/market_job/vwap", True, days)
     return p
 
 
-def imbalance_cost_job(spark, base, out) -> dict:
+def imbalance_cost_job(spark, base, out, days=None) -> dict:
     """Imbalance cost per asset and slot, and totals per asset and portfolio."""
     points = _read(spark, f"{out}/forecast_job/forecast_points")
     infeed = _read(spark, f"{out}/best_of_infeed_job/best_of_infeed")
     costs = imb.imbalance_cost(fc.tradeable_forecast(points), infeed, Q.stage_effective_prices(spark, base))
-    p = {"imbalance_cost": _save(costs, f"{out}/imbalance_cost_job/imbalance_cost", True)}
+    p = {"imbalance_cost": _save(costs, f"{out}/imbalance_cost_job/imbalance_cost", True, days)}
     p["imbalance_totals"] = _save(imb.imbalance_totals(_read(spark, p["imbalance_cost"])),
                                   f"{out}/imbalance_cost_job/imbalance_totals")
     return p
 
 
-def redispatch_compensation_job(spark, base, out) -> dict:
+def redispatch_compensation_job(spark, base, out, days=None) -> dict:
     """Compensation claimed per curtailed asset slot."""
     latest = _read(spark, f"{out}/forecast_job/asset_forecast")
     prices = Q.compensation_prices_ingest(spark, base)
     comp = inv.redispatch_compensation(Q.stage_curtailed(spark, base), latest, prices)
-    return {"compensation": _save(comp, f"{out}/redispatch_compensation_job/compensation", True)}
+    return {"compensation": _save(comp, f"{out}/redispatch_compensation_job/compensation", True, days)}
 
 
-def flat_invoice_job(spark, base, out, invoice_date=None) -> dict:
+def flat_invoice_job(spark, base, out, days=None, invoice_date=None) -> dict:
     """Flat invoices as JSON lines and as CSV with a header."""
     infeed = _read(spark, f"{out}/best_of_infeed_job/best_of_infeed")
     latest = _read(spark, f"{out}/forecast_job/asset_forecast")
@@ -150,7 +168,7 @@ def flat_invoice_job(spark, base, out, invoice_date=None) -> dict:
     return p
 
 
-def monthly_invoice_job(spark, base, out) -> dict:
+def monthly_invoice_job(spark, base, out, days=None) -> dict:
     """One invoice version per contract and month, plus its lines."""
     infeed = _read(spark, f"{out}/best_of_infeed_job/best_of_infeed")
     vwap = _read(spark, f"{out}/market_job/vwap")
@@ -163,14 +181,14 @@ def monthly_invoice_job(spark, base, out) -> dict:
     return p
 
 
-def performance_report_job(spark, base, out, report_date=None) -> dict:
+def performance_report_job(spark, base, out, days=None, report_date=None) -> dict:
     """Slot and asset performance tables, portfolio JSON and the report text."""
     coded = _read(spark, f"{out}/coded_infeed_job/asset_infeed")
     prepared = _read(spark, f"{out}/trading_job/prepared_trades")
     price = tr.reference_price(prepared)
     register = Q.asset_register(spark, base)
     slots = rep.slot_performance(coded, price, register)
-    p = {"slot_performance": _save(slots, f"{out}/performance_report_job/slot_performance", True)}
+    p = {"slot_performance": _save(slots, f"{out}/performance_report_job/slot_performance", True, days)}
     saved = _read(spark, p["slot_performance"])
     assets = rep.asset_performance(saved)
     p["asset_performance"] = _save(assets, f"{out}/performance_report_job/asset_performance")

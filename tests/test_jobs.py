@@ -54,3 +54,21 @@ def test_meter_merge_in_any_order_equals_best_of_infeed_job(spark, scratch):
     names = {r.file_name for r in store.merged_files(spark).collect()}
     assert names == {r.file_name for r in meters.select("file_name").distinct().collect()}
     assert merged.filter(F.col("data_source") == "final").count() > 0
+
+
+def test_ranged_runs_replace_only_their_dates(spark, scratch):
+    base = data_dir("sf0.001")
+    out = os.path.join(scratch, "ranged")
+    settlement_run(spark, base, out, first_day="2026-03-29", last_day="2026-03-29", stop_after="best_of_infeed_job")
+    path = f"{out}/best_of_infeed_job/best_of_infeed"
+    days = {r.delivery_date.isoformat() for r in spark.read.parquet(path).select("delivery_date").distinct().collect()}
+    assert days == {"2026-03-29"}
+    settlement_run(spark, base, out, first_day="2026-03-30", last_day="2026-03-30", stop_after="best_of_infeed_job")
+    saved = spark.read.parquet(path)
+    days = {r.delivery_date.isoformat() for r in saved.select("delivery_date").distinct().collect()}
+    assert days == {"2026-03-29", "2026-03-30"}
+    expected = Q.best_of_infeed_job(spark, base).withColumn(
+        "delivery_date", F.to_date(F.from_utc_timestamp("delivery_start", "Europe/Berlin")))
+    expected = expected.filter(F.col("delivery_date").isin("2026-03-29", "2026-03-30"))
+    assert saved.exceptAll(expected.select(*saved.columns)).count() == 0
+    assert expected.exceptAll(saved.select(*expected.columns)).count() == 0
