@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions import local_date
@@ -125,8 +125,7 @@ def top_assets(latest: DataFrame, k: int = 4, value_col: str = "forecast_kw") ->
             .select("asset_id", "rank", "mean_kw", "delivery_start", value_col))
 
 
-def _rank_window():
-    from pyspark.sql import Window
+def _rank_window() -> Window:
     return Window.orderBy(F.desc("mean_kw"), F.asc("asset_id"))
 
 

@@ -19,7 +19,6 @@ from slotwise.schemas import (
     CONTRACT_SNAPSHOTS,
     FORECAST_ENVELOPES,
     LIVE_FILES,
-    OWN_TRADES,
     REDISPATCH_EVENTS,
     TARIFF_OVERRIDES,
 )
@@ -169,11 +168,12 @@ def read_trade_files(spark: SparkSession, path: str, sep: str = ";") -> DataFram
     def instant(name: str) -> F.Column:
         return F.try_to_timestamp(text(name))
 
+    h = {column: header for header, column in TRADE_HEADER.items()}
     return rows.select(
-        "file_name", "line_no", text("TradeId").try_cast("long").alias("trade_id"),
-        F.col("m")["Side"].alias("side"), instant("DeliveryStart").alias("delivery_start"),
-        instant("DeliveryEnd").alias("delivery_end"), number("Volume").alias("volume_mw"),
-        number("Price").alias("price_eur_mwh"), instant("ExecutionTime").alias("executed_at"))
+        "file_name", "line_no", text(h["trade_id"]).try_cast("long").alias("trade_id"),
+        F.col("m")[h["side"]].alias("side"), instant(h["delivery_start"]).alias("delivery_start"),
+        instant(h["delivery_end"]).alias("delivery_end"), number(h["volume_mw"]).alias("volume_mw"),
+        number(h["price_eur_mwh"]).alias("price_eur_mwh"), instant(h["executed_at"]).alias("executed_at"))
 
 
 def union_batches(*frames: DataFrame) -> DataFrame:
@@ -198,6 +198,3 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType | None = No
         return spark.read.schema(schema).option("header", True).csv(path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.format(fmt).load(path)
-
-
-OWN_TRADE_COLUMNS = [f.name for f in OWN_TRADES.fields]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions import covered_slots, safe_ratio
-from slotwise.operators.trading import pnl_series, split_trades
+from slotwise.operators.trading import split_trades
 from slotwise.sources.tables import stream_table
 from slotwise.sources.trades import prepare_trades
 from slotwise.streaming.log import ChangeLog, run_available
