@@ -20,7 +20,15 @@ from slotwise.sources.tables import stream_table
 from slotwise.streaming.log import ChangeLog, run_available
 
 _PARTIALS = ("file_name string, arrived_at timestamp, reason string, asset_id string, "
-             "delivery_start timestamp, kw_sum double, samples long, delivery_date date")
+             "delivery_start timestamp, kw_sum double, samples long, date_lo date, date_hi date, "
+             "delivery_date date, bucket int")
+
+#: Hash buckets of file names that hold the per-copy marker rows.
+MARKER_BUCKETS = 64
+
+
+def _name_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(MARKER_BUCKETS)).cast("int")
 _SLOTS = "asset_id string, delivery_start timestamp, kw_sum double, samples long"
 
 
@@ -50,15 +58,24 @@ def file_partials(files: DataFrame) -> DataFrame:
              .groupBy("file_name", "arrived_at", "asset_id", slot_floor("ts").alias("delivery_start"))
              .agg(F.sum("kw").alias("kw_sum"), F.count("*").alias("samples"))
              .withColumn("reason", F.lit(None).cast("string")))
-    # A valid copy with no valid sample still replaces earlier copies of its name.
-    empty = (checked.filter(F.col("reason").isNull())
-             .select("file_name", "arrived_at", F.lit(None).cast("string").alias("reason"),
-                     live_asset_id("key").alias("asset_id"),
-                     F.lit(None).cast("timestamp").alias("delivery_start"),
-                     F.lit(None).cast("double").alias("kw_sum"), F.lit(None).cast("long").alias("samples")))
-    cols = ["file_name", "arrived_at", "reason", "asset_id", "delivery_start", "kw_sum", "samples"]
-    return (rejected.select(*cols).unionByName(valid.select(*cols)).unionByName(empty.select(*cols))
-            .withColumn("delivery_date", F.to_date("delivery_start")))
+    # Every valid copy also gets a marker row (with the date range of its slots), so
+    # a copy without valid samples still replaces earlier copies of its name.
+    spans = valid.groupBy("file_name", "arrived_at").agg(F.min(F.to_date("delivery_start")).alias("date_lo"),
+                                                         F.max(F.to_date("delivery_start")).alias("date_hi"))
+    markers = (checked.filter(F.col("reason").isNull())
+               .select("file_name", "arrived_at", F.lit(None).cast("string").alias("reason"),
+                       live_asset_id("key").alias("asset_id"),
+                       F.lit(None).cast("timestamp").alias("delivery_start"),
+                       F.lit(None).cast("double").alias("kw_sum"), F.lit(None).cast("long").alias("samples"))
+               .join(spans, ["file_name", "arrived_at"], "left"))
+    cols = ["file_name", "arrived_at", "reason", "asset_id", "delivery_start", "kw_sum", "samples",
+            "date_lo", "date_hi"]
+    no_span = [F.lit(None).cast("date").alias("date_lo"), F.lit(None).cast("date").alias("date_hi")]
+    rows = (rejected.select(*cols[:7], *no_span).unionByName(valid.select(*cols[:7], *no_span))
+            .unionByName(markers.select(*cols)))
+    # Slot rows are kept by delivery date; marker rows (no slot) by a hash bucket of the name.
+    return (rows.withColumn("delivery_date", F.to_date("delivery_start"))
+            .withColumn("bucket", F.when(F.col("delivery_date").isNull(), _name_bucket()).otherwise(F.lit(-1))))
 
 
 def current_partials(log: DataFrame) -> DataFrame:
@@ -85,26 +102,37 @@ class LiveIngest:
 
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
-        self.files = ChangeLog(f"{self.state_dir}/file_partials", _PARTIALS, partition_by=("delivery_date",))
+        self.files = ChangeLog(f"{self.state_dir}/file_partials", _PARTIALS,
+                               partition_by=("delivery_date", "bucket"))
         self.slots = ChangeLog(f"{self.state_dir}/slots", _SLOTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch's file copies, then rebuild the slots they touch.
 
-        The partials log is partitioned by UTC delivery date. Only the dates
-        the batch touches are read (a partition filter on the few distinct
-        dates of one micro-batch), plus the per-copy marker rows that decide
-        which copy of a name counts.
+        The partials log is partitioned by UTC delivery date for slot rows and
+        by a hash bucket of the file name for the per-copy marker rows. A
+        micro-batch first reads the marker buckets of its own names, whose
+        markers give every date any of their copies delivers to, then the slot
+        rows of those dates and the marker buckets of the names found there,
+        each as a partition filter.
         """
         spark = batch.sparkSession
         # Used by the write and by the two lookups below; cached for this call only.
         new = file_partials(batch).persist()
         self.files.write(new, batch_id)
-        dates = [r[0] for r in new.select("delivery_date").filter(F.col("delivery_date").isNotNull())
-                 .distinct().collect()]
         log = self.files.read_or_empty(spark)
-        relevant = log.filter(F.col("delivery_date").isin(dates) | F.col("delivery_date").isNull())
         names = new.select("file_name").distinct()
+        own_buckets = [r[0] for r in names.select(_name_bucket().alias("b")).distinct().collect()]
+        own_markers = (log.filter(F.col("delivery_date").isNull() & F.col("bucket").isin(own_buckets))
+                       .join(names, "file_name", "left_semi"))
+        # Every date any copy of these names delivers to, earlier copies included.
+        dates = [r[0] for r in own_markers.filter(F.col("date_lo").isNotNull())
+                 .select(F.explode(F.sequence("date_lo", "date_hi")).alias("d")).distinct().collect()]
+        slot_rows = log.filter(F.col("delivery_date").isin(dates) & (F.col("bucket") == -1))
+        contributing = slot_rows.select("file_name").unionByName(names).distinct()
+        buckets = [r[0] for r in contributing.select(_name_bucket().alias("b")).distinct().collect()]
+        markers = log.filter(F.col("delivery_date").isNull() & F.col("bucket").isin(buckets))
+        relevant = slot_rows.unionByName(markers)
         touched = (relevant.join(names, "file_name", "left_semi")
                    .filter(F.col("delivery_start").isNotNull())
                    .select("asset_id", "delivery_start").distinct())

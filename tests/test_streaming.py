@@ -116,3 +116,29 @@ def test_own_pnl_stream_replaces_a_line_when_a_lower_one_arrives_later(spark, sc
     assert [round(r.pnl_eur, 6) for r in slot] == [20.0, 12.5, 20.0, 20.0]
     noon = state.table(spark).filter(F.hour("delivery_start") == 12).first()
     assert noon.pnl_eur is None and noon.trades == 1
+
+
+def test_live_stream_drops_a_file_whose_later_copy_is_rejected(spark, scratch):
+    import pyarrow as pa
+
+    from slotwise.sources.live import resample_live
+    from tests.builders import frame, live_file
+
+    # Made-up live files: a valid copy, then a copy of the same name with no data.
+    good = live_file("live_WND-XX-0001_20240101T1000.json", "WND-XX-0001",
+                     [("2024-01-01 10:00", 10.0), ("2024-01-01 10:01", 20.0), ("2024-01-01 10:02", 30.0)],
+                     "2024-01-01 11:01")
+    other = live_file("live_WND-XX-0001_20240102T1000.json", "WND-XX-0001",
+                      [("2024-01-02 10:00", 1.0), ("2024-01-02 10:01", 2.0), ("2024-01-02 10:02", 3.0)],
+                      "2024-01-02 11:01")
+    bad = dict(good, values=None, arrived_at=good["arrived_at"].replace(day=3))
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    schema = pq.read_schema(os.path.join(data_dir("sf0.001"), "live_files.parquet"))
+    state_dir = os.path.join(scratch, "state")
+    for i, rows in enumerate([[good], [other], [bad]]):
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), os.path.join(src, f"live_files-{i}.parquet"))
+        state = live_stream(spark, src, state_dir, max_files_per_trigger=1)
+    expected = resample_live(frame(spark, "live_files", [good, other, bad]))
+    same(state.resampled(spark), expected)
+    assert [r.mean_kw for r in state.resampled(spark).collect()] == [2.0]
