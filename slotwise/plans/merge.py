@@ -23,9 +23,10 @@ from slotwise.sources.grid import meter_rows
 from slotwise.streaming.log import ChangeLog
 
 _READINGS = ("asset_id string, delivery_start timestamp, metering_point_id string, file_date date, "
-             "final_kw double, file_name string")
+             "final_kw double, file_name string, delivery_date date")
 _ROWS = ("asset_id string, delivery_start timestamp, final_kw double, live_kw double, forecast_kw double, "
          "is_curtailed boolean, best_kw double, data_source string")
+_ROW_COLS = [c.split(" ")[0] for c in _ROWS.split(", ")]
 _FILES = "file_name string"
 
 
@@ -34,46 +35,60 @@ class BestOfInfeedStore:
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.readings = ChangeLog(f"{self.path}/readings", _READINGS)
-        self.rows = ChangeLog(f"{self.path}/rows", _ROWS)
+        self.readings = ChangeLog(f"{self.path}/readings", _READINGS, partition_by=("delivery_date",))
+        self.rows = ChangeLog(f"{self.path}/rows", f"{_ROWS}, delivery_date date", partition_by=("delivery_date",))
         self.files = ChangeLog(f"{self.path}/merged_files", _FILES)
 
     def initialize(self, rows_without_meters: DataFrame, curtailed: DataFrame) -> None:
         """Store the table computed without meter data and the curtailed slots."""
-        rows_without_meters.select(*[c.split(" ")[0] for c in _ROWS.split(", ")]) \
-            .write.mode("overwrite").parquet(f"{self.path}/base")
-        curtailed.select(*KEY).distinct().write.mode("overwrite").parquet(f"{self.path}/curtailed")
+        (rows_without_meters.select(*_ROW_COLS).withColumn("delivery_date", F.to_date("delivery_start"))
+         .write.mode("overwrite").partitionBy("delivery_date").parquet(f"{self.path}/base"))
+        (curtailed.select(*KEY).distinct().withColumn("delivery_date", F.to_date("delivery_start"))
+         .write.mode("overwrite").partitionBy("delivery_date").parquet(f"{self.path}/curtailed"))
 
     def merge(self, spark: SparkSession, meter_readings: DataFrame, contracts: DataFrame) -> int:
-        """Merge the raw meter lines of one or more files; returns the merge number."""
+        """Merge the raw meter lines of one or more files; returns the merge number.
+
+        Every table of the store is partitioned by UTC delivery date, and a
+        merge reads only the dates its files deliver to.
+        """
         batch = self.files.next_batch(spark)
         new = (meter_rows(meter_readings)
                .filter(F.col("value_kw").isNotNull() & F.col("delivery_start").isNotNull())
                .join(meter_assets(contracts), "metering_point_id")
                .select("asset_id", "delivery_start", "metering_point_id", "file_date",
-                       F.col("value_kw").alias("final_kw"), "file_name"))
+                       F.col("value_kw").alias("final_kw"), "file_name",
+                       F.to_date("delivery_start").alias("delivery_date"))).persist()
         self.readings.write(new, batch)
+        dates = [r[0] for r in new.select("delivery_date").distinct().collect()]
         touched = new.select(*KEY).distinct()
-        latest = (self.readings.read_or_empty(spark).join(touched, KEY, "left_semi")
+        latest = (self.readings.read_or_empty(spark).filter(F.col("delivery_date").isin(dates))
+                  .join(touched, KEY, "left_semi")
                   .groupBy(*KEY).agg(F.max(F.struct("file_date", "final_kw")).alias("r"))
                   .select(*KEY, F.col("r.final_kw").alias("final_kw")))
-        stored = (self.table(spark).join(touched, KEY, "left_semi")
+        stored = (self.table(spark, dates).join(touched, KEY, "left_semi")
                   .select(*KEY, "live_kw", "forecast_kw", "is_curtailed"))
-        flags = spark.read.parquet(f"{self.path}/curtailed").withColumn("flag", F.lit(True))
+        flags = (spark.read.parquet(f"{self.path}/curtailed").filter(F.col("delivery_date").isin(dates))
+                 .select(*KEY).withColumn("flag", F.lit(True)))
         rebuilt = (latest.join(stored, KEY, "left").join(flags, KEY, "left")
                    .withColumn("is_curtailed", F.coalesce("is_curtailed", "flag", F.lit(False)))
                    .drop("flag"))
-        self.rows.write(apply_priority(rebuilt), batch)
+        self.rows.write(apply_priority(rebuilt).withColumn("delivery_date", F.to_date("delivery_start")), batch)
         self.files.write(meter_readings.select("file_name").distinct(), batch)
+        new.unpersist()
         return batch
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """Current table: base rows overlaid with the newest rebuilt row per key."""
-        base = spark.read.parquet(f"{self.path}/base").withColumn("_batch", F.lit(-1).cast("long"))
+    def table(self, spark: SparkSession, dates: list | None = None) -> DataFrame:
+        """Current table (or its given UTC dates): base rows overlaid with the newest rebuilt row per key."""
+        base = spark.read.parquet(f"{self.path}/base")
         rows = self.rows.read_or_empty(spark)
-        payload = [c for c in base.columns if c not in KEY and c != "_batch"]
+        if dates is not None:
+            base = base.filter(F.col("delivery_date").isin(dates))
+            rows = rows.filter(F.col("delivery_date").isin(dates))
+        base = base.select(*_ROW_COLS).withColumn("_batch", F.lit(-1).cast("long"))
+        payload = [c for c in _ROW_COLS if c not in KEY]
         best = F.max_by(F.struct(*payload), F.col("_batch")).alias("r")
-        return (base.unionByName(rows.select(*base.columns)).groupBy(*KEY).agg(best)
+        return (base.unionByName(rows.select(*_ROW_COLS, "_batch")).groupBy(*KEY).agg(best)
                 .select(*KEY, *[F.col(f"r.{c}").alias(c) for c in payload]))
 
     def merged_files(self, spark: SparkSession) -> DataFrame:
