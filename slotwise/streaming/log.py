@@ -26,14 +26,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class ChangeLog:
     """An append-only, batch-partitioned table at ``path``."""
 
-    def __init__(self, path: str, schema: str | None = None, partition_by: tuple[str, ...] = ()):
+    def __init__(self, path: str, schema: str | None = None, partition_by: tuple[str, ...] = (),
+                 cluster_writes: bool = False):
         self.path = path
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.cluster_writes = cluster_writes
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if self.partition_by:
-            # One writer per partition value keeps the file count per batch small.
+        if self.partition_by and self.cluster_writes:
+            # One writer per partition value: worth a shuffle when a batch spans many
+            # partition values (hash buckets), not for the few dates of a batch.
             df = df.repartition(*self.partition_by)
         (df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

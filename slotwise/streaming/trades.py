@@ -98,7 +98,7 @@ class OwnPnlStream:
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
         self.lines = ChangeLog(f"{self.state_dir}/lines", f"{_LINES}, key string, bucket int",
-                               partition_by=("bucket",))
+                               partition_by=("bucket",), cluster_writes=True)
         self.deltas = ChangeLog(f"{self.state_dir}/pnl_deltas", _DELTA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
