@@ -159,15 +159,17 @@ def contract_slots(infeed: DataFrame, contracts: DataFrame, vwap: DataFrame,
 
 
 def contract_month_sums(slots: DataFrame) -> DataFrame:
-    """Additive sums per contract and month, from which payout and fees follow."""
-    return (slots.groupBy("contract_id", "month")
-            .agg(F.first("asset_id").alias("asset_id"), F.sum("mwh").alias("energy_mwh"),
-                 F.count("*").alias("slots"), F.count_if(F.col("vwap").isNull()).alias("no_vwap_slots"),
+    """Additive sums per contract and month, from which payout and fees follow.
+
+    The contract's asset and terms depend on the contract alone (one register
+    row per contract), so grouping by them adds no groups.
+    """
+    terms = ["asset_id", "price_model", "price", "fee_model", "fee", "fee_percent", "capacity_mw"]
+    return (slots.groupBy("contract_id", "month", *terms)
+            .agg(F.sum("mwh").alias("energy_mwh"), F.count("*").alias("slots"),
+                 F.count_if(F.col("vwap").isNull()).alias("no_vwap_slots"),
                  F.sum(F.col("mwh") * F.col("vwap")).alias("market_value"),
-                 F.coalesce(F.sum("redispatch"), F.lit(0.0)).alias("redispatch_eur"),
-                 F.first("price_model").alias("price_model"), F.first("price").alias("price"),
-                 F.first("fee_model").alias("fee_model"), F.first("fee").alias("fee"),
-                 F.first("fee_percent").alias("fee_percent"), F.first("capacity_mw").alias("capacity_mw")))
+                 F.coalesce(F.sum("redispatch"), F.lit(0.0)).alias("redispatch_eur")))
 
 
 def _payout(sums: DataFrame) -> DataFrame:
