@@ -103,7 +103,7 @@ class LiveIngest:
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
         self.files = ChangeLog(f"{self.state_dir}/file_partials", _PARTIALS,
-                               partition_by=("delivery_date", "bucket"))
+                               partition_by=("delivery_date", "bucket"), cluster_writes=True)
         self.slots = ChangeLog(f"{self.state_dir}/slots", _SLOTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
