@@ -164,3 +164,21 @@ def test_union_and_preview(spark):
     assert both.count() == 4 and both.filter("v is null").count() == 2
     top = files.preview(both, ["id"], n=2, columns=["v", "missing", "id"])
     assert top.columns == ["v", "id"] and [r.id for r in top.collect()] == [1, 1]
+
+
+def test_invalid_live_json_is_reported_not_fatal(spark, scratch):
+    from slotwise.sources.live import audit_live_files, live_samples
+
+    folder = os.path.join(scratch, "live")
+    os.makedirs(folder)
+    # Made-up files: one well-formed object, one list, and one truncated (invalid) file.
+    with open(os.path.join(folder, "live_WND-XX-0001_20240101T1000.json"), "w") as fh:
+        json.dump({"key": {"asset_id": "WND-XX-0001"}, "values": [[1704103200000.0, 1704103260000.0], [5.0, 6.0]]}, fh)
+    with open(os.path.join(folder, "live_SOL-XX-0002_20240101T1000.json"), "w") as fh:
+        json.dump([{"key": {"entity_id": "SOL-XX-0002"}, "values": [[1704103200000.0], [1.0]]}], fh)
+    with open(os.path.join(folder, "live_WND-XX-0003_20240101T1000.json"), "w") as fh:
+        fh.write('{"key": {"asset_id": "WND-XX-0003"}, "values": [[1704103200000.0], [')
+    files_df = files.read_live_measurement_files(spark, folder)
+    audit = {r.file_name: r.reason for r in audit_live_files(files_df).collect()}
+    assert audit == {"live_WND-XX-0003_20240101T1000.json": "no_data"}
+    assert {r.asset_id for r in live_samples(files_df).collect()} == {"WND-XX-0001", "SOL-XX-0002"}
