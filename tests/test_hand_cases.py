@@ -285,3 +285,33 @@ def test_pair_and_enrich(spark):
     out = {r.asset_id: (r.actual_kw, r.asset_name, r.asset_type, r.capacity_mw)
            for r in rep.enrich_assets(rep.pair_forecast_actual(fcst, actual), register).collect()}
     assert out == {"WND-XX-1": (4.0, "Wind Farm WND-XX-1", "Wind", 3.0), "SOL-XX-2": (0.0, "SOL-XX-2", "Solar", 0.0)}
+
+
+def test_late_arrival_uses_the_lag_boundary(spark):
+    from slotwise.operators.quality import late_arrival_report
+
+    # Made-up files for the hour 10:00-11:00: one 59 minutes after the hour ends, one 61 minutes after.
+    live_rows = [live_file("live_WND-XX-0001_20240101T1000.json", "WND-XX-0001", [("2024-01-01 10:00", 1.0)],
+                           "2024-01-01 11:59"),
+                 live_file("live_WND-XX-0002_20240101T1000.json", "WND-XX-0002", [("2024-01-01 10:00", 1.0)],
+                           "2024-01-01 12:01")]
+    env = frame(spark, "forecast_envelopes", [envelope("WND-XX-0001", "2024-01-01 10:00", ["2024-01-01 10:00"], [1.0],
+                                                        fetched="2024-01-01 10:30")])
+    market = spark.createDataFrame([], "trade_id long, delivery_start timestamp, delivery_end timestamp, "
+                                       "product string, volume_mw double, price_eur_mwh double, "
+                                       "executed_at timestamp, published_at timestamp")
+    out = {r.source: (r.rows, r.late_rows, r.max_delay_minutes)
+           for r in late_arrival_report(frame(spark, "live_files", live_rows), env, market).collect()}
+    assert out == {"live": (2, 1, 61.0), "forecast": (1, 0, 30.0)}
+
+
+def test_master_data_gaps_list_every_missing_link(spark):
+    from slotwise.operators.masterdata import master_data_gaps
+
+    assets = spark.createDataFrame([("A1",), ("A2",)], "asset_id string")
+    contracts = spark.createDataFrame([("C1", "A1", "M1"), ("C3", "A3", "M3")],
+                                      "contract_id string, asset_id string, metering_point_id string")
+    meters = spark.createDataFrame([("M1",), ("M9",)], "metering_point_id string")
+    found = {(r.issue, r.subject_id) for r in master_data_gaps(assets, contracts, meters).collect()}
+    assert found == {("asset_without_contract", "A2"), ("contract_without_asset", "C3"),
+                     ("meter_without_contract", "M9"), ("contract_without_meter_data", "C3")}
