@@ -114,8 +114,9 @@ def test_results_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
-def test_market_quantiles_and_approx_distinct_bounds(spark):
-    base = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_market_quantiles_and_approx_distinct_bounds(spark, scale):
+    base = data_dir(scale)
     approx = Q.distinct_trades_approx(spark, base)
     exact = (Q.market_trades_ingest(spark, base).groupBy("delivery_date").count()
              .withColumnRenamed("delivery_date", "local_date"))
