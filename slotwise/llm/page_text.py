@@ -38,10 +38,11 @@ ENDED_BY_NEXT = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
 class Node:
     """An element, with the characters, tags, link characters and link tags below it."""
 
-    __slots__ = ("tag", "parent", "parts", "noise", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "noise", "article", "chars", "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None, noise: bool = False):
         self.tag, self.parent, self.parts, self.noise = tag, parent, [], noise
+        self.article = tag in ("article", "main") or parent is not None and parent.article
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
@@ -90,10 +91,7 @@ class _Tree(HTMLParser):
         if tag in VOID_TAGS:
             self.at.parts.append(" " if tag == "br" else "")
             return
-        article, node = False, self.at
-        while node and not article:
-            article, node = node.tag in ("article", "main"), node.parent
-        new = Node(tag, self.at, self.at.noise or _is_noise(tag, attrs, article))
+        new = Node(tag, self.at, self.at.noise or _is_noise(tag, attrs, self.at.article))
         self.at.parts.append(new)
         self.nodes.append(new)
         self.at = new
@@ -142,18 +140,13 @@ def _choose(nodes: list[Node]) -> list[Node]:
     if articles:
         return [articles[-1] if articles[-1].tag == "article" else articles[0]]
     threshold = min(n.density for n in path if n.tag not in ("html", "#root") or n is best)
-    chosen = []
-
-    def walk(node: Node) -> None:
-        if node is best:
-            chosen.append(node)
-        elif node in path:
-            for child in node.children():
-                walk(child)
-        elif not node.noise and (node.density >= threshold or node.tag in HEADINGS):
+    inner, chosen, waiting = set(map(id, path[1:])), [], [nodes[0]]
+    while waiting:
+        node = waiting.pop()
+        if id(node) in inner:
+            waiting.extend(reversed(node.children()))
+        elif node is best or not node.noise and (node.density >= threshold or node.tag in HEADINGS):
             chosen.append(node)
-
-    walk(nodes[0])
     return chosen
 
 

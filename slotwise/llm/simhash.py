@@ -79,10 +79,15 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def _flips(max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Masks that odd fingerprints flip, and those that even ones flip besides."""
-    near = [0] if max_distance < 1 else [0, *(1 << i for i in range(BITS))]
+    """Masks that all fingerprints flip, and those that even ones flip besides.
+
+    Fingerprints that reach a variant by the first kind are near each other and
+    near all that reach it by the second; two of the second kind needn't be.
+    """
+    one = [1 << i for i in range(BITS)]
     halves = (range(BITS // 2), range(BITS // 2, BITS))
-    far = [1 << i | 1 << j for half in halves for i, j in combinations(half, 2)] if max_distance == 3 else []
+    two = [1 << i | 1 << j for half in halves for i, j in combinations(half, 2)]
+    near, far = {0: ([0], []), 1: ([0], one), 2: ([0, *one], []), 3: ([0, *one], two)}[max_distance]
     return np.array(near, np.uint64), np.array(far, np.uint64)
 
 
@@ -145,7 +150,6 @@ def near_fingerprints(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
     """
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be 0 to 3")
-    spark = distinct.sparkSession
     near, far = _flips(max_distance)
     variants = distinct.count() * (len(near) + len(far) / 2)
     bits = max(3, int(np.ceil(np.log2(max(variants, 1) / VARIANTS_PER_BUCKET))))
@@ -174,8 +178,6 @@ def near_fingerprints(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
         moved = node != root
         return pa.table({"u": node[moved].view(np.int64), "v": root[moved].view(np.int64)})
 
-    if max_distance == 0:
-        return spark.createDataFrame([], "u long, v long")
     return (distinct.select("fingerprint").mapInArrow(send, "bucket long, members binary")
             .groupBy("bucket").applyInArrow(meet, "u long, v long"))
 
