@@ -46,6 +46,17 @@ def _context(hashes: np.ndarray) -> np.ndarray:
     return (hashes * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - CONTEXT_BITS)).astype(np.uint16)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all second ones and so on, which compresses far better."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _numbers(data: bytes, kind: str) -> np.ndarray:
+    """Numbers that ``_planes`` wrote."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
 def _seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
     """Tables that each dish's customers take when they are seated anew.
 
@@ -96,8 +107,9 @@ def _blocks(buckets: int):
                 yield pa.RecordBatch.from_pydict({
                     "block": [number], "doc_ids": pa.array([batch.column("doc_id").slice(a, b - a).to_pylist()], pa.list_(pa.int64())),
                     "held_out": pa.array([held_out[a:b]], pa.list_(pa.bool_())), "bounds": pa.array([bounds], pa.list_(pa.int64())),
-                    "tokens": pa.array([which.tobytes()], pa.binary()), "before": pa.array([before.tobytes()], pa.binary()),
-                    "sent": pa.array([[{"bucket": int(k), "pairs": distinct[s].tobytes(), "uses": uses[s].tobytes()} for k, s in parts]],
+                    "tokens": pa.array([_planes(which)], pa.binary()),
+                    "contexts": pa.array([_planes((distinct & np.uint64((1 << CONTEXT_BITS) - 1)).astype("<u2"))], pa.binary()),
+                    "sent": pa.array([[{"bucket": int(k), "pairs": _planes(np.diff(distinct[s], prepend=np.uint64(0))), "uses": _planes(uses[s])} for k, s in parts]],
                                      pa.list_(pa.struct({"bucket": pa.int64(), "pairs": pa.binary(), "uses": pa.binary()})))})
                 number += 1
 
@@ -113,8 +125,8 @@ def _count_and_seat(buckets: int):
     """
 
     def work(sent: pa.Table) -> pa.Table:
-        received = [np.frombuffer(p, np.uint64) for p in sent.column("pairs").to_pylist()]
-        uses = np.concatenate([np.frombuffer(u, "<u4") for u in sent.column("uses").to_pylist()])
+        received = [np.cumsum(_numbers(p, "<u8"), dtype=np.uint64) for p in sent.column("pairs").to_pylist()]
+        uses = np.concatenate([_numbers(u, "<u4") for u in sent.column("uses").to_pylist()])
         pairs, which = np.unique(np.concatenate(received), return_inverse=True)
         count = np.bincount(which, uses, len(pairs)).astype(np.int64)
         names, word = np.unique(pairs >> np.uint64(CONTEXT_BITS), return_inverse=True)
@@ -147,8 +159,8 @@ def _count_and_seat(buckets: int):
             first = np.ones(len(here), bool)
             first[1:] = word[here[1:]] != word[here[:-1]]
             asked = word[here[first]]
-            answers.append({"block": block, "own": own[here].astype("<f4").tobytes(), "first": first.tobytes(),
-                            "uses": total[asked].astype("<i8").tobytes(), "common": common[asked].astype("<f4").tobytes()})
+            answers.append({"block": block, "own": _planes(own[here].astype("<f4")), "first": first.tobytes(),
+                            "uses": _planes(total[asked]), "common": _planes(common[asked].astype("<f4"))})
         customers = np.bincount(context, count, 1 << CONTEXT_BITS)
         answers[0]["totals"] = {"known": int((total > 0).sum()), "customers": float(common_customers), "tables": float(common_tables),
                                 "contexts": [{"seated": a, "opened": b} for a, b in zip(customers.tolist(), context_tables.tolist())]}
@@ -180,12 +192,12 @@ def score(documents: DataFrame) -> DataFrame:
     buckets = 16 + documents.count() // DOCUMENTS_PER_BUCKET
     (documents.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
      .mapInArrow(_blocks(buckets), """block long, doc_ids array<long>, held_out array<boolean>, bounds array<long>, tokens binary,
-                 before binary, sent array<struct<bucket: long, pairs: binary, uses: binary>>""")
-     .write.parquet(f"{folder}/blocks"))
+                 contexts binary, sent array<struct<bucket: long, pairs: binary, uses: binary>>""")
+     .write.option("compression", "zstd").parquet(f"{folder}/blocks"))
     (spark.read.parquet(f"{folder}/blocks").select("block", F.inline("sent")).groupBy("bucket")
      .applyInArrow(_count_and_seat(buckets), """bucket long, block long, own binary, first binary, uses binary, common binary,
                    totals struct<known: long, customers: double, tables: double, contexts: array<struct<seated: double, opened: double>>>""")
-     .write.parquet(f"{folder}/answers"))
+     .write.option("compression", "zstd").parquet(f"{folder}/answers"))
     answers = spark.read.parquet(f"{folder}/answers")
     totals = answers.where("totals is not null").select("totals.*")
     kinds, customers, tables = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("known", "customers", "tables"))).first()
@@ -197,21 +209,21 @@ def score(documents: DataFrame) -> DataFrame:
     def add_up(block: pa.Table, answered: pa.Table) -> pa.Table:
         """Sums over the tokens of each document of one block."""
         answered = answered.sort_by("bucket")
-        own, first, uses, common = (np.frombuffer(b"".join(answered.column(c).to_pylist()), kind)
-                                    for c, kind in (("own", "<f4"), ("first", bool), ("uses", "<i8"), ("common", "<f4")))
-        pair, before = (np.frombuffer(block.column(c)[0].as_py(), kind) for c, kind in (("tokens", "<i4"), ("before", "<u2")))
-        word = (np.cumsum(first) - 1)[pair]
+        own, first, uses, common = (np.concatenate([_numbers(x, kind) for x in answered.column(c).to_pylist()])
+                                    for c, kind in (("own", "<f4"), ("first", "?"), ("uses", "<i8"), ("common", "<f4")))
+        pair, context = (_numbers(block.column(c)[0].as_py(), kind) for c, kind in (("tokens", "<i4"), ("contexts", "<u2")))
+        word = np.cumsum(first) - 1
         anywhere = (common + (STRENGTH + PARENT_DISCOUNT * tables) / (kinds + 1)) / (STRENGTH + customers)
-        chance = (own[pair] + (STRENGTH + DISCOUNT * opened[before]) * anywhere[word]) / (STRENGTH + seated[before])
-        bounds, n = np.array(block.column("bounds")[0].as_py()), uses[word]
-        n_tokens, score = np.diff(bounds), sums_between(np.log10(chance), bounds)
+        chance = (own + (STRENGTH + DISCOUNT * opened[context]) * anywhere[word]) / (STRENGTH + seated[context])
+        bounds, n = np.array(block.column("bounds")[0].as_py()), uses[word[pair]]
+        n_tokens, score = np.diff(bounds), sums_between(np.log10(chance)[pair], bounds)
         return pa.table({
             "doc_id": pa.array(block.column("doc_ids")[0].as_py(), pa.int64()), "held_out": pa.array(block.column("held_out")[0].as_py(), pa.bool_()),
             "n_tokens": n_tokens, "n_known": sums_between((n > 0).astype(np.int64), bounds), "train_tokens": np.full(len(n_tokens), total),
             "base_score": sums_between(np.log10((n + 1) / (total + kinds + 1)), bounds), "score": score,
             "perplexity": 10 ** np.minimum(-score / n_tokens, 300)})
 
-    blocks = spark.read.parquet(f"{folder}/blocks").select("block", "doc_ids", "held_out", "bounds", "tokens", "before")
+    blocks = spark.read.parquet(f"{folder}/blocks").select("block", "doc_ids", "held_out", "bounds", "tokens", "contexts")
     return (blocks.groupBy("block").cogroup(answers.drop("totals").groupBy("block"))
             .applyInArrow(add_up, """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
                           base_score double, score double, perplexity double"""))
