@@ -87,7 +87,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, seed: int = 7, max_iter: i
     """k-means over the normalised profiles (Spark ML); one row per asset.
 
     Output: asset_id, cluster, distance (to the cluster centre), profile_peak_hour.
-    ``k`` is capped at the number of assets.
+    With fewer distinct profiles than ``k`` there are fewer clusters.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -100,7 +100,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, seed: int = 7, max_iter: i
         return profiles.select("asset_id", F.lit(None).cast("int").alias("cluster"),
                                F.lit(None).cast("double").alias("distance"),
                                F.lit(None).cast("int").alias("profile_peak_hour"))
-    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=max_iter).fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter).fit(vec)
     centres = model.clusterCenters()
     centre_df = profiles.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "cluster int, centre array<double>")
@@ -118,7 +118,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 3, seed: int = 7, max_iter: i
     return result
 
 
-def production_anomalies(actual: DataFrame, points: DataFrame, z_limit: float = 3.5,
+def production_anomalies(actual: DataFrame, points: DataFrame, z_limit: float = 3.5, least_scale: float = 0.01,
                          tz: str = "Europe/Berlin") -> DataFrame:
     """Flag metered slots whose error departs from that of similar slots.
 
@@ -126,7 +126,9 @@ def production_anomalies(actual: DataFrame, points: DataFrame, z_limit: float =
     of the latest version issued before delivery; its lead (hours between
     version and delivery) is kept. Similar slots are those of the same asset
     and local hour. A robust z-score uses the group's median and median
-    absolute deviation (both approximate percentiles, mergeable per group).
+    absolute deviation (both approximate percentiles, mergeable per group), but
+    no less than ``least_scale`` of the asset's largest reading, so that a spike
+    among constant errors stands out and rounding noise doesn't.
     """
     keys = ["asset_id", "delivery_start"]
     best = F.max(F.struct("version", "forecast_kw")).alias("b")
@@ -142,10 +144,10 @@ def production_anomalies(actual: DataFrame, points: DataFrame, z_limit: float =
            .withColumn("absdev", F.abs(F.col("residual_kw") - F.col("median_kw"))))
     mad = dev.groupBy("asset_id", "hour").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad_kw"),
                                               F.count("*").alias("similar_slots"))
-    scale = F.greatest(F.col("mad_kw") * 1.4826, F.lit(1e-9))
-    return (dev.join(mad, ["asset_id", "hour"])
+    size = actual.groupBy("asset_id").agg(F.max(F.abs("final_kw")).alias("largest_kw"))
+    scale = F.greatest(F.col("mad_kw") * 1.4826, F.col("largest_kw") * least_scale, F.lit(1e-9))
+    return (dev.join(mad, ["asset_id", "hour"]).join(size, "asset_id")
             .withColumn("z_score", (F.col("residual_kw") - F.col("median_kw")) / scale)
-            .withColumn("is_anomaly", (F.abs("z_score") > z_limit) & (F.col("similar_slots") >= 4)
-                        & (F.col("mad_kw") > 0))
+            .withColumn("is_anomaly", F.abs("z_score") > z_limit)
             .select("asset_id", "delivery_start", "hour", "final_kw", "forecast_kw", "lead_hours",
                     "residual_kw", "median_kw", "mad_kw", "similar_slots", "z_score", "is_anomaly"))

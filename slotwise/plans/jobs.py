@@ -23,27 +23,38 @@ from slotwise.operators import (
     trading as tr,
 )
 from slotwise.plans import queries as Q
+from slotwise.session import MARKET_TZ, work_dir
 from slotwise.sources import forecasts as src_fc
+from slotwise.sources import imbalance as src_imb
 from slotwise.sources import invoice_inputs, live
+from slotwise.sources import trades as src_tr
 from slotwise.sources.sinks import write_csv, write_json, write_table, write_text
-from slotwise.sources.tables import read_table
+from slotwise.sources.tables import is_folder, read_table
 
 
 #: Optional (first, last) local delivery dates a run is limited to, inclusive.
 DeliveryRange = tuple | None
 
 
-def _by_date(df: DataFrame, days: DeliveryRange = None) -> DataFrame:
-    df = df.withColumn("delivery_date", local_date("delivery_start"))
-    if days is not None:
-        first, last = days
-        if first is not None:
-            df = df.filter(F.col("delivery_date") >= F.to_date(F.lit(str(first))))
-        if last is not None:
-            df = df.filter(F.col("delivery_date") <= F.to_date(F.lit(str(last))))
+def _within(df: DataFrame, days: DeliveryRange) -> DataFrame:
+    """Rows delivered on the local dates of the range.
+
+    The dates become bounds on ``delivery_start`` itself, so that a filter put
+    right after a read reaches the scan.
+    """
+    first, last = days or (None, None)
+    start = lambda day, more: F.to_utc_timestamp(F.date_add(F.lit(str(day)).cast("date"), more).cast("timestamp"), MARKET_TZ)
+    if first is not None:
+        df = df.filter(F.col("delivery_start") >= start(first, 0))
+    if last is not None:
+        df = df.filter(F.col("delivery_start") < start(last, 1))
     return df
 
 
+def _by_date(df: DataFrame, days: DeliveryRange = None) -> DataFrame:
+    return _within(df, days).withColumn("delivery_date", local_date("delivery_start"))
+
+
 def _save(df: DataFrame, path: str, by_date: bool = False, days: DeliveryRange = None) -> str:
     """Save a stage; slot tables go by local delivery date, limited to ``days``.
 
@@ -77,11 +88,14 @@ def forecast_job(spark, base, out, days=None) -> dict:
 def live_ingest_job(spark, base, out, days=None) -> dict:
     """Quarantined files and samples, clean samples and the resampled table."""
     files = read_table(spark, base, "live_files")
-    return {
+    samples = live.live_samples(files).withColumnRenamed("ts", "delivery_start")
+    p = {"samples": _save(samples, f"{out}/live_ingest_job/samples", True, days)}
+    saved = _within(_read(spark, p["samples"]), days).withColumnRenamed("delivery_start", "ts")
+    return p | {
         "live_quarantine": _save(live.audit_live_files(files), f"{out}/live_ingest_job/live_quarantine"),
         "sample_quarantine": _save(live.quarantined_samples(files).withColumnRenamed("ts", "delivery_start"),
                                    f"{out}/live_ingest_job/sample_quarantine", True, days),
-        "resampled": _save(live.resample_live(files), f"{out}/live_ingest_job/resampled", True, days),
+        "resampled": _save(live.resample_samples(saved), f"{out}/live_ingest_job/resampled", True, days),
     }
 
 
@@ -121,17 +135,22 @@ def trading_job(spark, base, out, days=None) -> dict:
 def pnl_vwap_job(spark, base, out, days=None) -> dict:
     """PnL and VWAP series of own trades beside the market VWAP."""
     prepared = _read(spark, f"{out}/trading_job/prepared_trades")
-    series = tr.pnl_vwap(tr.split_trades(prepared), tr.split_market(Q.stage_market(spark, base)))
+    tape = _read(spark, f"{out}/market_job/tape")
+    series = tr.pnl_vwap(tr.split_trades(prepared), tr.split_market(tape))
     return {"pnl_vwap": _save(series, f"{out}/pnl_vwap_job/pnl_vwap", True, days)}
 
 
 def market_job(spark, base, out, days=None) -> dict:
-    """Deduplicated public tape and its VWAP per slot."""
-    tape = Q.market_trades_ingest(spark, base)
-    if days is not None:
-        tape = _by_date(tape.drop("delivery_date"), days)
-    p = {"tape": write_table(tape, f"{out}/market_job/tape", partition_by="delivery_date")}
-    saved = spark.read.parquet(p["tape"])
+    """Public tape, merged by trade id into what earlier exports saved, and its VWAP per slot."""
+    path = f"{out}/market_job/tape"
+    tape = src_tr.market_tape(_within(read_table(spark, base, "market_trades"), days))
+    if is_folder(spark, path):
+        touched = tape.select("delivery_date").distinct()
+        before = spark.read.parquet(path).join(touched, "delivery_date", "left_semi")
+        work_dir(spark)  # the merged rows are cut loose from the folder that they replace
+        tape = tape.unionByName(before).dropDuplicates(["trade_id"]).checkpoint()
+    p = {"tape": write_table(tape, path, partition_by="delivery_date")}
+    saved = _within(spark.read.parquet(path), days)
     p["vwap"] = _save(tr.vwap_series(tr.split_market(saved)), f"{out}/market_job/vwap", True, days)
     return p
 
@@ -159,7 +178,7 @@ def flat_invoice_job(spark, base, out, days=None, invoice_date=None) -> dict:
     """Flat invoices as JSON lines and as CSV with a header."""
     infeed = _read(spark, f"{out}/best_of_infeed_job/best_of_infeed")
     latest = _read(spark, f"{out}/forecast_job/asset_forecast")
-    events = invoice_inputs.redispatch_events(read_table(spark, base, "redispatch_events"))
+    events = _within(invoice_inputs.redispatch_events(read_table(spark, base, "redispatch_events")), days)
     invoices = inv.flat_invoices(Q.stage_tariffs(spark, base), infeed, inv.redispatch_payout(events, latest),
                                  invoice_date)
     p = {"invoices_json": write_json(invoices, f"{out}/flat_invoice_job/invoices_json")}
@@ -202,8 +221,27 @@ def performance_report_job(spark, base, out, days=None, report_date=None) -> dic
     return p
 
 
+def register_job(spark, base, out, days=None) -> dict:
+    """Registers of assets and contracts, meter readings, and imbalance prices with the rows that can't be parsed.
+
+    Each table is derived from all files that have landed, the newest winning,
+    so loading a file twice changes nothing. Contracts are saved without their
+    personal data.
+    """
+    prices = read_table(spark, base, "imbalance_prices")
+    at = f"{out}/register_job"
+    return {
+        "assets": _save(Q.asset_register(spark, base), f"{at}/assets"),
+        "contracts": _save(Q.contract_register_upsert(spark, base), f"{at}/contracts"),
+        "meter_readings": _save(Q.meter_readings_ingest(spark, base), f"{at}/meter_readings", True, days),
+        "imbalance_prices": _save(src_imb.imbalance_prices(prices), f"{at}/imbalance_prices", True, days),
+        "imbalance_quarantine": _save(src_imb.quarantined_imbalance_rows(prices), f"{at}/imbalance_quarantine"),
+    }
+
+
 #: Jobs of a settlement run in dependency order.
 JOBS = [
+    ("register_job", register_job),
     ("forecast_job", forecast_job),
     ("live_ingest_job", live_ingest_job),
     ("market_job", market_job),

@@ -27,7 +27,7 @@ from slotwise.sources import forecasts as src_fc
 from slotwise.sources import grid, invoice_inputs, live
 from slotwise.sources import imbalance as src_imb
 from slotwise.sources import trades as src_tr
-from slotwise.sources.tables import read_table
+from slotwise.sources.tables import landed_table, read_table
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -603,40 +603,38 @@ def _stream_dir(spark: SparkSession, name: str) -> str:
 def live_infeed_stream(spark: SparkSession, base: str) -> DataFrame:
     """Quarter-hour means kept current while live files stream in."""
     from slotwise.streaming.live import live_stream
-    return live_stream(spark, base, _stream_dir(spark, "live"), glob="live_files.parquet").resampled(spark)
+    return live_stream(spark, landed_table(spark, base, "live_files"), _stream_dir(spark, "live")).resampled(spark)
 
 
 def live_file_quarantine_stream(spark: SparkSession, base: str) -> DataFrame:
     """Quarantine of rejected live files, filled while files stream in."""
     from slotwise.streaming.live import live_stream
-    return live_stream(spark, base, _stream_dir(spark, "live"), glob="live_files.parquet").quarantine(spark)
+    return live_stream(spark, landed_table(spark, base, "live_files"), _stream_dir(spark, "live")).quarantine(spark)
 
 
 def forecast_latest_stream(spark: SparkSession, base: str) -> DataFrame:
     """Latest forecast per asset and slot, upserted as responses stream in."""
     from slotwise.streaming.forecast import forecast_stream
-    return forecast_stream(spark, base, _stream_dir(spark, "forecast"),
-                           glob="forecast_envelopes.parquet").table(spark)
+    return forecast_stream(spark, landed_table(spark, base, "forecast_envelopes"), _stream_dir(spark, "forecast")).table(spark)
 
 
 def market_vwap_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running market VWAP per slot from the public trade feed."""
     from slotwise.streaming.trades import market_vwap_stream as run
-    return run(spark, base, _stream_dir(spark, "market"), glob="market_trades.parquet").table(spark)
+    return run(spark, landed_table(spark, base, "market_trades"), _stream_dir(spark, "market")).table(spark)
 
 
 def own_pnl_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running quarter-hour PnL of own trades as desk lines stream in."""
     from slotwise.streaming.trades import own_pnl_stream as run
-    return run(spark, base, _stream_dir(spark, "own"), glob="own_trades.parquet").table(spark)
+    return run(spark, landed_table(spark, base, "own_trades"), _stream_dir(spark, "own")).table(spark)
 
 
 def best_of_infeed_merge(spark: SparkSession, base: str) -> DataFrame:
     """Best-of-infeed kept current by merging meter files day by day.
 
     The stored table starts without meter data; the meter files are merged in
-    groups by their file date (the day they were delivered), then the first
-    group is merged again to show that a repeat changes nothing.
+    groups by their file date, the day they were delivered.
     """
     from slotwise.plans.merge import BestOfInfeedStore
     from slotwise.session import new_run_dir
@@ -651,7 +649,7 @@ def best_of_infeed_merge(spark: SparkSession, base: str) -> DataFrame:
     meters = _t(spark, base, "meter_readings").withColumn("_day", file_pattern("file_name", METER_FILE, 2))
     contracts = _t(spark, base, "contract_snapshots")
     days = [r[0] for r in meters.select("_day").distinct().orderBy("_day").collect()]
-    for day in days + days[:1]:
+    for day in days:
         store.merge(spark, meters.filter(F.col("_day") == day).drop("_day"), contracts)
     return store.table(spark)
 

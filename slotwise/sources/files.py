@@ -24,6 +24,14 @@ from slotwise.schemas import (
 )
 from slotwise.session import prepare
 
+
+def _nothing_at(spark: SparkSession, path: str) -> bool:
+    """Whether no file or folder matches a path, which may be a glob."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is None or len(found) == 0
+
+
 def _file() -> F.Column:
     return F.col("_metadata.file_name")
 
@@ -123,15 +131,19 @@ def read_technical_data_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_tariff_override_files(spark: SparkSession, path: str) -> DataFrame:
-    """Tariff override files (JSON lists) as ``tariff_overrides``."""
+    """A folder of tariff override files (JSON lists) as ``tariff_overrides``; without it there are no overrides."""
     rec = _fields(TARIFF_OVERRIDES, ("file_name",))
+    if _nothing_at(spark, path):
+        return spark.createDataFrame([], TARIFF_OVERRIDES)
     return (_json_records(spark, path, rec).filter(F.col("r").isNotNull())
             .select("file_name", *[F.col(f"r.{f.name}").alias(f.name) for f in rec.fields]))
 
 
 def read_redispatch_event_files(spark: SparkSession, path: str) -> DataFrame:
-    """Redispatch event files (JSON records) as ``redispatch_events``."""
+    """A folder of redispatch event files (JSON records) as ``redispatch_events``; without it there are no events."""
     rec = _fields(REDISPATCH_EVENTS, ("file_name",))
+    if _nothing_at(spark, path):
+        return spark.createDataFrame([], REDISPATCH_EVENTS)
     return (_json_records(spark, path, rec).filter(F.col("r").isNotNull())
             .select("file_name", *[F.col(f"r.{f.name}").alias(f.name) for f in rec.fields]))
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import epoch_seconds_to_ts
-from slotwise.sources.tables import spread
 
 _ARRAYS = 4
 
@@ -49,7 +48,9 @@ def envelope_points(envelopes: DataFrame, keep_null_power: bool = False) -> Data
     forecast_kw, fetched_at. Points with NULL power are dropped unless
     ``keep_null_power``.
     """
-    good = spread(envelopes).filter(envelope_problem().isNull() & (F.size(_array(0)) > 0))
+    # the compact responses are dealt out by their own fields before each becomes many rows
+    good = (envelopes.filter(envelope_problem().isNull() & (F.size(_array(0)) > 0))
+            .repartition("key", "fetched_at"))
     idx = F.sequence(F.lit(0), F.size(_array(0)) - 1)
     points = F.transform(idx, lambda i: F.struct(
         F.get(_array(0), i).alias("start_s"),

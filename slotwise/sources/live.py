@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.functions import epoch_millis_to_ts, live_asset_id, slot_floor
-from slotwise.sources.tables import spread
 
 #: Reasons a live file is rejected, in the order they are checked.
 LIVE_FILE_REASONS = ("no_data", "no_id", "too_few_arrays", "empty_arrays", "unequal_lengths")
@@ -60,7 +59,7 @@ def accepted_live_files(live_files: DataFrame) -> DataFrame:
     """
     latest = latest_copy().alias("f")
     rejected = F.max(live_file_problem().isNotNull()).alias("rejected")
-    return (spread(live_files).groupBy("file_name").agg(latest, rejected)
+    return (live_files.groupBy("file_name").agg(latest, rejected)
             .filter(~F.col("rejected"))
             .select("file_name", F.col("f.key").alias("key"),
                     F.col("f.values").alias("values"), F.col("f.arrived_at").alias("arrived_at")))

@@ -24,7 +24,7 @@ def test_settlement_run_saves_tables_and_resumes(spark, scratch):
     assert {r.status for r in first} == {"ran"}
     second = settlement_run(spark, base, out).collect()
     done = {r.job for r in second if r.status == "skipped"}
-    assert {"forecast_job", "live_ingest_job", "market_job", "coded_infeed_job", "best_of_infeed_job"} == done
+    assert {"register_job", "forecast_job", "live_ingest_job", "market_job", "coded_infeed_job", "best_of_infeed_job"} == done
     saved = spark.read.parquet(f"{out}/best_of_infeed_job/best_of_infeed").drop("delivery_date")
     expected = Q.best_of_infeed_job(spark, base)
     assert saved.exceptAll(expected.select(*saved.columns)).count() == 0
