@@ -13,6 +13,7 @@ little-endian integers the blocks' offsets, the documents' ids and their starts.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from functools import lru_cache
 
@@ -106,21 +107,32 @@ class TokenFile:
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallel ones
     return Tokenizer.from_str(definition), {}
 
 
-def _encode(text: str, definition: str) -> bytes:
-    """Ids as 32-bit integers. The tokenizer drops white space, so words between it are encoded once and kept."""
+def _encode(texts: list[str], definition: str) -> list[bytes]:
+    """Ids of each text as 32-bit integers.
+
+    The tokenizer drops white space, so the words between it are encoded once
+    and kept. It also separates letters from a full stop or comma behind them
+    and ignores case, so such forms of a word are put together from its own ids.
+    """
     tokenizer, known = _tokenizer(definition)
-    parts = text.replace("\n", " ").split(" ")
-    new = [w for w in set(parts) if w not in known]
-    if new:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            new = list(set(parts))
-        for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoded.ids, "<u4").tobytes()
-    return b"".join([known[w] for w in parts])
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    split = [text.replace("\n", " ").split(" ") for text in texts]
+    new = {w for parts in split for w in parts if w not in known}
+    forms = {}
+    for word in new:
+        stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalpha() else (word, "")
+        forms[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem, end
+    needed = [w for w in {part for form in forms.values() for part in form} if w not in known]
+    for word, encoded in zip(needed, tokenizer.encode_batch_fast(needed, add_special_tokens=False)):
+        known[word] = np.array(encoded.ids, "<u4").tobytes()
+    for word, (stem, end) in forms.items():
+        known[word] = known[stem] + known[end]
+    return [b"".join([known[w] for w in parts]) for parts in split]
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -145,9 +157,11 @@ def write_token_files(documents: DataFrame, folder: str, definition: str, end_id
         with store.open_output_stream(draft) as stream:
             writer = TokenFileWriter(stream, Tokenizer.from_str(definition).get_vocab_size())
             for batch in batches:
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    ids = _encode(text or "", definition) + end_id.to_bytes(4, "little")
-                    writer.add(doc_id, np.frombuffer(ids, "<u4"))
+                names, texts = (batch.column(c).to_pylist() for c in ("doc_id", "text"))
+                for a in range(0, len(texts), 1000):
+                    encoded = _encode([t or "" for t in texts[a:a + 1000]], definition)
+                    for doc_id, ids in zip(names[a:a + 1000], encoded):
+                        writer.add(doc_id, np.frombuffer(ids + end_id.to_bytes(4, "little"), "<u4"))
             writer.finish()
         store.move(draft, f"{path}/{name}")
         yield pa.RecordBatch.from_pydict({"number": [number], "file": [name], "tokens": [writer.tokens]})

@@ -159,7 +159,7 @@ def test_packing_and_random_access(tmp_path):
 
 def test_token_files_equal_the_library(spark, tmp_path):
     definition = packed_tokens.read_definition(spark, tokenizer_file("word_bpe_49k.json"))
-    texts = ["It's  a\ttest…", None, "", "É　x<|endoftext|>y\r\nz", "word " * 5000]
+    texts = ["It's  a\ttest… The. the, THE, É. e.. O'K, <|ENDOFTEXT|>. . ,", None, "", "É　x<|endoftext|>y\r\nz", "word " * 5000]
     files = packed_tokens.write_token_files(_documents(spark, texts), str(tmp_path), definition, 1)
     found = packed_tokens.read_token_files(files, str(tmp_path)).orderBy("start").collect()
     tokenizer, start = packed_tokens._tokenizer(definition)[0], 0
