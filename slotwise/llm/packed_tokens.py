@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK = 1 << 13
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 NO_ID = -(1 << 63)
 
 
@@ -116,23 +117,30 @@ def _encode(texts: list[str], definition: str) -> list[bytes]:
 
     The tokenizer drops white space, so the words between it are encoded once
     and kept. It also separates letters from a full stop or comma behind them
-    and ignores case, so such forms of a word are put together from its own ids.
+    and ignores case, so such forms of a word are put together from its own
+    ids; and ASCII letters go to its merges as they are.
     """
     tokenizer, known = _tokenizer(definition)
     if len(known) > CACHED_WORDS:
         known.clear()
     split = [text.replace("\n", " ").split(" ") for text in texts]
-    new = {w for parts in split for w in parts if w not in known}
-    forms = {}
+    found = [list(map(known.get, parts)) for parts in split]
+    new = {w for parts, ids in zip(split, found) if None in ids for w, i in zip(parts, ids) if i is None}
+    merges, others = tokenizer.model.tokenize, []
     for word in new:
-        stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isalpha() else (word, "")
-        forms[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem, end
-    needed = [w for w in {part for form in forms.values() for part in form} if w not in known]
-    for word, encoded in zip(needed, tokenizer.encode_batch_fast(needed, add_special_tokens=False)):
-        known[word] = np.array(encoded.ids, "<u4").tobytes()
-    for word, (stem, end) in forms.items():
-        known[word] = known[stem] + known[end]
-    return [b"".join([known[w] for w in parts]) for parts in split]
+        end = word[-1:] if word[-1:] in (".", ",") and word[:-1].isalpha() else ""
+        stem = word[:-1] if end else word
+        if stem.isascii() and stem.isalpha():
+            stem = stem.lower()
+            if stem not in known:
+                known[stem] = array("I", [token.id for token in merges(stem)]).tobytes()
+            known[word] = known[stem] + (array("I", [token.id for token in merges(end)]).tobytes() if end else b"")
+        else:
+            others.append(word)
+    for word, encoded in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+        known[word] = array("I", encoded.ids).tobytes()
+    return [b"".join([known[w] if i is None else i for w, i in zip(parts, ids)] if None in ids else ids)
+            for parts, ids in zip(split, found)]
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
