@@ -21,6 +21,8 @@ from slotwise.llm.arrays import LETTERS, joined, lookup, slices, sums_between, w
 
 ORDER = 4
 UNDETERMINED = "und"
+#: How far above the limit a text may be, times the root of its characters: a single odd word fills a short text.
+SLACK = 12
 _CHAR = np.uint64(0xFFFF)
 
 
@@ -185,7 +187,7 @@ def fit(labelled: DataFrame, documents_per_language: int = 600) -> LanguageModel
             loss = {s: -np.log(_confidence(evidence[used], s)[np.arange(len(used)), true[used]] + 1e-9).mean()
                     for s in (1, 2, 5, 10, 20, 50)}
             model.scale = min(loss, key=loss.get)
-            model.limit = float((-evidence[used].max(1) - 6 / np.sqrt(chars[used])).max() + 0.5)
+            model.limit = float((-evidence[used].max(1) - SLACK / np.sqrt(chars[used])).max() + 0.5)
     return model
 
 
@@ -202,7 +204,7 @@ def _judge(batch: pa.RecordBatch, model: LanguageModel | None) -> dict:
         "lang_pred": pa.array([languages[i] if ok else UNDETERMINED for i, ok in zip(best, some)], pa.string()),
         "score": np.where(some, _confidence(evidence, scale).max(1), 0.0),
         "cross_entropy": np.where(some, entropy, np.nan),
-        "rejected": ~some | (entropy - 6 / np.sqrt(np.maximum(chars, 1)) > limit)}
+        "rejected": ~some | (entropy - SLACK / np.sqrt(np.maximum(chars, 1)) > limit)}
 
 
 def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
