@@ -1,10 +1,10 @@
 """Forecast operators: latest, as-of and tradeable forecasts and their rollups.
 
 A forecast is reissued every 15 minutes for the next 48 hours, so each asset and
-slot has many versions. "Latest per key" is computed as a hash aggregate of the
-maximum ``(version, fetched_at, ...)`` struct rather than a ranking window: it
-combines map-side and needs no sort, which matters because forecast history is
-the largest fact table of the domain.
+slot has many versions. "Latest per key" is computed as the maximum
+``(version, fetched_at, ...)`` struct rather than with a ranking window. Spark
+aggregates structs by sorting, but combines them before the shuffle, which
+matters because forecast history is the largest fact table of the domain.
 """
 
 from __future__ import annotations

@@ -74,8 +74,7 @@ def forecast_points(envelopes: DataFrame) -> DataFrame:
     """Long forecast table: one row per asset, slot and version.
 
     Repeated envelopes add nothing; when copies of a point disagree the copy
-    fetched last wins. This is a hash aggregation with map-side combine, so the
-    explode-then-deduplicate step needs one shuffle on the point key.
+    fetched last wins. Copies are combined before the shuffle on the point key.
     """
     keys = ["asset_id", "delivery_start", "version"]
     best = F.max(F.struct("fetched_at", "forecast_kw", "delivery_end", "type_id")).alias("b")
