@@ -28,6 +28,8 @@ from tokenizers import Tokenizer
 
 BLOCK = 1 << 13
 CACHED_WORDS = 1_000_000
+#: Letters below this code have one form only: no accents to compose, and lower case letter by letter.
+LATIN_END = 0x100
 NO_ID = -(1 << 63)
 
 
@@ -107,9 +109,13 @@ class TokenFile:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _tokenizer(definition: str) -> tuple[Tokenizer, dict[int, str], dict[str, bytes]]:
+    """The tokenizer, how it writes each Latin letter for its merges, and the words encoded so far."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallel ones
-    return Tokenizer.from_str(definition), {}
+    tokenizer = Tokenizer.from_str(definition)
+    written = {ord(c): "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(c))
+               for c in map(chr, range(LATIN_END)) if c.isalpha()}
+    return tokenizer, written, {}
 
 
 def _encode(texts: list[str], definition: str) -> list[bytes]:
@@ -118,29 +124,27 @@ def _encode(texts: list[str], definition: str) -> list[bytes]:
     The tokenizer drops white space, so the words between it are encoded once
     and kept. It also separates letters from a full stop or comma behind them
     and ignores case, so such forms of a word are put together from its own
-    ids; and ASCII letters go to its merges as they are.
+    ids; and plain Latin letters go straight to its merges.
     """
-    tokenizer, known = _tokenizer(definition)
+    tokenizer, written, known = _tokenizer(definition)
     if len(known) > CACHED_WORDS:
         known.clear()
     split = [text.replace("\n", " ").split(" ") for text in texts]
-    found = [list(map(known.get, parts)) for parts in split]
-    new = {w for parts, ids in zip(split, found) if None in ids for w, i in zip(parts, ids) if i is None}
     merges, others = tokenizer.model.tokenize, []
-    for word in new:
+    for word in set().union(*split).difference(known):
         end = word[-1:] if word[-1:] in (".", ",") and word[:-1].isalpha() else ""
         stem = word[:-1] if end else word
-        if stem.isascii() and stem.isalpha():
+        if stem.isalpha() and (stem.isascii() or ord(max(stem)) < LATIN_END):
             stem = stem.lower()
             if stem not in known:
-                known[stem] = array("I", [token.id for token in merges(stem)]).tobytes()
+                letters = stem if stem.isascii() else stem.translate(written)
+                known[stem] = array("I", [token.id for token in merges(letters)]).tobytes()
             known[word] = known[stem] + (array("I", [token.id for token in merges(end)]).tobytes() if end else b"")
         else:
             others.append(word)
     for word, encoded in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
         known[word] = array("I", encoded.ids).tobytes()
-    return [b"".join([known[w] if i is None else i for w, i in zip(parts, ids)] if None in ids else ids)
-            for parts, ids in zip(split, found)]
+    return [b"".join(map(known.__getitem__, parts)) for parts in split]
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
