@@ -153,8 +153,12 @@ def fit(labelled: DataFrame, documents_per_language: int = 600) -> LanguageModel
     confidence and the limit for rejection.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    # only ids with hashes low enough to be chosen are ranked, so a frequent language fills no task
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
+    likely = (known.select("doc_id", "lang", place.alias("hash")).join(known.groupBy("lang").count(), "lang")
+              .where(F.col("hash") * F.col("count") <= 2 * documents_per_language))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    chosen = (likely.withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= documents_per_language).select("doc_id", "place"))
     sample = known.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
     held_back = (F.col("place") % 5 == 0) & (F.col("place") > 0)
