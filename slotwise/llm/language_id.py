@@ -155,7 +155,8 @@ def fit(labelled: DataFrame, documents_per_language: int = 600) -> LanguageModel
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     # only ids with hashes low enough to be chosen are ranked, so a frequent language fills no task
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-    likely = (known.select("doc_id", "lang", place.alias("hash")).join(known.groupBy("lang").count(), "lang")
+    likely = (known.select("doc_id", "lang", place.alias("hash"))
+              .join(F.broadcast(known.groupBy("lang").count()), "lang")
               .where(F.col("hash") * F.col("count") <= 2 * documents_per_language))
     order = Window.partitionBy("lang").orderBy("hash", "doc_id")
     chosen = (likely.withColumn("place", F.row_number().over(order))
