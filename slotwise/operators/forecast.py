@@ -111,6 +111,24 @@ def forecast_error_by_lead(points: DataFrame, actual: DataFrame) -> DataFrame:
                  F.avg("d").alias("bias_kw"), F.sqrt(F.avg(F.col("d") * F.col("d"))).alias("rmse_kw")))
 
 
+def forecast_skill(points: DataFrame, actual: DataFrame) -> DataFrame:
+    """Error of every issued version against final readings, by asset and lead hour, ranked within the lead hour.
+
+    Assets compare by their absolute error relative to their output; without
+    output they have no rank. A lead hour's window holds one row per asset.
+    """
+    lead = F.floor((F.unix_micros("delivery_start") - F.unix_micros("version")) / 3_600_000_000).cast("int")
+    d = F.col("forecast_kw") - F.col("final_kw")
+    errors = (points.join(actual.select("asset_id", "delivery_start", "final_kw"), ["asset_id", "delivery_start"])
+              .groupBy("asset_id", lead.alias("lead_hours"))
+              .agg(F.count("*").alias("points"), F.avg(F.abs(d)).alias("mae_kw"), F.avg(d).alias("bias_kw"),
+                   F.sqrt(F.avg(d * d)).alias("rmse_kw"), F.sum(F.abs(d)).alias("off_kw"), F.sum("final_kw").alias("output_kw")))
+    best_first = Window.partitionBy("lead_hours").orderBy(F.col("relative_error").asc_nulls_last())
+    return (errors.withColumn("relative_error", F.when(F.col("output_kw") > 0, F.col("off_kw") / F.col("output_kw")))
+            .withColumn("skill_rank", F.when(F.col("relative_error").isNotNull(), F.rank().over(best_first)))
+            .drop("off_kw", "output_kw"))
+
+
 def top_assets(latest: DataFrame, k: int = 4, value_col: str = "forecast_kw") -> DataFrame:
     """Full series of the ``k`` assets with the highest mean; ties to the smaller id.
 

@@ -147,10 +147,11 @@ def contract_slots(infeed: DataFrame, contracts: DataFrame, vwap: DataFrame,
                           local_date("delivery_start", tz).alias("local_date"),
                           local_month("delivery_start", tz).alias("month"))
     if compensation is not None:
-        comp = compensation.select("asset_id", "delivery_start", F.col("compensation_eur").alias("redispatch"))
+        comp = compensation.select("asset_id", "delivery_start", F.col("compensation_eur").alias("redispatch"),
+                                   F.when(F.col("compensation_eur").isNotNull(), F.col("forecast_mwh")).alias("redispatch_mwh"))
         slots = slots.join(comp, ["asset_id", "delivery_start"], "left")
     else:
-        slots = slots.withColumn("redispatch", F.lit(None).cast("double"))
+        slots = slots.withColumns(dict.fromkeys(("redispatch", "redispatch_mwh"), F.lit(None).cast("double")))
     terms = contracts.select("contract_id", "asset_id", "contract_begin", "contract_end", "capacity_mw",
                              "price_model", "price", "fee_model", "fee", "fee_percent")
     v = vwap.select("delivery_start", F.col("vwap_eur_mwh").alias("vwap"))
@@ -169,7 +170,8 @@ def contract_month_sums(slots: DataFrame) -> DataFrame:
             .agg(F.sum("mwh").alias("energy_mwh"), F.count("*").alias("slots"),
                  F.count_if(F.col("vwap").isNull()).alias("no_vwap_slots"),
                  F.sum(F.col("mwh") * F.col("vwap")).alias("market_value"),
-                 F.coalesce(F.sum("redispatch"), F.lit(0.0)).alias("redispatch_eur")))
+                 F.coalesce(F.sum("redispatch"), F.lit(0.0)).alias("redispatch_eur"),
+                 F.coalesce(F.sum("redispatch_mwh"), F.lit(0.0)).alias("redispatch_mwh")))
 
 
 def _payout(sums: DataFrame) -> DataFrame:
@@ -224,15 +226,26 @@ def monthly_invoices(slots: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
                       F.when(ok, "ok").otherwise("unpriced").alias("status"))
 
 
-def invoice_lines(invoices: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
-    """Payout, fee and redispatch lines of each monthly invoice with net, VAT and gross."""
+def invoice_lines(slots: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
+    """Payout, fee and redispatch lines of each monthly invoice: quantity, unit net amount, net, VAT and gross.
+
+    All amounts come from unrounded ones, so the lines add up to the invoice. A
+    line that lacks a price, fee or VWAP has no amounts; the others keep theirs.
+    """
+    by_capacity = F.coalesce(F.col("fee_model") == "fixed_for_capacity", F.lit(False))
+
+    def line(name: str, quantity: F.Column, unit: F.Column, net: F.Column) -> F.Column:
+        return F.struct(F.lit(name).alias("line"), quantity.alias("quantity"), unit.alias("unit"), net.alias("net"))
+
+    mwh = F.lit("MWh")
     lines = F.array(
-        F.struct(F.lit("payout").alias("line"), F.col("energy_mwh").alias("quantity"),
-                 F.col("payout_eur").alias("net_eur")),
-        F.struct(F.lit("fee").alias("line"), F.col("energy_mwh").alias("quantity"),
-                 (-F.col("fee_eur")).alias("net_eur")),
-        F.struct(F.lit("redispatch").alias("line"), F.lit(None).cast("double").alias("quantity"),
-                 F.col("redispatch_eur").alias("net_eur")))
-    return (invoices.select("contract_id", "month", F.inline(lines))
-            .withColumn("vat_eur", round_half_up(F.col("net_eur") * vat_rate, 2))
-            .withColumn("gross_eur", round_half_up(F.col("net_eur") * (1 + vat_rate), 2)))
+        line("payout", F.col("energy_mwh"), mwh, F.col("payout_eur")),
+        line("fee", F.when(by_capacity, F.col("capacity_mw")).otherwise(F.col("energy_mwh")),
+             F.when(by_capacity, "MW").otherwise(mwh), -F.col("fee_eur")),
+        line("redispatch", F.col("redispatch_mwh"), mwh, F.col("redispatch_eur")))
+    net = F.col("net")
+    return (_fee(_payout(contract_month_sums(slots))).select("contract_id", "month", F.inline(lines))
+            .select("contract_id", "month", "line", "quantity", "unit",
+                    F.when(F.col("quantity") != 0, net / F.col("quantity")).alias("unit_net_eur"),
+                    round_half_up(net, 2).alias("net_eur"), round_half_up(net * vat_rate, 2).alias("vat_eur"),
+                    round_half_up(net * (1 + vat_rate), 2).alias("gross_eur")))

@@ -158,3 +158,30 @@ def master_data_gaps(assets: DataFrame, contracts: DataFrame, meters_with_data:
                .select(F.lit("contract_without_meter_data").alias("issue"),
                        F.col("contract_id").alias("subject_id")))
     return no_contract.unionByName(no_asset).unionByName(orphan_meter).unionByName(no_data).distinct()
+
+
+def contract_changes(snapshots: DataFrame) -> DataFrame:
+    """Each contract term that differs from the contract's previous snapshot, with old and new value.
+
+    If one snapshot lists a contract twice, each term's greatest value counts.
+    Numbers are written with three decimals; ``change`` is their difference.
+    """
+    per_snapshot = (contract_snapshot_rows(snapshots).filter(F.col("snapshot_ts").isNotNull())
+                    .groupBy("contract_id", "snapshot_ts").agg(*[F.max(c).alias(c) for c in CONTRACT_TERMS]))
+    w = Window.partitionBy("contract_id").orderBy("snapshot_ts")
+    terms = F.struct(*CONTRACT_TERMS)
+    numbers = {f.name for f in snapshots.schema if f.dataType.typeName() == "double"}
+
+    def change(field: str) -> F.Column:
+        old, new = F.col("old")[field], F.col("new")[field]
+        text = lambda x: F.when(x.isNotNull(), F.format_string("%.3f", x)) if field in numbers else x.cast("string")
+        difference = new - old if field in numbers else F.lit(None).cast("double")
+        return F.struct(F.lit(field).alias("field"), (~old.eqNullSafe(new)).alias("differs"), text(old).alias("old_value"),
+                        text(new).alias("new_value"), difference.alias("change"))
+
+    return (per_snapshot.select("contract_id", F.col("snapshot_ts").alias("changed_at"), terms.alias("new"),
+                                F.lag("snapshot_ts").over(w).alias("previous_at"), F.lag(terms).over(w).alias("old"))
+            .filter(F.col("previous_at").isNotNull())
+            .select("contract_id", "changed_at", "previous_at", F.inline(F.array(*map(change, CONTRACT_TERMS))))
+            .filter("differs")
+            .select("contract_id", "changed_at", "field", "previous_at", "old_value", "new_value", "change"))

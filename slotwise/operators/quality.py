@@ -1,11 +1,12 @@
-"""Data-quality reports: late arrivals and repeated trade ids."""
+"""Data-quality reports: late arrivals, repeated trade ids, corrected meter values and live outages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions import file_pattern, local_date
+from slotwise.functions import file_pattern, local_date, to_energy
+from slotwise.sources.grid import meter_rows
 
 LIVE_HOUR = r"_(\d{8}T\d{4})\.json$"
 
@@ -56,3 +57,41 @@ def duplicate_trades(df: DataFrame, source: str, ignore: tuple[str, ...] = ("fil
 def duplicate_trade_report(market_raw: DataFrame, own_trades: DataFrame) -> DataFrame:
     """Repeated trade ids in the public tape and in the own desk files."""
     return duplicate_trades(market_raw, "market").unionByName(duplicate_trades(own_trades, "own"))
+
+
+def meter_corrections(meter_readings: DataFrame, tz: str = "Europe/Berlin") -> DataFrame:
+    """Slots whose value a later meter file changed: one row for each change, with the kW before and after.
+
+    If files of one date disagree, the greatest value counts. Files that repeat
+    or omit a slot, or add one, change nothing.
+    """
+    values = (meter_rows(meter_readings)
+              .filter(F.col("value_kw").isNotNull() & ~F.isnan("value_kw") & F.col("metering_point_id").isNotNull()
+                      & F.col("delivery_start").isNotNull() & F.col("file_date").isNotNull())
+              .groupBy("metering_point_id", "delivery_start", "file_date").agg(F.max("value_kw").alias("new_kw")))
+    w = Window.partitionBy("metering_point_id", "delivery_start").orderBy("file_date")
+    return (values.withColumn("old_kw", F.lag("new_kw").over(w)).filter(F.col("old_kw") != F.col("new_kw"))
+            .select("metering_point_id", local_date("delivery_start", tz).alias("delivery_date"), "delivery_start",
+                    "file_date", "old_kw", "new_kw"))
+
+
+def live_outages(measured: DataFrame, assets: DataFrame, latest: DataFrame, slot_minutes: int = 15) -> DataFrame:
+    """Unbroken runs of slots without live output, from an asset's first live slot to the latest of all ``assets``.
+
+    ``measured`` has one row per asset and live slot. Only the slots that are
+    missing are written out, to add up the forecast energy that stood in.
+    """
+    slot = F.expr(f"INTERVAL {slot_minutes} MINUTES")
+    live = measured.select("asset_id", "delivery_start").join(assets.select("asset_id").distinct(), "asset_id", "left_semi")
+    end = live.agg((F.max("delivery_start") + slot).alias("range_end"))
+    following = F.lead("delivery_start").over(Window.partitionBy("asset_id").orderBy("delivery_start"))
+    outages = (live.withColumn("next", following).crossJoin(F.broadcast(end))
+               .select("asset_id", (F.col("delivery_start") + slot).alias("outage_start"),
+                       F.coalesce("next", "range_end").alias("outage_end"), F.col("next").isNull().alias("ongoing"))
+               .filter(F.col("outage_start") < F.col("outage_end")))
+    slots = outages.withColumn("delivery_start", F.explode(F.sequence("outage_start", F.col("outage_end") - slot, slot)))
+    return (slots.join(latest.select("asset_id", "delivery_start", "forecast_kw"), ["asset_id", "delivery_start"], "left")
+            .groupBy("asset_id", "outage_start", "outage_end", "ongoing")
+            .agg(F.count("*").alias("slots"),
+                 F.coalesce(F.sum(to_energy("forecast_kw", slot_minutes / 60)), F.lit(0.0)).alias("forecast_mwh"))
+            .select("asset_id", "outage_start", "outage_end", "slots", "ongoing", "forecast_mwh"))

@@ -264,3 +264,21 @@ def distinct_trades_approx(market_raw: DataFrame, tz: str = "Europe/Berlin", rsd
     return (market_raw.groupBy(local_date("delivery_start", tz).alias("local_date"))
             .agg(F.count("*").alias("rows"),
                  F.approx_count_distinct("trade_id", rsd).alias("approx_trades")))
+
+
+def intraday_indices(tape: DataFrame) -> DataFrame:
+    """Prices of each traded product shortly before delivery: VWAP of the last hour and last three hours, last price.
+
+    ``tape`` holds each trade once. Trades at or after the start of delivery don't count.
+    """
+    before = F.col("executed_at") < F.col("delivery_start")
+
+    def last_hours(hours: int) -> list[F.Column]:
+        inside = before & (F.col("executed_at") >= F.col("delivery_start") - F.expr(f"INTERVAL {hours} HOURS"))
+        volume = F.coalesce(F.sum(F.when(inside, F.col("volume_mw"))), F.lit(0.0))
+        value = F.sum(F.when(inside, F.col("price_eur_mwh") * F.col("volume_mw")))
+        return [F.when(volume != 0, value / volume).alias(f"vwap_{hours}h"), volume.alias(f"volume_{hours}h_mw")]
+
+    last = F.max(F.when(before, F.struct("executed_at", "trade_id", "price_eur_mwh")))
+    return (tape.groupBy("delivery_start", "product")
+            .agg(*last_hours(1), *last_hours(3), last["price_eur_mwh"].alias("last_price")))

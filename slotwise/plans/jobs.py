@@ -195,8 +195,7 @@ def monthly_invoice_job(spark, base, out, days=None) -> dict:
     slots = inv.contract_slots(infeed, Q.stage_contract_register(spark, base), vwap, comp)
     invoices = inv.monthly_invoices(slots)
     p = {"invoices": write_table(invoices, f"{out}/monthly_invoice_job/invoices", partition_by="month")}
-    saved = spark.read.parquet(p["invoices"])
-    p["lines"] = write_table(inv.invoice_lines(saved), f"{out}/monthly_invoice_job/lines", partition_by="month")
+    p["lines"] = write_table(inv.invoice_lines(slots), f"{out}/monthly_invoice_job/lines", partition_by="month")
     return p
 
 
@@ -239,6 +238,15 @@ def register_job(spark, base, out, days=None) -> dict:
     }
 
 
+def public_tape_job(spark, base, out, days=None) -> dict:
+    """Trade tape from the exchange's public export files, and their lines that are no valid trade."""
+    exports = read_table(spark, base, "public_trade_exports")
+    return {
+        "tape": _save(src_tr.public_tape(src_tr.export_versions(exports)), f"{out}/public_tape_job/tape", True, days),
+        "rejected_lines": _save(src_tr.rejected_export_lines(exports), f"{out}/public_tape_job/rejected_lines"),
+    }
+
+
 #: Jobs of a settlement run in dependency order.
 JOBS = [
     ("register_job", register_job),

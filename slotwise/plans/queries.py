@@ -194,6 +194,26 @@ def contract_history(spark: SparkSession, base: str) -> DataFrame:
     return md.contract_history(_t(spark, base, "contract_snapshots"))
 
 
+def contract_history_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Contract terms that changed between snapshots, with old and new value."""
+    return md.contract_changes(_t(spark, base, "contract_snapshots"))
+
+
+def meter_correction_report(spark: SparkSession, base: str) -> DataFrame:
+    """Metered values that a later file corrected, before and after."""
+    return qa.meter_corrections(_t(spark, base, "meter_readings"))
+
+
+def live_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Periods without usable live measurements, with the forecast energy that stood in."""
+    return qa.live_outages(stage_measured(spark, base), _t(spark, base, "asset_snapshots"), stage_latest_forecast(spark, base))
+
+
+def public_export_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Trade tape merged from the exchange's public export files, later ones amending earlier ones."""
+    return src_tr.public_tape(src_tr.export_versions(_t(spark, base, "public_trade_exports")))
+
+
 def master_data_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Orphans and missing links between assets, contracts and meter data."""
     meters = grid.final_readings(_t(spark, base, "meter_readings"))
@@ -240,6 +260,11 @@ def forecast_error_by_lead(spark: SparkSession, base: str) -> DataFrame:
     return fc.forecast_error_by_lead(stage_forecast_points(spark, base), stage_asset_readings(spark, base))
 
 
+def forecast_skill_by_asset(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast error per asset and lead hour, with the asset's rank."""
+    return fc.forecast_skill(stage_forecast_points(spark, base), stage_asset_readings(spark, base))
+
+
 def top_assets(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """Full forecast series of the k assets with the highest mean forecast."""
     return fc.top_assets(stage_latest_forecast(spark, base), k)
@@ -353,6 +378,11 @@ def market_vwap_series(spark: SparkSession, base: str) -> DataFrame:
     return stage_market_vwap(spark, base)
 
 
+def market_intraday_indices(spark: SparkSession, base: str) -> DataFrame:
+    """Market price of each product in the last hours before delivery."""
+    return tr.intraday_indices(stage_market(spark, base))
+
+
 def mean_price_by_delivery(spark: SparkSession, base: str) -> DataFrame:
     """Unweighted mean own-trade price per delivery start."""
     return tr.mean_price_by_delivery(stage_prepared_trades(spark, base))
@@ -485,6 +515,11 @@ def monthly_invoice_job(spark: SparkSession, base: str) -> DataFrame:
     return inv.monthly_invoices(stage_contract_slots(spark, base))
 
 
+def invoice_lines_job(spark: SparkSession, base: str) -> DataFrame:
+    """Payout, fee and redispatch lines of the monthly invoices."""
+    return inv.invoice_lines(stage_contract_slots(spark, base))
+
+
 def daily_settlement_summary(spark: SparkSession, base: str, tz: str = "Europe/Berlin") -> DataFrame:
     """Energy, trading PnL, imbalance cost and redispatch per local delivery day.
 

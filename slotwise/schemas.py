@@ -109,6 +109,17 @@ MARKET_TRADES = T.StructType([
     T.StructField("published_at", _TS),
 ])
 
+PUBLIC_TRADE_EXPORTS = T.StructType([
+    T.StructField("file_name", _S),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("trade_id", T.LongType()),
+    T.StructField("delivery_start", _TS),
+    T.StructField("delivery_end", _TS),
+    T.StructField("volume_mw", _D),
+    T.StructField("price_eur_mwh", _D),
+    T.StructField("executed_at", _TS),
+])
+
 TARIFF_OVERRIDES = T.StructType([
     T.StructField("file_name", _S),
     T.StructField("asset_id", _S),
@@ -135,6 +146,7 @@ TABLES = {
     "contract_snapshots": CONTRACT_SNAPSHOTS,
     "own_trades": OWN_TRADES,
     "market_trades": MARKET_TRADES,
+    "public_trade_exports": PUBLIC_TRADE_EXPORTS,
     "tariff_overrides": TARIFF_OVERRIDES,
     "redispatch_events": REDISPATCH_EVENTS,
 }

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions import book_label, hours_between, local_date, side_sign, trim_lower
+from slotwise.functions import book_label, file_pattern, hours_between, local_date, side_sign, trim_lower
+
+#: Public export files: trading day, then the UTC time of the export.
+PUBLIC_EXPORT_FILE = r"^Public_Trades-\d{8}-(\d{8}T\d{9})Z\.csv$"
 
 
 def counted_trade_lines(own_trades: DataFrame) -> DataFrame:
@@ -60,3 +63,44 @@ def market_tape(market_trades: DataFrame) -> DataFrame:
     return (distinct_market_trades(market_trades)
             .withColumn("delivery_date", local_date("delivery_start"))
             .withColumn("delay_s", delay))
+
+
+def _export_line_ok() -> F.Column:
+    """Whether a line of a public export is a trade: nothing missing, and an end after its start."""
+    needed = ("trade_id", "delivery_start", "delivery_end", "volume_mw", "price_eur_mwh")
+    ok = F.col("delivery_end") > F.col("delivery_start")
+    for name in needed:
+        ok = ok & F.col(name).isNotNull()
+    return F.coalesce(ok & ~F.isnan("volume_mw") & ~F.isnan("price_eur_mwh"), F.lit(False))
+
+
+def rejected_export_lines(exports: DataFrame) -> DataFrame:
+    """Lines of public export files that are no valid trade."""
+    return exports.filter(~_export_line_ok())
+
+
+def export_versions(exports: DataFrame) -> DataFrame:
+    """Newest valid line of each trade in public export files, when it first came, and the files that list it."""
+    exported = F.to_timestamp(file_pattern("file_name", PUBLIC_EXPORT_FILE), "yyyyMMdd'T'HHmmssSSS")
+    newest = F.struct("exported_at", "file_name", "line_no", "delivery_start", "delivery_end", "volume_mw",
+                      "price_eur_mwh", "executed_at")
+    return (exports.filter(_export_line_ok()).withColumn("exported_at", exported)
+            .groupBy("trade_id").agg(F.max(newest).alias("newest"), F.min("exported_at").alias("first_exported_at"),
+                                     F.collect_set("file_name").alias("files")))
+
+
+def merge_export_versions(saved: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Merge ``export_versions`` of new files into saved ones; order and repeats don't matter."""
+    a, b = saved.alias("a"), arrived.alias("b")
+    files = [F.coalesce(f"{side}.files", F.array().cast("array<string>")) for side in "ab"]
+    return a.join(b, "trade_id", "full").select(
+        "trade_id", F.greatest("a.newest", "b.newest").alias("newest"),
+        F.least("a.first_exported_at", "b.first_exported_at").alias("first_exported_at"),
+        F.array_union(*files).alias("files"))
+
+
+def public_tape(versions: DataFrame) -> DataFrame:
+    """One row per trade from ``export_versions``, with its Berlin delivery date and the number of its exports."""
+    return (versions.select("trade_id", "newest.*", "first_exported_at", F.size("files").cast("long").alias("exports"))
+            .select("trade_id", "delivery_start", "delivery_end", "volume_mw", "price_eur_mwh", "executed_at",
+                    local_date("delivery_start").alias("delivery_date"), "exported_at", "first_exported_at", "exports"))
