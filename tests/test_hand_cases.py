@@ -158,12 +158,12 @@ def test_flat_invoice_for_wind_defaults(spark):
 
 def test_contract_payout_and_fee_models(spark):
     slots = spark.createDataFrame(
-        [(f"C-{m}-{f}", "A", "2024-01", mwh, vwap, m, 70.0, f, 3.0, 5.0, 5.0, None)
+        [(f"C-{m}-{f}", "A", "2024-01", mwh, vwap, m, 70.0, f, 3.0, 5.0, 5.0, None, None)
          for m in ("fixed", "market")
          for f in ("fixed_as_produced", "fixed_for_capacity", "percent_of_market")
          for mwh, vwap in ((1.0, 40.0), (2.0, -10.0))],
         "contract_id string, asset_id string, month string, mwh double, vwap double, price_model string, "
-        "price double, fee_model string, fee double, fee_percent double, capacity_mw double, redispatch double")
+        "price double, fee_model string, fee double, fee_percent double, capacity_mw double, redispatch double, redispatch_mwh double")
     payout = {r.contract_id: r.payout_eur for r in inv.contract_payout(slots).collect()}
     fees = {r.contract_id: r.fee_eur for r in inv.contract_fees(slots).collect()}
     assert payout["C-fixed-fixed_as_produced"] == pytest.approx(210.0)
