@@ -14,6 +14,8 @@ import numpy as np
 #: Bytes hashed at a time, and bytes of text joined into one slice.
 PIECE = 1 << 20
 SLICE = 1 << 21
+#: Rows of which the texts and results are held at a time.
+ROWS = 1_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -29,6 +31,13 @@ LETTERS = ALPHANUMERIC.copy()
 LETTERS[0x30:0x3A] = False
 
 
+def parts(batches):
+    """Arrow batches cut to ``ROWS`` rows, so that a task never holds a whole batch as Python strings."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def slices(texts: Sequence[bytes], limit: int = SLICE) -> Iterator[tuple[int, int]]:
     """Row ranges whose texts hold about ``limit`` bytes; a longer text is a range of its own."""
     start = size = 0

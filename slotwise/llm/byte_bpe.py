@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotwise.llm.arrays import parts
+
 #: How texts are split before merging, for the rank files of this vocabulary family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK, OVERLAP = 1 << 16, 1 << 10
@@ -49,20 +51,10 @@ def token_bytes(content: bytes) -> list[bytes]:
     return table
 
 
-#: Rows of which the ids are held at a time.
-ROWS = 1_000
-
-
-def _parts(batches):
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS):
-            yield batch.slice(start, ROWS)
-
-
 def _encode_with(content: bytes, keep: list[str]):
     def encode(batches):
         encoding = _encoding(content)
-        for batch in _parts(batches):
+        for batch in parts(batches):
             ids = [encoding.encode_ordinary(t or "") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in keep}, "ids": pa.array(ids, pa.list_(pa.int32()))})
     return encode
@@ -124,7 +116,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def join(batches):
         table = np.array(token_bytes(ranks), object)
-        for batch in _parts(batches):
+        for batch in parts(batches):
             ids = batch.column("ids")
             data = [b"".join(table[x].tolist()) if len(x) else b"" for x in
                     (ids[i].values.to_numpy(zero_copy_only=False) for i in range(len(ids)))]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import ALPHANUMERIC, joined, slices, words
+from slotwise.llm.arrays import ALPHANUMERIC, joined, parts, slices, words
 
 WINDOW = 13
 AGREEMENT = 0.8
@@ -68,7 +68,7 @@ def _hits(texts: list[bytes], table: np.ndarray | None):
 
 def _seed_rows(table: np.ndarray | None, key: str):
     def emit(batches):
-        for batch in batches:
+        for batch in parts(batches):
             texts = [(t or "").lower().encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
             ids = batch.column(key)
             for a, b in slices(texts):

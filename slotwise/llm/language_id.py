@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import LETTERS, joined, lookup, slices, sums_between, words
+from slotwise.llm.arrays import LETTERS, joined, lookup, parts, slices, sums_between, words
 
 ORDER = 4
 UNDETERMINED = "und"
 #: How far above the limit a text may be, times the root of its characters: a single odd word fills a short text.
 SLACK = 12
+#: Text judged at a time; each distinct character of it takes a probability for every language.
+EVIDENCE_BYTES = 1 << 19
 _CHAR = np.uint64(0xFFFF)
 
 
@@ -126,7 +128,7 @@ def _interpolate(counts: dict[int, tuple[np.ndarray, np.ndarray]], languages: li
 def _evidence(texts: list[bytes], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Mean log probability per character for each text and language, and the characters used."""
     total, chars = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
-    for a, b in slices(texts):
+    for a, b in slices(texts, EVIDENCE_BYTES):
         distinct, which, bounds = _distinct_words(texts[a:b])
         if not distinct:
             continue
@@ -221,7 +223,7 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """
 
     def predict(batches):
-        for batch in batches:
+        for batch in parts(batches):
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **_judge(batch, model)})
 
     return documents.select("doc_id", "text").mapInArrow(
@@ -232,7 +234,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel | None) -> DataFr
     """The rows of ``documents``, with all their columns, that ``identify`` doesn't reject."""
 
     def keep(batches):
-        for batch in batches:
+        for batch in parts(batches):
             yield batch.filter(pa.array(~_judge(batch, model)["rejected"]))
 
     return documents.mapInArrow(keep, documents.schema)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import slices
+from slotwise.llm.arrays import parts, slices
 from slotwise.llm.components import connected_components
 from slotwise.session import work_dir
 
@@ -63,7 +63,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
 
     def compute(batches):
-        for batch in batches:
+        for batch in parts(batches):
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             found = []
             for a, b in slices(texts):
