@@ -10,7 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+#: Bytes of rows that Spark hands to Python at a time.
+BATCH_BYTES = 4 << 20
 #: Bytes hashed at a time, and bytes of text joined into one slice.
 PIECE = 1 << 20
 SLICE = 1 << 21
@@ -31,6 +34,12 @@ LETTERS = ALPHANUMERIC.copy()
 LETTERS[0x30:0x3A] = False
 
 
+def small_batches(documents: DataFrame) -> DataFrame:
+    """The same rows, with the session set to hand them to Python by size: texts can be a thousand times longer than usual."""
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return documents
+
+
 def parts(batches):
     """Arrow batches cut to ``ROWS`` rows, so that a task never holds a whole batch as Python strings."""
     for batch in batches:

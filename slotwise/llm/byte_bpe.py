@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import parts
+from slotwise.llm.arrays import parts, small_batches
 
 #: How texts are split before merging, for the rank files of this vocabulary family.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -105,7 +105,7 @@ def _encode_long(documents: DataFrame, ranks: bytes) -> DataFrame:
 
 def encode(documents: DataFrame, ranks: bytes) -> DataFrame:
     """Token ids of each row's text: (doc_id, ids). A null or empty text has none; every row gives one row."""
-    rows = documents.select("doc_id", "text")
+    rows = small_batches(documents).select("doc_id", "text")
     long = F.coalesce(F.length("text"), F.lit(0)) > CHUNK
     short = rows.where(~long).mapInArrow(_encode_with(ranks, ["doc_id"]), "doc_id long, ids array<int>")
     return short.union(_encode_long(rows.where(long), ranks))

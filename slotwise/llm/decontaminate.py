@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import ALPHANUMERIC, joined, parts, slices, words
+from slotwise.llm.arrays import ALPHANUMERIC, joined, parts, slices, small_batches, words
 
 WINDOW = 13
 AGREEMENT = 0.8
@@ -115,7 +115,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     bits = np.zeros(2 << TABLE_BITS, bool)
     bits[slots] = True
     table = np.packbits(bits, bitorder="little").reshape(2, -1)
-    hits = documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(
+    hits = small_batches(documents).select("doc_id", "text").where("doc_id is not null").mapInArrow(
         _seed_rows(table, "doc_id"), "doc_id long, seed long, n_words int, around binary")
     return (hits.drop("n_words").join(seeds, "seed")
             .mapInArrow(_verify, "doc_id long, item_id long, matched_words int")

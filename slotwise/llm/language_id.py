@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import LETTERS, joined, lookup, parts, slices, sums_between, words
+from slotwise.llm.arrays import LETTERS, joined, lookup, parts, slices, small_batches, sums_between, words
 
 ORDER = 4
 UNDETERMINED = "und"
@@ -154,7 +154,7 @@ def fit(labelled: DataFrame, documents_per_language: int = 600) -> LanguageModel
     doesn't grow with the corpus. A fifth of them is held back to calibrate the
     confidence and the limit for rejection.
     """
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    known = small_batches(labelled).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     # only ids with hashes low enough to be chosen are ranked, so a frequent language fills no task
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
     likely = (known.select("doc_id", "lang", place.alias("hash"))
@@ -226,7 +226,7 @@ def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
         for batch in parts(batches):
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **_judge(batch, model)})
 
-    return documents.select("doc_id", "text").mapInArrow(
+    return small_batches(documents).select("doc_id", "text").mapInArrow(
         predict, "doc_id long, lang_pred string, score double, cross_entropy double, rejected boolean")
 
 
@@ -237,4 +237,4 @@ def keep_identified(documents: DataFrame, model: LanguageModel | None) -> DataFr
         for batch in parts(batches):
             yield batch.filter(pa.array(~_judge(batch, model)["rejected"]))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return small_batches(documents).mapInArrow(keep, documents.schema)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.arrays import parts, slices
+from slotwise.llm.arrays import parts, slices, small_batches
 from slotwise.llm.components import connected_components
 from slotwise.session import work_dir
 
@@ -75,7 +75,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
                 "doc_id": batch.column("doc_id"),
                 "fingerprint": np.concatenate(found or [np.empty(0, np.uint64)]).view(np.int64)})
 
-    return documents.select("doc_id", "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return small_batches(documents).select("doc_id", "text").mapInArrow(compute, "doc_id long, fingerprint long")
 
 
 def _flips(max_distance: int) -> tuple[np.ndarray, np.ndarray]:
