@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotwise.llm.arrays import ALPHANUMERIC, joined, parts, slices, small_batches, words
@@ -75,25 +75,18 @@ def _seed_rows(table: np.ndarray | None, key: str):
                 for text, seeds, length, context in _hits(texts[a:b], table):
                     yield pa.RecordBatch.from_pydict({
                         key: ids.take(pa.array(text + a)), "seed": seeds.view(np.int64), "n_words": length.astype(np.int32),
-                        "around": pa.array([c.tobytes() for c in context], pa.binary())})
+                        "around": pa.ListArray.from_arrays(np.arange(0, context.size + 1, context.shape[1], dtype=np.int32),
+                                                           context.ravel().view(np.int32))})
     return emit
 
 
-def _verify(batches):
-    """Keep joined seeds around which enough words agree, with the most that agree in one window."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        ours, theirs = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, -1)
-                        for c in ("around", "item_around"))
-        same = np.zeros((batch.num_rows, 2 * WINDOW), np.int32)
-        np.cumsum((ours == theirs) & (ours != 0), axis=1, out=same[:, 1:])
-        most = (same[:, WINDOW:] - same[:, :-WINDOW]).max(1)
-        item = np.minimum(batch.column("item_words").to_numpy(), WINDOW)
-        enough = pa.array(most >= np.ceil(AGREEMENT * item))
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"),
-            "matched_words": pa.array(most.astype(np.int32))}).filter(enough)
+def _most_agreeing() -> Column:
+    """The most words that agree within one window around a joined seed."""
+    ours, theirs = F.col("around"), F.col("item_around")
+    same = sum((F.when((ours[i] == theirs[i]) & (ours[i] != 0), 1 << i).otherwise(0)
+                for i in range(2 * WINDOW - 1)), F.lit(0))
+    window = (1 << WINDOW) - 1
+    return F.greatest(*(F.bit_count(same.bitwiseAND(window << i)) for i in range(WINDOW)))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -106,7 +99,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     as do null and empty texts. Rows without an id are left out.
     """
     seeds = (benchmark.select("item_id", "text").where("item_id is not null")
-             .mapInArrow(_seed_rows(None, "item_id"), "item_id long, seed long, n_words int, around binary")
+             .mapInArrow(_seed_rows(None, "item_id"), "item_id long, seed long, n_words int, around array<int>")
              .withColumnsRenamed({"n_words": "item_words", "around": "item_around"}).distinct())
     low = (1 << TABLE_BITS) - 1
     slots = (seeds.select(F.explode(F.array(F.col("seed").bitwiseAND(low),
@@ -116,9 +109,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     bits[slots] = True
     table = np.packbits(bits, bitorder="little").reshape(2, -1)
     hits = small_batches(documents).select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        _seed_rows(table, "doc_id"), "doc_id long, seed long, n_words int, around binary")
+        _seed_rows(table, "doc_id"), "doc_id long, seed long, n_words int, around array<int>")
     return (hits.drop("n_words").join(seeds, "seed")
-            .mapInArrow(_verify, "doc_id long, item_id long, matched_words int")
+            .select("doc_id", "item_id", "item_words", _most_agreeing().alias("matched_words"))
+            .where(F.col("matched_words") >= F.ceil(F.least("item_words", F.lit(WINDOW)) * F.lit(AGREEMENT)))
             .groupBy("doc_id", "item_id").agg(F.max("matched_words").alias("matched_words")))
 
 
