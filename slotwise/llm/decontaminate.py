@@ -82,11 +82,12 @@ def _seed_rows(table: np.ndarray | None, key: str):
 
 def _most_agreeing() -> Column:
     """The most words that agree within one window around a joined seed."""
-    ours, theirs = F.col("around"), F.col("item_around")
-    same = sum((F.when((ours[i] == theirs[i]) & (ours[i] != 0), 1 << i).otherwise(0)
-                for i in range(2 * WINDOW - 1)), F.lit(0))
+    same = F.zip_with("around", "item_around", lambda a, b: F.when((a == b) & (a != 0), 1).otherwise(0))
+    bits = F.aggregate(same, F.lit(0), lambda before, bit: before * 2 + bit)
     window = (1 << WINDOW) - 1
-    return F.greatest(*(F.bit_count(same.bitwiseAND(window << i)) for i in range(WINDOW)))
+    # as a lambda's variable the bits are worked out once, not for each window
+    return F.transform(F.array(bits), lambda x: F.greatest(
+        *(F.bit_count(x.bitwiseAND(window << i)) for i in range(WINDOW))))[0]
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
