@@ -22,14 +22,33 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IPV4 = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\d|\.\d)"
 DATE = r"(?<![\d./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d\.\d\d\.(?:19|20)\d\d|\d\d/\d\d/(?:19|20)\d\d)(?![\d/-]|\.\d)"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-IBAN = r"(?<![\p{L}\p{N}])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
-PHONE = (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+#: Characters of an IBAN by country, so that a word or number behind it isn't taken for a part of it.
+IBAN_LENGTHS = {15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+                22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+                26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+                30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+IBAN = (r"(?<![\p{L}\p{N}])(?:"
+        + "|".join(rf"(?:{c.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}(?![\p{{L}}\p{{N}}])" for n, c in IBAN_LENGTHS.items())
+        + r"|[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}]))")
+#: The usual groupings of card numbers, by their number of groups; the likelier first.
+CARD_GROUPS = ((1, r"\d{13,19}"), (4, r"\d{4}(?:[ -]\d{4}){3}"), (3, r"\d{4}[ -]\d{6}[ -]\d{4,5}"),
+               (5, r"\d{4}(?:[ -]\d{4}){3}[ -]\d{1,3}"))
+#: Not where nothing but card numbers follows.
+NO_CARD = r"(?!(?<!\d)(?:(?:\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3}(?!\d))?)(?!\d)[ -]?)++(?!\d))"
+PHONE = (rf"\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?{NO_CARD}\d{{2,4}}){{1,4}}(?!\d)"
          r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])")
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?![ -]?\d)"
+#: A whole row of numbers, up to the next value of another kind; ``_cards`` finds the card numbers in it.
+CARD = rf"(?<!\d)(?=\d(?:[ -]?\d){{12}})\d++(?:[ -](?!{IPV4}|{DATE}|{SOCIAL}|{PHONE})\d++)*+"
+#: A card number in any grouping: alone, or with one other number behind, before or on both sides of it.
+ANY_GROUPS = r"(\d(?:[ -]?\d){12,18})"
+BESIDE = (rf"^(){ANY_GROUPS}([ -]?)$", rf"^(){ANY_GROUPS}([ -]\d+[ -]?)$", rf"^(\d+[ -]){ANY_GROUPS}([ -]?)$",
+          rf"^(\d+[ -]){ANY_GROUPS}([ -]\d+[ -]?)$")
 #: Tried in this order wherever a value may start.
 PATTERN = "|".join((EMAIL, IPV4, DATE, SOCIAL, IBAN, PHONE, CARD))
 
 DATE_FORMATS = ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d\.", "dd.MM.yyyy"), (r"^\d\d/", "MM/dd/yyyy"))
+#: Read so if the first number can't be a month.
+DAY_FIRST = "dd/MM/yyyy"
 #: Days from 1900-01-01 to 2099-12-31, as a product for the two halves of the network.
 DAYS = (4297, 17)
 
@@ -98,8 +117,43 @@ def _mod97(text: Column) -> Column:
 def _card(key: str, m: Column) -> Column:
     digits = _digits(m)
     payload = _permute_digits(key, "card", F.left(digits, F.length(digits) - 1))
-    return F.when(_luhn(digits) == 0, _then(payload, lambda p: _fill(
-        m, F.concat(p, ((10 - _luhn(F.concat(p, F.lit("0")))) % 10).cast("string")))))
+    return _then(payload, lambda p: _fill(m, F.concat(p, ((10 - _luhn(F.concat(p, F.lit("0")))) % 10).cast("string"))))
+
+
+def _cards(key: str, row: Column) -> Column:
+    """A row of numbers with its card numbers replaced: first those in a usual grouping, then others between them."""
+
+    def usual(groups: Column) -> Column:
+        """Card numbers in a usual grouping that don't overlap: first group, group after the last, text."""
+        def at(i: Column) -> Column:
+            texts = [(n, form, F.array_join(F.slice(groups, i + 1, F.lit(n)), "")) for n, form in CARD_GROUPS]
+            options = F.array(*(F.struct(i.alias("at"), (i + n).alias("after"), F.when(t.rlike(rf"^{form}[ -]?$"), t).alias("text"))
+                                for n, form, t in texts))
+            valid = F.filter(options, lambda x: F.when(x["text"].isNotNull(), _luhn(_digits(x["text"])) == 0))
+            return F.when(groups[i].rlike(r"^(?:\d{4}|\d{13,19})(?!\d)"), F.try_element_at(valid, F.lit(1)))
+
+        found = F.filter(F.transform(F.sequence(F.lit(0), F.size(groups) - 1), at), lambda x: x.isNotNull())
+        start = F.struct(F.array().cast("array<struct<at: int, after: int, text: string>>").alias("kept"), F.lit(0).alias("next"))
+        step = lambda s, x: F.when(x["at"] >= s["next"], F.struct(
+            F.concat(s["kept"], F.array(x)).alias("kept"), x["after"].alias("next"))).otherwise(s)
+        return F.aggregate(found, start, step, lambda s: s["kept"])
+
+    def between(text: Column) -> Column:
+        """Numbers without a card number in a usual grouping."""
+        parts = F.array(*(F.struct(*(F.regexp_extract(text, form, n).alias(name) for n, name in enumerate(("before", "card", "behind"), 1)))
+                          for form in BESIDE))
+        valid = F.filter(parts, lambda x: F.when(x["card"] != "", _luhn(_digits(x["card"])) == 0))
+        return F.coalesce(_then(F.try_element_at(valid, F.lit(1)), lambda x: F.concat(x["before"], _card(key, x["card"]), x["behind"])), text)
+
+    def replaced(groups: Column, cards: Column) -> Column:
+        ends = F.concat(F.array(F.lit(0)), F.transform(cards, lambda x: x["after"]))
+        starts = F.concat(F.transform(cards, lambda x: x["at"]), F.array(F.size(groups)))
+        gaps = F.zip_with(ends, starts, lambda a, b: between(F.array_join(F.slice(groups, a + 1, b - a), "")))
+        new = F.transform(cards, lambda x: _card(key, x["text"]))
+        return F.array_join(F.zip_with(gaps, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    return _then(F.regexp_extract_all(row, F.lit(r"\d+[ -]?"), F.lit(0)),
+                 lambda groups: _then(usual(groups), lambda cards: replaced(groups, cards)))
 
 
 def _phone(key: str, m: Column) -> Column:
@@ -129,10 +183,16 @@ def _address(key: str, m: Column) -> Column:
 
 
 def _date(key: str, m: Column, form: str) -> Column:
-    days = F.datediff(F.try_to_timestamp(m, F.lit(form)).cast("date"), F.lit("1900-01-01").cast("date"))
-    moved = lambda d: _permute(key, "date", F.floor(d / DAYS[1]), d % DAYS[1], *map(F.lit, DAYS))
-    return _then(days, lambda d: F.when(d.isNotNull(), _then(moved(d), lambda p: F.date_format(
-        F.date_add(F.lit("1900-01-01").cast("date"), (p["l"] * DAYS[1] + p["r"]).cast("int")), form))))
+    first = F.lit("1900-01-01").cast("date")
+    days = F.datediff(F.try_to_timestamp(m, F.lit(form)).cast("date"), first)
+    moved = lambda d: _then(_permute(key, "date", F.floor(d / DAYS[1]), d % DAYS[1], *map(F.lit, DAYS)),
+                            lambda p: (p["l"] * DAYS[1] + p["r"]).cast("int"))
+    new = moved
+    if form == DAY_FIRST:
+        # moved on until it can't be read as month first either: else it could equal another date's pseudonym
+        new = lambda d: F.aggregate(F.sequence(F.lit(1), F.lit(60)), moved(d), lambda s, _: F.when(
+            F.day(F.date_add(first, s)) > 12, s).otherwise(moved(s)))
+    return _then(days, lambda d: F.when(d.isNotNull(), F.date_format(F.date_add(first, new(d)), form)))
 
 
 def _iban(key: str, m: Column) -> Column:
@@ -156,9 +216,11 @@ def pseudonym(key: str, value: Column) -> Column:
     """Pseudonym of one value that ``PATTERN`` matched; the value itself if it fails its check."""
     found = F.when(value.contains("@"), _email(key, value)).when(value.rlike(_whole(IPV4)), _address(key, value))
     for start, form in DATE_FORMATS:
-        found = found.when(value.rlike(_whole(DATE)) & value.rlike(start), _date(key, value, form))
+        new = _date(key, value, form)
+        found = found.when(value.rlike(_whole(DATE)) & value.rlike(start),
+                           F.coalesce(new, _date(key, value, DAY_FIRST)) if "/" in form else new)
     found = (found.when(value.rlike(_whole(SOCIAL)), _social(key, value)).when(value.rlike("^[A-Z]"), _iban(key, value))
-             .when(value.rlike(_whole(PHONE)), _phone(key, value)).otherwise(_card(key, value)))
+             .when(value.rlike(_whole(PHONE)), _phone(key, value)).otherwise(_cards(key, value)))
     return F.coalesce(found, value)
 
 

@@ -116,6 +116,28 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert all(a != b for a, b in zip(new[:len(values)], again))
 
 
+def test_personal_values_beside_other_numbers_and_words_are_replaced(spark):
+    """The card and account numbers are made up for this test; X marks what must change."""
+    card, other = "4242 4242 4242 4242", "7536784127813050"
+    cases = [(f"{other} 4845168114407328", [other]), (f"{card} 123", [card]), (f"3 {card}", [card]), (f"{card} {card}", [card]),
+             (f"12 {card}-{other} 7", [card, other]), (f"{card} 2020-01-31", [card, "2020-01-31"]), ("37828 22463 10005 77", ["37828 22463 10005"]),
+             (f"+1 555 123 4567 {card}", ["555 123 4567", card]),
+             ("BE68 5390 0754 7034 BIC", ["BE68 5390 0754 7034"]), (f"BE68 5390 0754 7034 {card}", ["BE68 5390 0754 7034", card]),
+             ("31/12/1999 and 12/31/1999", ["31/12/1999", "12/31/1999"]), ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18", [])]
+    new = [r.text for r in pseudonyms.pseudonymise(_documents(spark, [t for t, _ in cases]), "key").orderBy("doc_id").collect()]
+    for (old, values), text in zip(cases, new):
+        assert len(text) == len(old) and not any(v in text for v in values), (old, text)
+        for v in values:
+            old = old.replace(v, "X" * len(v))
+        assert all(a == b for a, b in zip(old, text) if a != "X"), (old, text)
+    assert new[1][:19] == new[2][2:] == new[3][:19] == new[3][20:]
+
+
+def test_dates_with_the_day_first_stay_different(spark):
+    frame = spark.range(20_000).selectExpr("id as doc_id", "date_format(date_add(date'1990-01-01', cast(id as int)), 'dd/MM/yyyy') as text")
+    assert pseudonyms.pseudonymise(frame, "key").select("text").distinct().count() == 20_000
+
+
 def test_different_numbers_get_different_pseudonyms(spark):
     frame = spark.range(3000).selectExpr("id as doc_id", "format_string('1%02d-55-%04d', id % 90 + 1, id + 1) as text")
     new = pseudonyms.pseudonymise(frame, "key")
