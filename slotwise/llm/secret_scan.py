@@ -1,6 +1,7 @@
 """Find leaked secrets: long random-looking strings, told from look-alikes by a random forest.
 
-Every string that could be a key or a token is a candidate. Its length, how
+Every string that could be a key or a token is a candidate, and so is whatever
+is assigned to a name such as ``password``, however short. Its length, how
 usual its character transitions are, how much of it dictionary words cover, the
 path around and behind it and the neighbouring words are the features by which
 a forest, trained on labelled findings, removes false positives.
@@ -18,11 +19,17 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{20,512}(?![A-Za-z0-9_+/=-])")
+#: An equals sign belongs to a value only as padding at its end; before that it ends a name.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?")
 #: Words that name a secret, and parts of a path that hold examples.
 SECRET_WORDS = frozenset("token key apikey secret password passwd pwd credential credentials auth bearer private access".split())
 EXAMPLE_WORDS = frozenset("test tests example examples sample samples doc docs fixture fixtures mock demo".split())
 ASSIGNED = re.compile(r"[\w.-]*(?:token|key|secret|password|passwd|pwd)[\w.-]*[\"']?\s*(?::|=>?|:=)\s*[\"']?$", re.IGNORECASE)
+ASSIGNMENT = re.compile(r"(?::=|=>?|:)[^\S\r\n]*")
+#: What is assigned: all between quotes, or up to a space or a mark that ends a value.
+VALUE = re.compile(r"""\"([^\"\r\n]+)\"|'([^'\r\n]+)'|([^\s\"'`,;&<>(){}\[\]=:][^\s\"'`,;&<>(){}\[\]]*(?<!\.))""")
+#: Characters before and behind a value that are looked at.
+NEAR = 40
 FEATURES = ("length", "transitions", "entropy", "digits", "upper", "dictionary", "path", "example_path", "assigned", "secret_words")
 LABELLED = 20_000
 DICTIONARY_DOCUMENTS = 2_000
@@ -50,11 +57,24 @@ def _covered(text: str, dictionary: frozenset[str]) -> float:
     return covered / len(text)
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Where candidates start and end, in their order."""
+    spans = {m.span() for m in CANDIDATE.finditer(text)}
+    starts = {a for a, _ in spans}
+    for sign in ASSIGNMENT.finditer(text):
+        if ASSIGNED.search(text[max(0, sign.end() - NEAR):sign.end()]) and (value := VALUE.match(text, sign.end())):
+            span = value.span(value.lastindex)
+            if span[0] not in starts:
+                spans.add(span)
+    return sorted(spans)
+
+
 def _features(value: str, before: str, after: str, source: str, dictionary: frozenset[str], pairs: np.ndarray) -> list[float]:
-    low, codes = value.lower(), np.frombuffer(value.lower().encode(), np.uint8)
+    low = value.lower()
+    codes = np.minimum(np.frombuffer(low.encode("utf-8", "replace"), np.uint8), 127)
     share = np.array(list(Counter(value).values())) / len(value)
     near = re.findall(r"[a-z]+", f"{before} {after}".lower())
-    return [float(len(value)), float(pairs[codes[:-1], codes[1:]].mean()), float(-(share * np.log2(share)).sum()),
+    return [float(len(value)), float(pairs[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0, float(-(share * np.log2(share)).sum()),
             sum(map(str.isdigit, value)) / len(value), sum(map(str.isupper, value)) / len(value), _covered(low, dictionary),
             float(value.count("/") + before.endswith((".", "/", "\\")) + after.startswith((".", "/", "\\"))),
             float(not EXAMPLE_WORDS.isdisjoint(re.findall(r"[a-z]+", source.lower()))),
@@ -73,9 +93,9 @@ def candidates(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, source in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "source"))):
-                for m in CANDIDATE.finditer(text or ""):
-                    before, after = text[max(0, m.start() - 40):m.start()], text[m.end():m.end() + 40]
-                    rows.append((doc_id, m.start(), m.group(), _features(m.group(), before, after, source or "", dictionary, pairs)))
+                for start, end in _spans(text or ""):
+                    value, before, after = text[start:end], text[max(0, start - NEAR):start], text[end:end + NEAR]
+                    rows.append((doc_id, start, value, _features(value, before, after, source or "", dictionary, pairs)))
             ids, starts, values, features = zip(*rows) if rows else ([], [], [], [])
             yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int64()),
                                               "value": pa.array(values, pa.string()), "features": pa.array(features, pa.list_(pa.float64()))})
@@ -89,20 +109,21 @@ def rule_labelled(documents: DataFrame) -> DataFrame:
     """Findings labelled by rule, for want of reviewed ones: doc_id, start, label.
 
     A value of letters and digits that is assigned to a name such as ``token``
-    is a secret; one of letters or digits only that isn't assigned is none. What
-    lies between isn't labelled.
+    is a secret; one of letters or digits only that isn't assigned is none, and
+    neither are dictionary words. What lies between isn't labelled.
     """
     found = candidates(documents)
-    digits, assigned = F.col("features")[FEATURES.index("digits")], F.col("features")[FEATURES.index("assigned")]
-    label = F.when((assigned == 1) & (digits > 0) & (digits < 1), 1.0).when((assigned == 0) & digits.isin(0.0, 1.0), 0.0)
+    digits, assigned, words = (F.col("features")[FEATURES.index(name)] for name in ("digits", "assigned", "dictionary"))
+    label = F.when((assigned == 1) & (digits > 0) & (digits < 1), 1.0).when((assigned == 0) & digits.isin(0.0, 1.0) | (words == 1), 0.0)
     return found.select("doc_id", "start", label.alias("label")).where("label is not null")
 
 
 def scan(documents: DataFrame, labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Secrets in ``documents`` (doc_id, text, optionally source), judged by ``labelled`` findings (doc_id, start, label 0 or 1).
 
-    Returns doc_id, start, length, preview (first four characters), value_sha256
-    and probability, so that the secrets aren't copied into the report. The
+    Returns doc_id, start, length, preview (the first four characters, but at most
+    a quarter of them), value_sha256 and probability, so that the secrets aren't
+    copied into the report. The
     forest learns from at most ``LABELLED`` findings of each label, chosen by a
     hash. If there are none of one label, nothing can be told apart: every
     candidate is returned, with a null probability.
@@ -121,5 +142,5 @@ def scan(documents: DataFrame, labelled: DataFrame, threshold: float = 0.5) -> D
     else:
         judged = found.withColumn("probability", F.lit(None).cast("double"))
     sample.unpersist()
-    return judged.select("doc_id", "start", F.length("value").alias("length"), F.left("value", F.lit(4)).alias("preview"),
+    return judged.select("doc_id", "start", F.length("value").alias("length"), F.left("value", F.least(F.lit(4), F.floor(F.length("value") / 4).cast("int"))).alias("preview"),
                          F.sha2("value", 256).alias("value_sha256"), "probability")

@@ -212,3 +212,15 @@ def test_secrets_are_told_from_look_alikes(spark):
     assert all(r.length == 40 and r.preview == texts[r.doc_id][r.start:r.start + 4] for r in found)
     assert secret_scan.scan(frame, labelled.where("label = 1")).count() == 200
     assert secret_scan.scan(frame.limit(0), labelled).count() == 0
+
+
+def test_secrets_of_any_length_are_candidates_without_their_names(spark):
+    """All keys and passwords are made up for this test."""
+    long, short = "aB3" * 200, "x7Kq-29!z"
+    texts = [f"see {long}== here", f"API_KEY=abc123{'d4' * 10}", f'password: "{short}"', f"db_pwd={short}, next", "https://host.example/?token=a1b2c3&page=2",
+             "at 10:30 x = 5", f"SECRET_KEY_OF_THE_SERVICE={'0a' * 12}", "password: é9"]
+    found = secret_scan.candidates(_documents(spark, texts)).orderBy("doc_id", "start").collect()
+    values = [[r.value for r in found if r.doc_id == i] for i in range(len(texts))]
+    assert values == [[long + "=="], [f"abc123{'d4' * 10}"], [short], [short], ["a1b2c3"], [], ["SECRET_KEY_OF_THE_SERVICE", "0a" * 12], ["é9"]]
+    assigned = secret_scan.FEATURES.index("assigned")
+    assert [r.features[assigned] for r in found] == [0, 1, 1, 1, 1, 0, 1, 1]
