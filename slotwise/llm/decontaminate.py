@@ -2,7 +2,8 @@
 
 A seed hashes the words at fixed positions of a short window and ignores the
 others, so it still matches when an ignored word was replaced. The two masks
-used here together hit every window of 13 words of which two were replaced.
+used here together hit every window of 13 words of which two were replaced; for
+shorter items two more masks make up for the fewer places where a seed fits.
 Seeds of documents that don't occur in the evaluation set are dropped at the
 scan by a bit table of fixed size; the others are joined by hash, each with the
 words around it, and kept if at least four fifths of 13 neighbouring words agree.
@@ -21,17 +22,20 @@ WINDOW = 13
 AGREEMENT = 0.8
 #: Word positions that a seed looks at.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
+#: Shorter seeds, only for items of so many words.
+SHORT_MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
+SHORT_ITEMS = (8, WINDOW - 1)
 TABLE_BITS = 23
 
 
-def _seeds(texts: list[bytes]):
+def _seeds(texts: list[bytes], masks: tuple):
     """For each mask: the hashes of its seeds, and where their windows start; and the words' hashes and bounds."""
     data, offsets = joined(texts)
     starts, _, hashes = words(data, ALPHANUMERIC)
     bounds = np.searchsorted(starts, offsets)
-    factors = np.random.default_rng(5).integers(1, 2**62, (len(MASKS), WINDOW), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = np.random.default_rng(5).integers(1, 2**62, (len(masks), WINDOW), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     found = []
-    for mask, factor in zip(MASKS, factors):
+    for mask, factor in zip(masks, factors):
         n = max(0, len(hashes) - mask[-1])
         seeds = np.zeros(n, np.uint64)
         for place in mask:
@@ -46,12 +50,12 @@ def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seeds & low, seeds >> np.uint64(TABLE_BITS) & low
 
 
-def _hits(texts: list[bytes], table: np.ndarray | None):
-    """Per seed in the table (or any, without one): text, seed, words in the text, and the words around it."""
-    found, hashes, bounds = _seeds(texts)
+def _hits(texts: list[bytes], table: np.ndarray | None, masks: tuple):
+    """Per seed in the table (or any of an item, without one): text, seed, words in the text, and the words around it."""
+    found, hashes, bounds = _seeds(texts, masks)
     around = np.arange(1 - WINDOW, WINDOW)
     short = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    for mask, seeds in zip(MASKS, found):
+    for mask, seeds in zip(masks, found):
         at = np.arange(len(seeds))
         if table is not None:
             for part, slot in zip(table, _slots(seeds)):
@@ -59,6 +63,9 @@ def _hits(texts: list[bytes], table: np.ndarray | None):
                 at = at[part[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1]
         text = np.searchsorted(bounds, at, side="right") - 1
         whole = at + mask[-1] < bounds[text + 1]
+        if table is None and mask in SHORT_MASKS:
+            n_words = np.diff(bounds)[text]
+            whole &= (n_words >= SHORT_ITEMS[0]) & (n_words <= SHORT_ITEMS[1])
         at, text = at[whole], text[whole]
         place = at[:, None] + around
         inside = (place >= bounds[text][:, None]) & (place < bounds[text + 1][:, None])
@@ -66,13 +73,13 @@ def _hits(texts: list[bytes], table: np.ndarray | None):
         yield text, seeds[at], np.diff(bounds)[text], context
 
 
-def _seed_rows(table: np.ndarray | None, key: str):
+def _seed_rows(table: np.ndarray | None, key: str, masks: tuple):
     def emit(batches):
         for batch in parts(batches):
             texts = [(t or "").lower().encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
             ids = batch.column(key)
             for a, b in slices(texts):
-                for text, seeds, length, context in _hits(texts[a:b], table):
+                for text, seeds, length, context in _hits(texts[a:b], table, masks):
                     yield pa.RecordBatch.from_pydict({
                         key: ids.take(pa.array(text + a)), "seed": seeds.view(np.int64), "n_words": length.astype(np.int32),
                         "around": pa.ListArray.from_arrays(np.arange(0, context.size + 1, context.shape[1], dtype=np.int32),
@@ -100,17 +107,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     as do null and empty texts. Rows without an id are left out.
     """
     seeds = (benchmark.select("item_id", "text").where("item_id is not null")
-             .mapInArrow(_seed_rows(None, "item_id"), "item_id long, seed long, n_words int, around array<int>")
+             .mapInArrow(_seed_rows(None, "item_id", MASKS + SHORT_MASKS), "item_id long, seed long, n_words int, around array<int>")
              .withColumnsRenamed({"n_words": "item_words", "around": "item_around"}).distinct())
     low = (1 << TABLE_BITS) - 1
-    slots = (seeds.select(F.explode(F.array(F.col("seed").bitwiseAND(low),
-                                            F.shiftrightunsigned("seed", TABLE_BITS).bitwiseAND(low) + (low + 1))).alias("slot"))
+    first = F.col("seed").bitwiseAND(low)
+    # one more slot, behind the table, tells whether there are short items
+    slots = (seeds.select(F.explode(F.array(first, F.shiftrightunsigned("seed", TABLE_BITS).bitwiseAND(low) + (low + 1),
+                                            F.when(F.col("item_words").between(*SHORT_ITEMS), 2 << TABLE_BITS).otherwise(first))).alias("slot"))
              .distinct().toPandas()["slot"].to_numpy(np.int64))
-    bits = np.zeros(2 << TABLE_BITS, bool)
+    bits = np.zeros((2 << TABLE_BITS) + 1, bool)
     bits[slots] = True
-    table = np.packbits(bits, bitorder="little").reshape(2, -1)
+    table = np.packbits(bits[:-1], bitorder="little").reshape(2, -1)
+    masks = MASKS + SHORT_MASKS if bits[-1] else MASKS
     hits = small_batches(documents).select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        _seed_rows(table, "doc_id"), "doc_id long, seed long, n_words int, around array<int>")
+        _seed_rows(table, "doc_id", masks), "doc_id long, seed long, n_words int, around array<int>")
     return (hits.drop("n_words").join(seeds, "seed")
             .select("doc_id", "item_id", "item_words", _most_agreeing().alias("matched_words"))
             .where(F.col("matched_words") >= F.ceil(F.least("item_words", F.lit(WINDOW)) * F.lit(AGREEMENT)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -92,6 +93,16 @@ def test_passages_are_found_with_replaced_words_and_clean_texts_are_not(spark):
     assert decontaminate.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_wherever_a_fifth_of_their_words_was_replaced(spark):
+    items = {n: _words(n, n) for n in range(8, 13)}
+    texts = [(n, [w if i not in gone else "other" for i, w in enumerate(words)])
+             for n, words in items.items() for gone in combinations(range(n), n // 5)]
+    documents = _documents(spark, [(i, " ".join(["before", *t, "behind"])) for i, (_, t) in enumerate(texts)])
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents, benchmark).collect()}
+    assert found == {(i, n) for i, (n, _) in enumerate(texts)}
+
+
 def test_seeds_hit_every_window_with_two_replaced_words():
     for a in range(decontaminate.WINDOW):
         for b in range(a):
