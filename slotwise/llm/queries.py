@@ -9,15 +9,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.llm import (byte_bpe, decontaminate, language_id, language_model, nearest, packed_tokens, page_text,
-                          pseudonyms, secret_scan, simhash)
+from slotwise.llm import (byte_bpe, decontaminate, language_id, language_model, lexical_search, nearest, packed_tokens,
+                          page_text, pseudonyms, secret_scan, sequence_packing, simhash)
 from slotwise.session import new_run_dir, prepare
 
 #: Tokenizer files, below the folder that TOKENIZER_DIR names.
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
-#: Id written after each document in token files.
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+#: Id written after each document in token files, and in packed sequences.
 END_ID = 1
+SEQUENCE_END_ID = 0
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -110,3 +112,15 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced by pseudonyms."""
     return pseudonyms.pseudonymise(table(spark, base, "documents"), pseudonym_key(spark))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that match each evaluation item best by its words."""
+    return lexical_search.search(table(spark, base, "documents"), table(spark, base, "benchmark"), k=50)
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1,024 ids."""
+    pieces = sequence_packing.pack(table(spark, base, "documents"),
+                                   packed_tokens.read_definition(spark, tokenizer_file(BYTE_TOKENIZER)), SEQUENCE_END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
