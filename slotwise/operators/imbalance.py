@@ -1,8 +1,8 @@
 """Imbalance: priced deviation of the best estimate from the tradeable forecast.
 
 Price tables are keyed by slot and do not grow with the portfolio (about
-35,000 slots a year), so they are broadcast; the per-asset tables stay
-partitioned by (asset_id, delivery_start).
+35,000 slots a year), so Spark broadcasts them while they are small; the
+per-asset tables stay partitioned by (asset_id, delivery_start).
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def imbalance_cost(tradeable: DataFrame, infeed: DataFrame, prices: DataFrame,
             .join(actual, ["asset_id", "delivery_start"], "left")
             .withColumn("actual_kw", F.coalesce("actual_kw", F.lit(0.0)))
             .withColumn("volume_mwh", (F.col("actual_kw") - F.col("forecast_kw")) / 1000.0 * 0.25)
-            .join(F.broadcast(prices), "delivery_start", "left"))
+            .join(prices, "delivery_start", "left"))
     price = F.when(F.col("volume_mwh") < 0, F.col("short_price")).otherwise(F.col("long_price"))
     rows = rows.withColumn("price_eur_mwh", price)
     cost = (-F.col("volume_mwh") if signed else F.abs("volume_mwh")) * F.col("price_eur_mwh")

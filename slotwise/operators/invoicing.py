@@ -109,13 +109,13 @@ def redispatch_compensation(curtailed: DataFrame, latest: DataFrame, prices: Dat
                             hours: float = 0.25) -> DataFrame:
     """Per curtailed asset slot: latest forecast MWh times that slot's price.
 
-    ``curtailed`` holds asset_id, metering_point_id, delivery_start. The price
-    table is keyed by slot only and broadcast.
+    ``curtailed`` holds asset_id, metering_point_id, delivery_start; the price
+    table is keyed by slot.
     """
     fc = latest.select("asset_id", "delivery_start", "forecast_kw")
     price = prices.select("delivery_start", "price_eur_mwh")
     return (curtailed.join(fc, ["asset_id", "delivery_start"], "left")
-            .join(F.broadcast(price), "delivery_start", "left")
+            .join(price, "delivery_start", "left")
             .select("asset_id", "metering_point_id", "delivery_start",
                     to_energy("forecast_kw", hours).alias("forecast_mwh"), "price_eur_mwh",
                     (to_energy("forecast_kw", hours) * F.col("price_eur_mwh")).alias("compensation_eur")))
@@ -137,13 +137,13 @@ def curtailed_energy(compensation: DataFrame, infeed: DataFrame, hours: float =
 
 def contract_slots(infeed: DataFrame, contracts: DataFrame, vwap: DataFrame,
                    compensation: DataFrame | None = None, tz: str = "Europe/Berlin",
-                   hours: float = 0.25) -> DataFrame:
+                   hours: float = 0.25, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each best-of-infeed slot with its contract in force, month, MWh and market VWAP.
 
-    ``vwap`` is the market VWAP per slot (delivery_start, vwap_eur_mwh), a
-    table bounded by the number of slots, so it is broadcast.
+    ``vwap`` is the market VWAP per slot (delivery_start, vwap_eur_mwh).
+    ``keep`` names further columns of ``infeed`` to carry along.
     """
-    slots = infeed.select("asset_id", "delivery_start", to_energy("best_kw", hours).alias("mwh"),
+    slots = infeed.select("asset_id", "delivery_start", *keep, to_energy("best_kw", hours).alias("mwh"),
                           local_date("delivery_start", tz).alias("local_date"),
                           local_month("delivery_start", tz).alias("month"))
     if compensation is not None:
@@ -156,53 +156,59 @@ def contract_slots(infeed: DataFrame, contracts: DataFrame, vwap: DataFrame,
                              "price_model", "price", "fee_model", "fee", "fee_percent")
     v = vwap.select("delivery_start", F.col("vwap_eur_mwh").alias("vwap"))
     return (contracts_in_force(slots, terms)
-            .join(F.broadcast(v), "delivery_start", "left"))
+            .join(v, "delivery_start", "left"))
 
 
-def contract_month_sums(slots: DataFrame) -> DataFrame:
+def priced_sums(slots: DataFrame, mwh: F.Column, counted: F.Column, by: str | None = None, *more: F.Column) -> DataFrame:
     """Additive sums per contract and month, from which payout and fees follow.
 
-    The contract's asset and terms depend on the contract alone (one register
-    row per contract), so grouping by them adds no groups.
+    ``mwh`` is each row's energy, and ``counted`` tells which rows stand for a
+    slot; with changes instead of slots, both differ. ``by`` divides the sums
+    further. The contract's asset and terms depend on the contract alone (one
+    register row per contract), so grouping by them adds no groups.
     """
     terms = ["asset_id", "price_model", "price", "fee_model", "fee", "fee_percent", "capacity_mw"]
-    return (slots.groupBy("contract_id", "month", *terms)
-            .agg(F.sum("mwh").alias("energy_mwh"), F.count("*").alias("slots"),
-                 F.count_if(F.col("vwap").isNull()).alias("no_vwap_slots"),
-                 F.sum(F.col("mwh") * F.col("vwap")).alias("market_value"),
-                 F.coalesce(F.sum("redispatch"), F.lit(0.0)).alias("redispatch_eur"),
-                 F.coalesce(F.sum("redispatch_mwh"), F.lit(0.0)).alias("redispatch_mwh")))
-
-
-def _payout(sums: DataFrame) -> DataFrame:
-    pm = F.col("price_model")
-    unpriced = (F.when((pm == "fixed") & F.col("price").isNotNull(), F.lit(0))
-                .when(pm == "market", F.col("no_vwap_slots"))
-                .otherwise(F.col("slots")))
-    payout = (F.when(pm == "fixed", F.col("energy_mwh") * F.col("price"))
-              .when(pm == "market", F.col("market_value")))
-    return (sums.withColumn("unpriced_slots", unpriced.cast("long"))
-            .withColumn("payout_eur", F.when(F.col("unpriced_slots") == 0, payout)))
+    once = lambda c: F.coalesce(F.sum(F.when(counted, F.col(c))), F.lit(0.0)).alias(f"{c}_sum")
+    return (slots.groupBy("contract_id", "month", *terms, *([by] if by else []))
+            .agg(F.sum(mwh).alias("energy_mwh"), F.count_if(counted).alias("slots"),
+                 F.count_if(counted & F.col("vwap").isNull()).alias("no_vwap_slots"),
+                 F.sum(mwh * F.col("vwap")).alias("market_value"), once("redispatch"), once("redispatch_mwh"), *more)
+            .withColumnsRenamed({"redispatch_sum": "redispatch_eur", "redispatch_mwh_sum": "redispatch_mwh"}))
+
+
+def contract_month_sums(slots: DataFrame) -> DataFrame:
+    """Sums of each contract month's slots."""
+    return priced_sums(slots, F.col("mwh"), F.lit(True))
+
+
+def payout_eur() -> F.Column:
+    """Payout under the price model from a contract month's sums; NULL when a price or VWAP is missing."""
+    model = F.col("price_model")
+    return (F.when(model == "fixed", F.col("energy_mwh") * F.col("price"))
+            .when((model == "market") & (F.col("no_vwap_slots") == 0), F.col("market_value")))
 
 
-def _fee(sums: DataFrame) -> DataFrame:
-    fm = F.col("fee_model")
-    fee = (F.when(fm == "fixed_as_produced", F.col("energy_mwh") * F.col("fee"))
-           .when(fm == "fixed_for_capacity", F.col("capacity_mw") * F.col("fee"))
-           .when((fm == "percent_of_market") & (F.col("no_vwap_slots") == 0),
-                 F.col("market_value") * F.col("fee_percent") / 100.0))
-    return sums.withColumn("fee_eur", fee)
+def fee_eur() -> F.Column:
+    """Marketing fee under the fee model from a contract month's sums; NULL when a fee or VWAP is missing."""
+    model = F.col("fee_model")
+    return (F.when(model == "fixed_as_produced", F.col("energy_mwh") * F.col("fee"))
+            .when(model == "fixed_for_capacity", F.col("capacity_mw") * F.col("fee"))
+            .when((model == "percent_of_market") & (F.col("no_vwap_slots") == 0),
+                  F.col("market_value") * F.col("fee_percent") / 100.0))
 
 
 def contract_payout(slots: DataFrame) -> DataFrame:
     """Payout per contract and month by price model; NULL when any slot is unpriced."""
-    return (_payout(contract_month_sums(slots))
-            .select("contract_id", "month", "price_model", "energy_mwh", "unpriced_slots", "payout_eur"))
+    model = F.col("price_model")
+    unpriced = (F.when((model == "fixed") & F.col("price").isNotNull(), 0).when(model == "market", F.col("no_vwap_slots"))
+                .otherwise(F.col("slots")))
+    return contract_month_sums(slots).select("contract_id", "month", "price_model", "energy_mwh",
+                                             unpriced.cast("long").alias("unpriced_slots"), payout_eur().alias("payout_eur"))
 
 
 def contract_fees(slots: DataFrame) -> DataFrame:
     """Marketing fee per contract and month under its fee model (not rounded)."""
-    return _fee(contract_month_sums(slots)).select("contract_id", "month", "fee_model", "fee_eur")
+    return contract_month_sums(slots).select("contract_id", "month", "fee_model", fee_eur().alias("fee_eur"))
 
 
 def monthly_invoices(slots: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
@@ -211,13 +217,18 @@ def monthly_invoices(slots: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
     A needed but missing price, fee or VWAP sets status ``unpriced`` and leaves
     the money columns NULL.
     """
-    inv = _fee(_payout(contract_month_sums(slots)))
+    return invoice_amounts(contract_month_sums(slots), vat_rate)
+
+
+def invoice_amounts(sums: DataFrame, vat_rate: float = VAT_RATE, *keep: str) -> DataFrame:
+    """Invoices from the sums of contract months; see ``monthly_invoices``."""
+    inv = sums.withColumns({"payout_eur": payout_eur(), "fee_eur": fee_eur()})
     ok = F.col("payout_eur").isNotNull() & F.col("fee_eur").isNotNull()
     net = F.col("payout_eur") - F.col("fee_eur") + F.col("redispatch_eur")
 
     def money(c):
         return F.when(ok, round_half_up(c, 2))
-    return inv.select("contract_id", "asset_id", "month", "energy_mwh",
+    return inv.select("contract_id", "asset_id", "month", *keep, "energy_mwh",
                       money(F.col("payout_eur")).alias("payout_eur"),
                       money(F.col("fee_eur")).alias("fee_eur"),
                       money(F.col("redispatch_eur")).alias("redispatch_eur"),
@@ -244,8 +255,27 @@ def invoice_lines(slots: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
              F.when(by_capacity, "MW").otherwise(mwh), -F.col("fee_eur")),
         line("redispatch", F.col("redispatch_mwh"), mwh, F.col("redispatch_eur")))
     net = F.col("net")
-    return (_fee(_payout(contract_month_sums(slots))).select("contract_id", "month", F.inline(lines))
+    return (contract_month_sums(slots).withColumns({"payout_eur": payout_eur(), "fee_eur": fee_eur()})
+            .select("contract_id", "month", F.inline(lines))
             .select("contract_id", "month", "line", "quantity", "unit",
                     F.when(F.col("quantity") != 0, net / F.col("quantity")).alias("unit_net_eur"),
                     round_half_up(net, 2).alias("net_eur"), round_half_up(net * vat_rate, 2).alias("vat_eur"),
                     round_half_up(net * (1 + vat_rate), 2).alias("gross_eur")))
+
+
+def contract_margins(slots: DataFrame) -> DataFrame:
+    """What the marketer earns per contract and month: market value, less payout and imbalance cost, plus the fee.
+
+    ``slots`` are ``contract_slots`` that carry their imbalance cost (cost_eur).
+    Only slots with a market VWAP count; unpriced_slots counts the others. A
+    missing model, price, fee or capacity leaves its amount and the margin NULL.
+    """
+    priced = F.col("vwap").isNotNull()
+    sums = (priced_sums(slots, F.when(priced, F.col("mwh")), F.lit(True), None,
+                        F.coalesce(F.sum(F.when(priced, F.col("cost_eur"))), F.lit(0.0)).alias("imbalance_eur"))
+            .withColumns({"energy_mwh": F.coalesce("energy_mwh", F.lit(0.0)), "market_value": F.coalesce("market_value", F.lit(0.0)),
+                          "unpriced_slots": F.col("no_vwap_slots"), "no_vwap_slots": F.lit(0)})
+            .withColumns({"payout_eur": payout_eur(), "fee_eur": fee_eur()}))
+    return sums.select("contract_id", "month", "energy_mwh", "unpriced_slots", F.col("market_value").alias("market_value_eur"),
+                       "payout_eur", "fee_eur", "imbalance_eur",
+                       (F.col("market_value") - F.col("payout_eur") + F.col("fee_eur") - F.col("imbalance_eur")).alias("margin_eur"))

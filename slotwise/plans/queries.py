@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from slotwise.functions import local_date
 from slotwise.operators import (
+    backtest as bt,
     forecast as fc,
     imbalance as imb,
     infeed as inf,
     invoicing as inv,
     masterdata as md,
+    packages as pk,
     quality as qa,
     reporting as rep,
+    revisions as rev,
     trading as tr,
 )
 from slotwise.sources import forecasts as src_fc
@@ -127,6 +130,18 @@ def stage_imbalance_cost(spark, base) -> DataFrame:
     return imb.imbalance_cost(tradeable, stage_best_of_infeed(spark, base), stage_effective_prices(spark, base))
 
 
+def stage_without_meters(spark, base) -> DataFrame:
+    """Best-of-infeed as it stands before any meter file."""
+    finals = stage_curtailed(spark, base).select("asset_id", "delivery_start", F.lit(None).cast("double").alias("final_kw")).limit(0)
+    return inf.priority_best_of_infeed(finals, stage_measured(spark, base), stage_latest_forecast(spark, base),
+                                       stage_curtailed(spark, base))
+
+
+def stage_infeed_changes(spark, base) -> DataFrame:
+    history = rev.reading_history(_t(spark, base, "meter_readings"), _t(spark, base, "contract_snapshots"))
+    return rev.infeed_changes(history, stage_without_meters(spark, base))
+
+
 def stage_flat_invoices(spark, base, invoice_date=None) -> DataFrame:
     return inv.flat_invoices(stage_tariffs(spark, base), stage_best_of_infeed(spark, base),
                              stage_redispatch_payout(spark, base), invoice_date)
@@ -331,6 +346,11 @@ def meter_live_deviation(spark: SparkSession, base: str) -> DataFrame:
     return inf.meter_live_deviation(stage_best_of_infeed(spark, base))
 
 
+def owner_packages_job(spark: SparkSession, base: str) -> DataFrame:
+    """Daily production of each asset, for its owner."""
+    return pk.owner_production(stage_best_of_infeed(spark, base), pk.asset_owners(_t(spark, base, "asset_snapshots")))
+
+
 # --- trading ------------------------------------------------------------------------------
 
 def prepared_trades(spark: SparkSession, base: str) -> DataFrame:
@@ -414,6 +434,11 @@ def open_position(spark: SparkSession, base: str) -> DataFrame:
     return tr.open_position(fc.tradeable_forecast(points), tr.split_trades(stage_prepared_trades(spark, base)))
 
 
+def forecast_trading_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """What selling the portfolio forecast and trading each revision would have earned per slot."""
+    return bt.forecast_trading(src_fc.envelope_points(_t(spark, base, "forecast_envelopes")), stage_market(spark, base))
+
+
 def pnl_vwap_job(spark: SparkSession, base: str) -> DataFrame:
     """Quarter-hour PnL and own VWAP beside the market VWAP."""
     return tr.pnl_vwap(tr.split_trades(stage_prepared_trades(spark, base)),
@@ -552,6 +577,34 @@ def daily_settlement_summary(spark: SparkSession, base: str, tz: str = "Europe/B
             .agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in cols]))
 
 
+def contract_margin_job(spark: SparkSession, base: str) -> DataFrame:
+    """What the marketer earns per contract and month."""
+    costs = stage_imbalance_cost(spark, base).select("asset_id", "delivery_start", "cost_eur")
+    infeed = stage_best_of_infeed(spark, base).join(costs, ["asset_id", "delivery_start"], "left")
+    return inv.contract_margins(inv.contract_slots(infeed, stage_contract_register(spark, base),
+                                                   stage_market_vwap(spark, base), keep=("cost_eur",)))
+
+
+def invoice_versions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Versions of each monthly invoice as meter files and corrections arrived."""
+    return rev.invoice_versions(stage_infeed_changes(spark, base), stage_contract_register(spark, base),
+                                stage_market_vwap(spark, base), stage_compensation(spark, base),
+                                grid.meter_file_dates(_t(spark, base, "meter_readings")))
+
+
+def settlement_corrections_job(spark: SparkSession, base: str) -> DataFrame:
+    """What each day's meter files changed in every contract month: energy, payout, fee and imbalance cost."""
+    tradeable = fc.tradeable_forecast(src_fc.envelope_points(_t(spark, base, "forecast_envelopes")))
+    return rev.settlement_corrections(stage_infeed_changes(spark, base), stage_contract_register(spark, base),
+                                      stage_market_vwap(spark, base), tradeable, stage_effective_prices(spark, base))
+
+
+def renegotiation_impact_job(spark: SparkSession, base: str) -> DataFrame:
+    """Contract months settled under every version of the contract's terms."""
+    return rev.renegotiation_impact(stage_best_of_infeed(spark, base), rev.terms_history(_t(spark, base, "contract_snapshots")),
+                                    stage_market_vwap(spark, base))
+
+
 # --- performance report ----------------------------------------------------------------
 
 def slot_performance(spark: SparkSession, base: str) -> DataFrame:

@@ -30,6 +30,12 @@ def meter_rows(meter_readings: DataFrame) -> DataFrame:
         F.col("value_kw"), F.col("file_name"))
 
 
+def meter_file_dates(meter_readings: DataFrame) -> DataFrame:
+    """Distinct dates of the meter files: as_of."""
+    date = F.to_date(file_pattern("file_name", METER_FILE, 2), "yyyyMMdd")
+    return meter_readings.select(date.alias("as_of")).where("as_of is not null").distinct()
+
+
 def final_readings(meter_readings: DataFrame) -> DataFrame:
     """Binding reading per metering point and slot from the newest file.
 
