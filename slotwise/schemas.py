@@ -150,3 +150,29 @@ TABLES = {
     "tariff_overrides": TARIFF_OVERRIDES,
     "redispatch_events": REDISPATCH_EVENTS,
 }
+
+_SLOT = "asset_id string, delivery_start timestamp, "
+#: Saved tables that later jobs read -> schema. A range without data saves no files, so a read can't rely on them.
+RESULTS = {
+    "forecast_points": _SLOT + "type_id string, delivery_end timestamp, version timestamp, forecast_kw double, fetched_at timestamp",
+    "asset_forecast": _SLOT + "delivery_end timestamp, version timestamp, forecast_kw double",
+    "samples": _SLOT + "file_name string, kw double",
+    "resampled": _SLOT + "mean_kw double, samples long",
+    "asset_infeed": _SLOT + "asset_type string, forecast_kw double, measured_kw double, best_of_infeed_kw double, data_source string",
+    "portfolio_infeed": ("delivery_start timestamp, portfolio_forecast_kw double, portfolio_measured_kw double, "
+                         "portfolio_best_of_infeed_kw double, assets_contributing long"),
+    "best_of_infeed": _SLOT + ("final_kw double, live_kw double, forecast_kw double, is_curtailed boolean, best_kw double, "
+                               "data_source string"),
+    "prepared_trades": ("file_name string, line_no int, trade_id long, side_norm string, sign int, delivery_start timestamp, "
+                        "delivery_end timestamp, hours double, volume_mw double, price_eur_mwh double, signed_volume_mw double, "
+                        "revenue_eur double, book_id string, executed_at timestamp"),
+    "tape": ("trade_id long, delivery_start timestamp, delivery_end timestamp, product string, volume_mw double, "
+             "price_eur_mwh double, executed_at timestamp, published_at timestamp, delay_s double, delivery_date date"),
+    "vwap": "delivery_start timestamp, vwap_eur_mwh double, volume_mw double, trades long",
+    "imbalance_cost": _SLOT + ("forecast_kw double, actual_kw double, volume_mwh double, price_eur_mwh double, price_source string, "
+                               "cost_eur double"),
+    "slot_performance": _SLOT + ("asset_name string, asset_type string, capacity_mw double, forecast_kw double, actual_kw double, "
+                                 "forecast_mwh double, actual_mwh double, market_price_eur_mwh double, revenue_eur double, "
+                                 "imbalance_cost_eur double, net_revenue_eur double, hour int"),
+    "compensation": _SLOT + "metering_point_id string, forecast_mwh double, price_eur_mwh double, compensation_eur double",
+}

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | str | None = None,
-                fmt: str = "parquet") -> str:
-    """Save a result table, overwriting only the partitions it recomputes."""
+                fmt: str = "parquet", keep_others: bool = True) -> str:
+    """Save a result table, overwriting only the partitions it recomputes.
+
+    Without ``keep_others`` the table's other partitions go too.
+    """
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*cols)
+        writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").partitionBy(*cols)
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)

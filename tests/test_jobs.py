@@ -72,3 +72,48 @@ def test_ranged_runs_replace_only_their_dates(spark, scratch):
     expected = expected.filter(F.col("delivery_date").isin("2026-03-29", "2026-03-30"))
     assert saved.exceptAll(expected.select(*saved.columns)).count() == 0
     assert expected.exceptAll(saved.select(*expected.columns)).count() == 0
+
+
+def _invoices(spark, out, day):
+    path = f"{out}/flat_invoice_job/invoices_json_{day}_{day}"
+    return sorted((r.asset_id, r.production_mwh, r.redispatch_payout or 0.0) for r in spark.read.json(path).collect())
+
+
+def test_ranges_in_one_folder_settle_as_if_alone(spark, scratch):
+    base, days = data_dir("sf0.001"), ("2026-03-29", "2026-03-30")
+    together = os.path.join(scratch, "together")
+    for day in days:
+        settlement_run(spark, base, together, first_day=day, last_day=day)
+    alone = os.path.join(scratch, "alone")
+    settlement_run(spark, base, alone, first_day=days[1], last_day=days[1])
+    assert _invoices(spark, together, days[1]) == _invoices(spark, alone, days[1])
+    assert _invoices(spark, together, days[0]) != _invoices(spark, together, days[1])
+    for job, table in (("trading_job", "books"), ("imbalance_cost_job", "imbalance_totals"), ("monthly_invoice_job", "invoices"),
+                       ("monthly_invoice_job", "margins"), ("performance_report_job", "asset_performance"),
+                       ("invoice_versions_job", "versions"), ("owner_packages_job", "packages")):
+        both = [spark.read.parquet(f"{out}/{job}/{table}_{days[1]}_{days[1]}") for out in (together, alone)]
+        assert_same_rows(*[[r.asDict() for r in df.collect()] for df in both], both[0].columns)
+
+
+def test_a_range_without_any_data_runs_through(spark, scratch):
+    rows = settlement_run(spark, data_dir("sf0.001"), os.path.join(scratch, "empty"), first_day="2031-01-01", last_day="2031-01-01").collect()
+    assert {r.job for r in rows} >= {"performance_report_job", "owner_packages_job", "invoice_versions_job"}
+
+
+def test_saved_packages_and_versions(spark, scratch):
+    base, out = data_dir("odd"), os.path.join(scratch, "run")
+    settlement_run(spark, base, out)
+    packages = [d for d in os.listdir(f"{out}/owner_packages_job/packages") if d.startswith("package=")]
+    alone = [spark.read.parquet(f"{out}/owner_packages_job/packages/{d}") for d in packages]
+    assert all(df.select("owner_name").distinct().count() == 1 for df in alone)
+    assert set(alone[0].columns) == {"owner_name", "asset_id", "local_date", "slots", "energy_mwh", "metered_slots", "curtailed_slots"}
+    withheld = spark.read.parquet(f"{out}/owner_packages_job/withheld").agg(F.coalesce(F.sum("energy_mwh"), F.lit(0.0))).first()[0]
+    given = spark.read.parquet(f"{out}/owner_packages_job/packages").agg(F.sum("energy_mwh")).first()[0]
+    total = Q.best_of_infeed_job(spark, base).agg(F.sum(F.col("best_kw") / 4000)).first()[0]
+    assert abs(given + withheld - total) < 1e-6
+    versions = spark.read.parquet(f"{out}/invoice_versions_job/versions")
+    expected = Q.invoice_versions_job(spark, base)
+    assert_same_rows([r.asDict() for r in versions.collect()], [r.asDict() for r in expected.collect()], expected.columns)
+    from slotwise.plans.jobs import invoice_versions_job
+    invoice_versions_job(spark, base, out)
+    assert spark.read.parquet(f"{out}/invoice_versions_job/versions").count() == versions.count()
