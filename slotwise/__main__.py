@@ -1,8 +1,10 @@
-"""Command line: list the queries, run one into a table, or run the settlement.
+"""Command line: list the queries, run one into a table, run the settlement, merge trade exports, or look at a saved table.
 
     python -m slotwise list
     python -m slotwise query best_of_infeed_job /data/landed /data/out/infeed
     python -m slotwise settle /data/landed /data/out/run --first-day 2026-03-28 --last-day 2026-03-31
+    python -m slotwise exports /data/out/public /data/incoming/2026-03-28 /data/incoming/2026-03-29
+    python -m slotwise show /data/out/infeed --order-by asset_id delivery_start --columns asset_id best_kw
 """
 
 from __future__ import annotations
@@ -35,6 +37,14 @@ def main(argv: list[str] | None = None) -> int:
     settle.add_argument("output")
     settle.add_argument("--first-day")
     settle.add_argument("--last-day")
+    exports = sub.add_parser("exports", help="merge the exchange's public export files into the saved trade tape")
+    exports.add_argument("output", help="folder of the tape")
+    exports.add_argument("files", nargs="+", help="files, or folders of files, that have arrived")
+    show = sub.add_parser("show", help="print the first rows of a saved table")
+    show.add_argument("table")
+    show.add_argument("--order-by", nargs="+", required=True)
+    show.add_argument("--columns", nargs="+", help="those to print, if the table has them")
+    show.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -43,12 +53,23 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from slotwise.sources import files
     from slotwise.sources.sinks import write_table
 
     spark = SparkSession.builder.appName("slotwise").getOrCreate()
     if args.command == "query":
         write_table(getattr(Q, args.name)(spark, args.input), args.output, fmt=args.format)
         return 0
+    if args.command == "exports":
+        from slotwise.plans.exports import merge_exports
+
+        arrived = files.union_batches(*[files.read_public_trade_files(spark, path) for path in args.files])
+        for table, path in merge_exports(spark, arrived, args.output).items():
+            print(f"{table}\t{path}")
+        return 0
+    if args.command == "show":
+        files.preview(files.read_result(spark, args.table), args.order_by, args.rows, args.columns).show(args.rows, truncate=False)
+        return 0
     from slotwise.plans.settlement import settlement_run
 
     done = settlement_run(spark, args.input, args.output, first_day=args.first_day, last_day=args.last_day)

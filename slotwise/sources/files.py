@@ -188,6 +188,11 @@ def read_trade_files(spark: SparkSession, path: str, sep: str = ";") -> DataFram
         number(h["price_eur_mwh"]).alias("price_eur_mwh"), instant(h["executed_at"]).alias("executed_at"))
 
 
+def read_public_trade_files(spark: SparkSession, path: str) -> DataFrame:
+    """The exchange's public export files as ``public_trade_exports``; they are laid out like desk exports, without a side."""
+    return read_trade_files(spark, path).drop("side")
+
+
 def union_batches(*frames: DataFrame) -> DataFrame:
     """Append batches by column name, keeping duplicates; missing columns become NULL."""
     out = frames[0]

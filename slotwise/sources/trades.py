@@ -89,14 +89,11 @@ def export_versions(exports: DataFrame) -> DataFrame:
                                      F.collect_set("file_name").alias("files")))
 
 
-def merge_export_versions(saved: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Merge ``export_versions`` of new files into saved ones; order and repeats don't matter."""
-    a, b = saved.alias("a"), arrived.alias("b")
-    files = [F.coalesce(f"{side}.files", F.array().cast("array<string>")) for side in "ab"]
-    return a.join(b, "trade_id", "full").select(
-        "trade_id", F.greatest("a.newest", "b.newest").alias("newest"),
-        F.least("a.first_exported_at", "b.first_exported_at").alias("first_exported_at"),
-        F.array_union(*files).alias("files"))
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Merge the ``export_versions`` of several files or merges; order and repeats don't matter."""
+    return (versions.groupBy("trade_id")
+            .agg(F.max("newest").alias("newest"), F.min("first_exported_at").alias("first_exported_at"),
+                 F.array_distinct(F.flatten(F.collect_list("files"))).alias("files")))
 
 
 def public_tape(versions: DataFrame) -> DataFrame:

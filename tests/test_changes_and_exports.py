@@ -84,9 +84,10 @@ def test_public_exports_merge_alike_in_any_order(spark):
     second = frame(spark, "public_trade_exports", [_export("140", 3, 1, 12.0), _export("140", 4, 3, 30.0, end="12:00"),
                                                    _export("140", 5, None, 5.0), _export("140", 6, 4, float("nan"))])
     a, b = src_tr.export_versions(first), src_tr.export_versions(second)
+    merge = lambda x, y: src_tr.newest_versions(x.union(y))
     at_once = src_tr.public_tape(src_tr.export_versions(first.union(second))).orderBy("trade_id").collect()
     assert [(r.trade_id, r.price_eur_mwh, r.exports) for r in at_once] == [(1, 12.0, 2), (2, 20.0, 1)]
-    for merged in (src_tr.merge_export_versions(a, b), src_tr.merge_export_versions(src_tr.merge_export_versions(b, a), b)):
+    for merged in (merge(a, b), merge(merge(b, a), b)):
         assert src_tr.public_tape(merged).orderBy("trade_id").collect() == at_once
     assert src_tr.rejected_export_lines(second).count() == 3
 
