@@ -1,8 +1,10 @@
 """Main text of web pages by composite text density.
 
 A page is parsed into a tree without the parts that never belong to an article
-(scripts, menus, forms, adverts). Every node gets its characters per tag,
-lowered for text in links. The node whose children have the highest sum of
+(scripts, menus, form controls, adverts). An element that is only marked as one,
+by its class or as a form, stays if it holds most of the page's text: then it is
+a wrapper around the article. Every node gets its characters per tag, lowered
+for text in links. The node whose children have the highest sum of
 densities is the heart of the article; what else is kept must be as dense as
 the least dense node between it and the page's body, or be a heading or lie in
 the same article element.
@@ -18,14 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Elements that hold no text of an article.
-NOISE_TAGS = frozenset("""script style noscript template head title nav footer aside form button select option
+NOISE_TAGS = frozenset("""script style noscript template head title nav footer aside button select option
     textarea input label iframe object svg canvas dialog menu audio video""".split())
-#: Words in class, id or role that mark the same.
+#: Words in class, id or role that mark the same, whatever share of the page it is.
 NOISE_WORDS = frozenset("""ad ads advert adverts advertisement advertising adbox sponsor sponsored promo promotion
-    banner nav navbar navigation navigational menu breadcrumb breadcrumbs sidebar aside footer header masthead
-    cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe subscription signup login
-    share sharing social related recommended comment comments reply replies disqus pagination pager search
-    widget toolbar contentinfo complementary form""".split())
+    cookie cookies consent gdpr popup modal overlay newsletter subscribe subscription
+    share sharing related recommended comment comments reply replies disqus""".split())
+#: Words that mark a part of the layout, or describe the layout of a wrapper.
+LAYOUT_WORDS = frozenset("""banner nav navbar navigation navigational menu breadcrumb breadcrumbs sidebar aside footer header
+    masthead notice alert signup login social pagination pager search widget toolbar contentinfo complementary form""".split())
+#: A class that begins so tells what the page has elsewhere, as in ``no-sidebar``.
+ELSEWHERE = frozenset("no not has have with without hide show".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK_TAGS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure
     h1 h2 h3 h4 h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -38,10 +43,11 @@ ENDED_BY_NEXT = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd
 class Node:
     """An element, with the characters, tags, link characters and link tags below it."""
 
-    __slots__ = ("tag", "parent", "parts", "noise", "article", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "noise", "layout", "depth", "article", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, noise: bool = False):
-        self.tag, self.parent, self.parts, self.noise = tag, parent, [], noise
+    def __init__(self, tag: str, parent: Node | None, noise: bool = False, layout: bool = False):
+        self.tag, self.parent, self.parts, self.noise, self.layout = tag, parent, [], noise, layout
+        self.depth = parent.depth + 1 if parent is not None else 0
         self.article = tag in ("article", "main") or parent is not None and parent.article
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -50,19 +56,26 @@ class Node:
         return [p for p in self.parts if isinstance(p, Node)]
 
 
-def _is_noise(tag: str, attributes: list, within_article: bool) -> bool:
-    if tag in NOISE_TAGS or tag == "header" and not within_article:
-        return True
+def _marks(tag: str, attributes: list, within_article: bool) -> tuple[bool, bool]:
+    """Whether an element is no part of an article, and whether it is marked as a part of the layout."""
+    if tag in NOISE_TAGS:
+        return True, False
+    layout = tag == "form" or tag == "header" and not within_article
     if tag in ("html", "body", "article", "main"):
-        return False
+        return False, False
     for name, value in attributes:
         if name in ("class", "id", "role") and value:
-            marks = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
-            if not NOISE_WORDS.isdisjoint(marks) and not (within_article and set(marks) & NOISE_WORDS == {"header"}):
-                return True
+            marks = set()
+            for word in value.split():
+                own = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", word).lower())
+                if own and own[0] not in ELSEWHERE:
+                    marks.update(own)
+            if not NOISE_WORDS.isdisjoint(marks):
+                return True, False
+            layout = layout or bool(marks & LAYOUT_WORDS - ({"header"} if within_article else set()))
         elif name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-    return False
+            return True, False
+    return False, layout
 
 
 class _Tree(HTMLParser):
@@ -71,15 +84,20 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("#root", None)
-        self.nodes = [self.root]
+        self.nodes, self.open = [self.root], {"#root": [self.root]}
+
+    def _deepest(self, tags: set[str]) -> Node | None:
+        """The innermost open element with one of the tags."""
+        return max((self.open[t][-1] for t in tags if self.open.get(t)), key=lambda n: n.depth, default=None)
 
     def _close(self, tags: set[str], until: set[str]) -> None:
-        node = self.at
-        while node.parent and node.tag not in until:
-            if node.tag in tags:
-                self.at = node.parent
-                return
-            node = node.parent
+        """End the innermost open element with one of ``tags``, unless one of ``until`` lies within it."""
+        node, limit = self._deepest(tags - until - {"#root"}), self._deepest(until)
+        if node is None or limit is not None and limit.depth > node.depth:
+            return
+        while self.at is not node.parent:
+            self.open[self.at.tag].pop()
+            self.at = self.at.parent
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -91,9 +109,10 @@ class _Tree(HTMLParser):
         if tag in VOID_TAGS:
             self.at.parts.append(" " if tag == "br" else "")
             return
-        new = Node(tag, self.at, self.at.noise or _is_noise(tag, attrs, self.at.article))
+        new = Node(tag, self.at, *_marks(tag, attrs, self.at.article))
         self.at.parts.append(new)
         self.nodes.append(new)
+        self.open.setdefault(tag, []).append(new)
         self.at = new
 
     def handle_endtag(self, tag):
@@ -103,6 +122,21 @@ class _Tree(HTMLParser):
         self.at.parts.append(data)
 
 
+def _settle_noise(nodes: list[Node]) -> None:
+    """Drop marked parts of the layout that hold no more than half of the page's text outside links, and all below what is dropped."""
+    plain = dict.fromkeys(map(id, nodes), 0)
+    for node in nodes:
+        node.noise = node.noise or node.parent is not None and node.parent.noise
+    for node in reversed(nodes):
+        if not node.noise and node.tag != "a":
+            plain[id(node)] += sum(len("".join(p.split())) for p in node.parts if isinstance(p, str))
+            if node.parent:
+                plain[id(node.parent)] += plain[id(node)]
+    for node in nodes:
+        node.noise = (node.noise or node.layout and 2 * plain[id(node)] <= plain[id(nodes[0])]
+                      or node.parent is not None and node.parent.noise)
+
+
 def _measure(nodes: list[Node]) -> None:
     """Fill in counts and densities, children before parents."""
     for node in reversed(nodes):
@@ -177,6 +211,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(re.sub(r"<[A-Za-z/!][^<>]*\Z", "", html))
     tree.close()
+    _settle_noise(tree.nodes)
     _measure(tree.nodes)
     blocks: list[list[str]] = []
     for node in _choose(tree.nodes):
