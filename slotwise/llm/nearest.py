@@ -6,9 +6,13 @@ in which they are estimated to hold a near vector: by how far it is from the
 cells' borders. Candidates of all tables are ranked by their exact inner product.
 
 The largest inner product is turned into the smallest distance by one more
-dimension that fills every indexed vector up to the length of the longest.
+dimension that fills every indexed vector up to the greatest length. Vectors are
+indexed in bands of similar length, each filled up to its own greatest length;
+otherwise a single very long vector would press all others into a few buckets.
 Equal vectors are indexed once with their smallest ids, so that copies neither
-fill a bucket nor crowd out each other.
+fill a bucket nor crowd out each other. Groups of buckets that hold many vectors
+are split over several tasks, and queries whose buckets hold too few vectors are
+compared with all.
 """
 
 from __future__ import annotations
@@ -20,6 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.session import new_run_dir
+
+#: Lengths within a band differ by up to this factor; the last band also takes all shorter vectors.
+BAND, BANDS = 1.5, 32
+#: Queries that are compared with all vectors at a time.
+EXACT_QUERIES = 4_096
 #: Cells away from a query's own, per line, that a probe may lie.
 REACH = 2
 ROWS_PER_PART = 20_000
@@ -59,6 +69,46 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64)
 
 
+def _band(lengths: np.ndarray, longest: float) -> np.ndarray:
+    return np.clip(np.floor(np.log(longest / lengths) / np.log(BAND)), 0, BANDS - 1).astype(np.int64)
+
+
+def _best(scores: np.ndarray, names: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The highest scores of each row with their names; equal scores go to the smaller name."""
+    first = np.lexsort((names, -scores), axis=1)[:, :count]
+    return np.take_along_axis(scores, first, 1), np.take_along_axis(names, first, 1)
+
+
+def _compare_with_all(vectors: DataFrame, asked: DataFrame, k: int, folder: str) -> DataFrame:
+    """The k + 1 nearest ``vectors`` of each query in every task, by comparing all, some queries at a time."""
+    asked.write.parquet(folder)
+    saved, found = asked.sparkSession.read.parquet(folder), None
+    blocks = -(-saved.count() // EXACT_QUERIES)
+    for number in range(blocks):
+        block = saved.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()
+        ids, wanted = block.column("vec_id").to_numpy(), [np.array(v, np.float64) for v in block.column("embedding").to_pylist()]
+
+        def compare(batches, ids=ids, wanted=wanted):
+            best = {}
+            for batch in batches:
+                sizes = pa.compute.list_value_length(batch.column("embedding")).to_numpy(zero_copy_only=False)
+                for size in np.unique(sizes):
+                    who = [i for i, v in enumerate(wanted) if len(v) == size]
+                    if who:
+                        own = batch.filter(pa.array(sizes == size))
+                        scores = np.array([wanted[i] for i in who]) @ _matrix(own.column("embedding")).T
+                        names = np.broadcast_to(own.column("vec_id").to_numpy(), scores.shape)
+                        before = best.get(size, (who, scores[:, :0], names[:, :0]))
+                        best[size] = (who, *_best(np.hstack([before[1], scores]), np.hstack([before[2], names]), k + 1))
+            for who, scores, names in best.values():
+                yield pa.RecordBatch.from_pydict({"query_id": np.repeat(ids[who], scores.shape[1]), "vec_id": names.ravel(),
+                                                  "score": scores.ravel()})
+
+        near = vectors.select("vec_id", "embedding").mapInArrow(compare, "query_id long, vec_id long, score double")
+        found = near if found is None else found.union(near)
+    return found
+
+
 def neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: int = 2, lines: int = 4,
                width: float = 1.0, probes: int = 300) -> DataFrame:
     """For each row of ``queries`` its ``k`` nearest rows of ``embeddings``, both (vec_id, embedding).
@@ -67,8 +117,9 @@ def neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: i
     candidate. Returns query_id, rank (from 1), vec_id, score, ties to the
     smaller vec_id. Vectors that are null, zero or hold null or non-finite
     components take no part, and only vectors of the same length are compared.
-    ``width`` is measured in lengths of the longest vector. More ``probes`` find
-    more of the true neighbours and compare more candidates.
+    ``width`` is measured in the greatest length of a band. More ``probes`` find
+    more of the true neighbours and compare more candidates. Of rows that share
+    an id, each is a candidate.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.col("embedding").isNotNull() & F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
@@ -79,6 +130,11 @@ def neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: i
                 .groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.array_sort(F.collect_list("vec_id")).alias("ids")))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     count, longest = rows.agg(F.count("*"), F.max(norm)).first()
+    if not count:
+        return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    band = F.least(F.greatest(F.floor(F.log(F.lit(longest) / norm) / float(np.log(BAND))), F.lit(0)), F.lit(BANDS - 1))
+    bands = [b for b, in rows.select(band).distinct().collect()]
+    bands = sorted({min(max(b + near, 0), BANDS - 1) for b in bands for near in (-1, 0, 1)})  # logarithms may round apart
     parts = max(1, count * tables // ROWS_PER_PART)
 
     def index(batches):
@@ -86,13 +142,16 @@ def neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: i
             sizes = pa.compute.list_value_length(batch.column("embedding")).to_numpy(zero_copy_only=False)
             for size in np.unique(sizes):
                 own = batch.filter(pa.array(sizes == size))
-                vectors = _matrix(own.column("embedding")) / longest
+                vectors = _matrix(own.column("embedding"))
+                lengths = np.linalg.norm(vectors, axis=1)
+                own_band = _band(lengths, longest)
+                vectors *= (BAND ** own_band / longest)[:, None]
                 extra = np.sqrt(np.maximum(1 - (vectors ** 2).sum(1), 0))
                 for table in range(tables):
                     codes = _codes(np.floor(_places(vectors, extra, table, lines, width)))
                     yield pa.RecordBatch.from_pydict({
                         "part": _part(codes, table, parts), "size": np.full(len(codes), size, np.int32),
-                        "place": np.full(len(codes), table, np.int32), "code": codes,
+                        "place": (table + tables * own_band).astype(np.int32), "code": codes,
                         "vec_id": own.column("vec_id"), "embedding": own.column("embedding")})
 
     def probe(batches):
@@ -110,7 +169,7 @@ def neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: i
                         who = np.flatnonzero(here.any(1))
                         yield pa.RecordBatch.from_pydict({
                             "part": np.full(len(who), part), "size": np.full(len(who), size, np.int32),
-                            "place": np.full(len(who), table, np.int32), "codes": pa.array([codes[i][here[i]] for i in who], pa.list_(pa.int64())),
+                            "table": np.full(len(who), table, np.int32), "codes": pa.array([codes[i][here[i]] for i in who], pa.list_(pa.int64())),
                             "query_id": own.column("vec_id").take(pa.array(who)), "query": own.column("embedding").take(pa.array(who))})
 
     def rank(indexed: pa.Table, asked: pa.Table) -> pa.Table:
@@ -133,23 +192,41 @@ def neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: i
             if len(visitors):
                 scores = np.hstack([best[visitors], wanted[visitors] @ vectors[members].T])
                 names = np.hstack([best_ids[visitors], np.broadcast_to(ids[members], (len(visitors), len(members)))])
-                first = np.lexsort((names, -scores), axis=1)[:, :k + 1]
-                best[visitors] = np.take_along_axis(scores, first, 1)
-                best_ids[visitors] = np.take_along_axis(names, first, 1)
+                best[visitors], best_ids[visitors] = _best(scores, names, k + 1)
         found = best > -np.inf
         return pa.table({"query_id": np.repeat(asked.column("query_id").to_numpy(), found.sum(1)),
                          "vec_id": best_ids[found], "score": best[found]})
 
-    if not count:
-        return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    keys = "part long, size int, place int"
-    near = (distinct.select("vec_id", "embedding").mapInArrow(index, f"{keys}, code long, vec_id long, embedding array<double>")
-            .groupBy("part", "size", "place").cogroup(
-                asked.mapInArrow(probe, f"{keys}, codes array<long>, query_id long, query array<double>").groupBy("part", "size", "place"))
+    keys, folder = ["part", "size", "place"], new_run_dir(queries.sparkSession, "nearest")
+    indexed = distinct.select("vec_id", "embedding").mapInArrow(
+        index, "part long, size int, place int, code long, vec_id long, embedding array<double>")
+    # large groups are dealt to several tasks, and their queries go to each of them
+    groups = indexed.groupBy(*keys).count().select(*keys, F.ceil(F.col("count") / (2 * ROWS_PER_PART)).cast("int").alias("slices"))
+    groups.write.parquet(f"{folder}/groups")
+    groups = queries.sparkSession.read.parquet(f"{folder}/groups")
+    visits = (asked.mapInArrow(probe, "part long, size int, table int, codes array<long>, query_id long, query array<double>")
+              .withColumn("place", F.explode(F.array(*[F.col("table") + int(tables * b) for b in bands]))).drop("table")
+              .join(groups, keys).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices"))
+    dealt = (indexed.join(groups, keys).withColumn("slice", F.pmod(F.xxhash64("vec_id"), "slices").cast("int")).drop("slices"))
+    near = (dealt.groupBy(*keys, "slice").cogroup(visits.groupBy(*keys, "slice"))
             .applyInArrow(rank, "query_id long, vec_id long, score double"))
-    merged = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (merged.join(distinct.select("vec_id", "ids"), "vec_id")
-            .select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def ranked(near: DataFrame) -> DataFrame:
+        merged = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (merged.join(distinct.select("vec_id", "ids"), "vec_id")
+                .select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    ranked(near).write.parquet(f"{folder}/found")
+    found = queries.sparkSession.read.parquet(f"{folder}/found")
+    there = rows.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("there"))
+    short = (asked.withColumn("size", F.size("embedding")).join(there, "size")
+             .join(found.groupBy("query_id").agg(F.count("*").alias("n")), F.col("vec_id") == F.col("query_id"), "left")
+             .where(F.coalesce("n", F.lit(0)) < F.least(F.lit(k), "there")).select("vec_id", "embedding").dropDuplicates(["vec_id"]))
+    exact = _compare_with_all(distinct, short, k, f"{folder}/short")
+    if exact is None:
+        return found
+    searched = queries.sparkSession.read.parquet(f"{folder}/short").select(F.col("vec_id").alias("query_id"))
+    return found.join(searched, "query_id", "left_anti").select("query_id", "rank", "vec_id", "score").union(ranked(exact))
