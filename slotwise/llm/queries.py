@@ -58,8 +58,8 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 def leaked_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets in documents, after a classifier has removed strings that only look like them."""
-    documents = table(spark, base, "documents")
-    return secret_scan.scan(documents, secret_scan.rule_labelled(documents))
+    found = secret_scan.candidates(table(spark, base, "documents"))
+    return secret_scan.judge(found, secret_scan.rule_labelled(found))
 
 
 def token_file_index(spark: SparkSession, base: str) -> DataFrame:

@@ -19,6 +19,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.llm.arrays import joined, parts, slices, small_batches, words
+from slotwise.session import new_run_dir
+
 #: An equals sign belongs to a value only as padding at its end; before that it ends a name.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?")
 #: Words that name a secret, and parts of a path that hold examples.
@@ -32,19 +35,46 @@ VALUE = re.compile(r"""\"([^\"\r\n]+)\"|'([^'\r\n]+)'|([^\s\"'`,;&<>(){}\[\]=:][
 NEAR = 40
 FEATURES = ("length", "transitions", "entropy", "digits", "upper", "dictionary", "path", "example_path", "assigned", "secret_words")
 LABELLED = 20_000
-DICTIONARY_DOCUMENTS = 2_000
-
-
-def _usual_words(documents: DataFrame) -> tuple[frozenset[str], np.ndarray]:
-    """Words common in a bounded sample of the texts, and log frequencies of character pairs within them."""
-    sample = documents.where("text is not null").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS)
-    found = (sample.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("word")).where(F.length("word").between(3, 15))
-             .groupBy("word").count().orderBy(F.desc("count"), "word").limit(5_000).collect())
-    pairs = np.ones((128, 128))
-    for word, n in found:
-        for a, b in zip(word, word[1:]):
-            pairs[ord(a), ord(b)] += n
-    return frozenset(word for word, _ in found), np.log(pairs / pairs.sum(1, keepdims=True))
+#: The most frequent words of the corpus that count as its dictionary.
+DICTIONARY = 5_000
+LOWER_CASE = np.zeros(256, bool)
+LOWER_CASE[0x61:0x7B] = True
+#: Least share of a letter's transitions that any transition has, so that rare ones stay comparable in a corpus of any size.
+RARE = 1e-5
+
+
+def _word_counts(batches):
+    """Words of 3 to 15 letters in the texts, with their numbers in each slice of them."""
+    for batch in parts(batches):
+        texts = [t.lower().encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
+        for a, b in slices(texts):
+            data, _ = joined(texts[a:b])
+            starts, ends, hashes = words(data, LOWER_CASE)
+            usual = (ends - starts >= 3) & (ends - starts <= 15)
+            _, first, counts = np.unique(hashes[usual], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": pa.array([data[s:e].decode() for s, e in zip(starts[usual][first], ends[usual][first])],
+                                                               pa.string()), "n": counts.astype(np.int64)})
+
+
+def usual_words(documents: DataFrame) -> tuple[frozenset[str], np.ndarray]:
+    """The most frequent words of all texts, and log shares of each letter's transitions to the next in all their words.
+
+    Words are counted by Spark. Only the dictionary, of a fixed size, and the
+    pairs of letters come to the driver.
+    """
+    folder = new_run_dir(documents.sparkSession, "words")
+    (small_batches(documents).select("text").where("text is not null").mapInArrow(_word_counts, "word string, n long")
+     .groupBy("word").agg(F.sum("n").alias("n")).write.parquet(folder))
+    counts = documents.sparkSession.read.parquet(folder)
+    top = counts.orderBy(F.desc("n"), "word").limit(DICTIONARY).collect()
+    at = F.explode(F.sequence(F.lit(1), F.length("word") - 1))
+    shares = np.zeros((128, 128))
+    for pair, n in (counts.select("word", "n", at.alias("at")).groupBy(F.substr("word", F.col("at"), F.lit(2)).alias("pair"))
+                    .agg(F.sum("n")).collect()):
+        shares[ord(pair[0]), ord(pair[1])] = n
+    totals = shares.sum(1, keepdims=True)
+    shares = np.where(totals > 0, shares / np.maximum(totals, 1), 1 / 128)
+    return frozenset(word for word, _ in top), np.log(np.maximum(shares, RARE))
 
 
 def _covered(text: str, dictionary: frozenset[str]) -> float:
@@ -85,9 +115,10 @@ def candidates(documents: DataFrame) -> DataFrame:
     """Every possible secret in ``documents``: doc_id, start, value, features.
 
     Null and empty texts have none. ``source``, the path a text came from, is
-    used if there is such a column.
+    used if there is such a column. The candidates are saved in the shared work
+    folder, so that labelling, learning and judging don't search the texts again.
     """
-    dictionary, pairs = _usual_words(documents)
+    dictionary, pairs = usual_words(documents)
 
     def find(batches):
         for batch in batches:
@@ -101,34 +132,36 @@ def candidates(documents: DataFrame) -> DataFrame:
                                               "value": pa.array(values, pa.string()), "features": pa.array(features, pa.list_(pa.float64()))})
 
     source = F.col("source").cast("string") if "source" in documents.columns else F.lit(None).cast("string")
-    return documents.select("doc_id", "text", source.alias("source")).mapInArrow(
-        find, "doc_id long, start long, value string, features array<double>")
+    folder = new_run_dir(documents.sparkSession, "candidates")
+    (small_batches(documents).select("doc_id", "text", source.alias("source"))
+     .mapInArrow(find, "doc_id long, start long, value string, features array<double>").write.parquet(folder))
+    return documents.sparkSession.read.parquet(folder)
 
 
-def rule_labelled(documents: DataFrame) -> DataFrame:
-    """Findings labelled by rule, for want of reviewed ones: doc_id, start, label.
+def rule_labelled(found: DataFrame) -> DataFrame:
+    """Candidates labelled by rule, for want of reviewed ones: doc_id, start, label.
 
     A value of letters and digits that is assigned to a name such as ``token``
     is a secret; one of letters or digits only that isn't assigned is none, and
     neither are dictionary words. What lies between isn't labelled.
     """
-    found = candidates(documents)
     digits, assigned, words = (F.col("features")[FEATURES.index(name)] for name in ("digits", "assigned", "dictionary"))
     label = F.when((assigned == 1) & (digits > 0) & (digits < 1), 1.0).when((assigned == 0) & digits.isin(0.0, 1.0) | (words == 1), 0.0)
     return found.select("doc_id", "start", label.alias("label")).where("label is not null")
 
 
-def scan(documents: DataFrame, labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Secrets in ``documents`` (doc_id, text, optionally source), judged by ``labelled`` findings (doc_id, start, label 0 or 1).
+def judge(found: DataFrame, labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Secrets among the ``candidates`` of some documents, judged by ``labelled`` ones (doc_id, start, label 0 or 1).
 
     Returns doc_id, start, length, preview (the first four characters, but at most
     a quarter of them), value_sha256 and probability, so that the secrets aren't
     copied into the report. The
     forest learns from at most ``LABELLED`` findings of each label, chosen by a
     hash. If there are none of one label, nothing can be told apart: every
-    candidate is returned, with a null probability.
+    candidate is returned, with a null probability. Documents that share an id
+    are reported under it; a label for one of them counts for all with a
+    candidate at its place.
     """
-    found = candidates(documents)
     known = found.join(labelled.select("doc_id", "start", "label"), ["doc_id", "start"]).select("features", "label", "doc_id", "start")
     sample = None
     for label in (0.0, 1.0):

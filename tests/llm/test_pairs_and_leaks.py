@@ -86,7 +86,7 @@ def test_passages_are_found_with_replaced_words_and_clean_texts_are_not(spark):
     benchmark = spark.createDataFrame([(i, None if t is None else " ".join(t)) for i, t in items.items()], "item_id long, text string")
     documents = _documents(spark, rows)
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents, benchmark).collect()}
-    assert found == {(1, 1), (3, 2), (8, 2), (7, 1)}
+    assert found == {(1, 1), (3, 2), (8, 2), (7, 1), (6, 3)}
     clean = decontaminate.drop_leaks(documents, benchmark)
     assert clean.columns == documents.columns
     assert {r.doc_id for r in clean.collect()} == {2, 4, 5, 6, None}
@@ -103,6 +103,18 @@ def test_short_items_are_found_wherever_a_fifth_of_their_words_was_replaced(spar
     assert found == {(i, n) for i, (n, _) in enumerate(texts)}
 
 
+def test_items_of_few_words_are_found_whole_only(spark):
+    items = {n: _words(n, 20 + n) for n in range(1, 8)}
+    texts = {n: ["before", *words, "behind"] for n, words in items.items()}
+    texts |= {10 + n: ["before", *words[:-1], "other", "behind"] for n, words in items.items()}
+    benchmark = spark.createDataFrame([(n, " ".join(t)) for n, t in items.items()], "item_id long, text string")
+    documents = _documents(spark, [(i, "-".join(t).upper()) for i, t in texts.items()])
+    found = {(r.doc_id, r.item_id, r.matched_words, r.item_words) for r in decontaminate.find_leaks(documents, benchmark).collect()}
+    assert found == {(n, n, n, n) for n in items}
+    assert decontaminate.drop_leaks(documents, benchmark).count() == 14
+    assert decontaminate.drop_leaks(documents, benchmark, least_words=5).count() == 11
+
+
 def test_seeds_hit_every_window_with_two_replaced_words():
     for a in range(decontaminate.WINDOW):
         for b in range(a):
@@ -131,3 +143,27 @@ def test_nearest_neighbours_recall_copies_and_unusable_vectors(spark):
     assert got[120] == list(range(100, 110)) or vectors[100] @ vectors[100] < (vectors @ vectors[100]).max()
     assert set(got) == set(range(0, 600, 20))
     assert nearest.neighbours(frame.limit(0), frame).count() == 0
+
+
+def test_nearest_neighbours_of_few_and_of_very_uneven_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    directions = rng.normal(size=(3000, 8))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    one_long, uneven = np.ones(3000), np.exp(rng.normal(size=3000))
+    one_long[7] = 50.0
+    for lengths, n in ((np.ones(3000), 15), (one_long, 3000), (uneven, 3000)):
+        if n > 15:  # large groups are split over several tasks
+            monkeypatch.setattr(nearest, "ROWS_PER_PART", 300)
+        vectors = (directions * lengths[:, None])[:n]
+        frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        step = 1 if n == 15 else 50
+        got = {}
+        for r in nearest.neighbours(frame, frame.where(f"vec_id % {step} = 0"), k=20).collect():
+            got.setdefault(r.query_id, set()).add(r.vec_id)
+        hits = 0
+        for query in range(0, n, step):
+            scores = vectors @ vectors[query]
+            scores[query] = -np.inf
+            assert len(got[query]) == min(20, n - 1)
+            hits += len(got[query] & set(np.argsort(-scores)[:min(20, n - 1)].tolist()))
+        assert hits >= (1.0 if n == 15 else 0.9) * min(20, n - 1) * len(range(0, n, step))

@@ -6,6 +6,9 @@ import base64
 import json
 import os
 import random
+import re
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -51,6 +54,43 @@ def test_main_text_of_a_page(spark):
     assert found == {1: (expected, len(expected)), 2: ("", 0), 3: ("", 0), 4: ("", 0), 5: ("just text", 9), 6: ("deep", 4)}
 
 
+def test_wrappers_named_after_the_layout_keep_their_article():
+    """The pages are made up for this test."""
+    article = "".join(f"<p>Paragraph {i} of the article says something worth reading.</p>" for i in range(5))
+    rest = '<div class="sidebar">Elsewhere</div><input><button>Go</button>'
+    comments = '<div class="comments"><p>' + "I disagree. " * 90 + "</p></div>"
+    expected = "\n".join(f"Paragraph {i} of the article says something worth reading." for i in range(5))
+    for opening in ('<form id="aspnetForm">', '<div class="content no-sidebar">', '<div class="page has-header">', '<div class="navLayout">'):
+        closing = "</form>" if "form" in opening else "</div>"
+        for inner in (article, f"<article>{article}</article>"):
+            assert main_text(f"<body><nav>Home</nav>{opening}{inner}{rest}{closing}{comments}</body>") == expected
+    assert main_text(f"<body>{article}<form><p>Write to us</p><input></form></body>") == expected
+
+
+def test_badly_nested_pages_take_linear_time():
+    start = time.process_time()
+    assert main_text("<div>" * 20_000 + "text" + "</span></p>" * 20_000) == "text"
+    assert time.process_time() - start < 5
+
+
+def test_very_long_addresses_and_numbers_pass_through(spark):
+    """The address and the card number are made up for this test."""
+    rows = ["x@a" + ".a" * 50_000, "4111 1111 1111 1111 " * 5_000, "1 " * 100_000, "a." * 100_000 + "@"]
+    found = [r.text for r in pseudonyms.pseudonymise(_documents(spark, rows), "key").orderBy("doc_id").collect()]
+    assert found[0] != rows[0] and found[1] != rows[1] and found[2:] == rows[2:]
+    assert list(map(len, found[1:])) == list(map(len, rows[1:]))
+
+
+def test_usual_words_are_counted_over_all_texts(spark):
+    texts = ["The cat, the CAT and the hat" * 3, None, "", "ab " * 9, "cat" + "s" * 20, "naïve cat"]
+    words, pairs = secret_scan.usual_words(_documents(spark, texts).repartition(3))
+    assert words == {"the", "cat", "and", "hat", "hatthe"}
+    counts = Counter(a + b for t in texts if t for w in re.findall("[a-z]+", t.lower()) if 3 <= len(w) <= 15 for a, b in zip(w, w[1:]))
+    from_h = sum(n for pair, n in counts.items() if pair[0] == "h")
+    assert pairs[ord("h"), ord("e")] == pytest.approx(np.log(counts["he"] / from_h))
+    assert pairs[ord("q"), ord("u")] == pytest.approx(np.log(1 / 128)) and pairs[ord("h"), ord("z")] == pytest.approx(np.log(secret_scan.RARE))
+
+
 def test_languages_of_held_out_texts(spark):
     syllables = {"aa": ["ba", "ke", "lu", "mi"], "bb": ["sch", "ung", "tz", "ei"], "cc": ["ción", "ñe", "os", "rra"]}
     rng = random.Random(3)
@@ -206,12 +246,13 @@ def test_secrets_are_told_from_look_alikes(spark):
         else:
             texts.append(f"a very long word {plain()} and more ther ing tion and over")
     frame = _documents(spark, [*texts, None, ""])
-    labelled = secret_scan.rule_labelled(frame.where("doc_id < 100"))
-    found = secret_scan.scan(frame, labelled).collect()
+    everything = secret_scan.candidates(frame)
+    labelled = secret_scan.rule_labelled(everything.where("doc_id < 100"))
+    found = secret_scan.judge(everything, labelled).collect()
     assert {r.doc_id for r in found} == real
     assert all(r.length == 40 and r.preview == texts[r.doc_id][r.start:r.start + 4] for r in found)
-    assert secret_scan.scan(frame, labelled.where("label = 1")).count() == 200
-    assert secret_scan.scan(frame.limit(0), labelled).count() == 0
+    assert secret_scan.judge(everything, labelled.where("label = 1")).count() == 200
+    assert secret_scan.judge(secret_scan.candidates(frame.limit(0)), labelled).count() == 0
 
 
 def test_secrets_of_any_length_are_candidates_without_their_names(spark):
