@@ -706,6 +706,14 @@ def forecast_latest_stream(spark: SparkSession, base: str) -> DataFrame:
     return forecast_stream(spark, landed_table(spark, base, "forecast_envelopes"), _stream_dir(spark, "forecast")).table(spark)
 
 
+def live_imbalance_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Live output against the tradeable forecast, while measurements and forecasts stream in."""
+    from slotwise.streaming.imbalance import live_imbalance_stream as run
+    for table in ("live_files", "forecast_envelopes"):
+        landed_table(spark, base, table)
+    return run(spark, base, _stream_dir(spark, "imbalance")).table(spark)
+
+
 def market_vwap_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running market VWAP per slot from the public trade feed."""
     from slotwise.streaming.trades import market_vwap_stream as run

@@ -2,9 +2,9 @@
 
 The newest admissible version per asset and slot is the maximum of
 ``(version, fetched_at, forecast_kw)``, an aggregate that merges in any order.
-Spark's state store holds it per key; every micro-batch emits the keys it
-changed (update mode) into a change log. A late backfilled older version never
-wins, because it is smaller than the stored maximum.
+So each micro-batch is reduced on its own and logged, and readers merge the log:
+no state is held between batches, however many days the stream runs, and late
+responses still count. A backfilled older version never wins.
 """
 
 from __future__ import annotations
@@ -14,36 +14,39 @@ from pyspark.sql import functions as F
 
 from slotwise.sources.forecasts import envelope_points
 from slotwise.sources.tables import stream_table
-from slotwise.streaming.log import ChangeLog, run_available
+from slotwise.streaming.log import BATCH_COL, FOLD_AFTER, ChangeLog, run_available
 
 _LATEST = "asset_id string, delivery_start timestamp, version timestamp, fetched_at timestamp, forecast_kw double"
 
 
+def _newest(points: DataFrame, *more: F.Column) -> DataFrame:
+    best = F.max(F.struct("version", "fetched_at", "forecast_kw")).alias("b")
+    return points.groupBy("asset_id", "delivery_start").agg(best, *more).select("*", "b.*").drop("b")
+
+
 class LatestForecastStream:
-    def __init__(self, state_dir: str):
-        self.state_dir = state_dir.rstrip("/")
-        self.log = ChangeLog(f"{self.state_dir}/latest", _LATEST)
+    """Newest version per asset and slot, issued at least ``lead_minutes`` before delivery."""
+
+    def __init__(self, state_dir: str, lead_minutes: int = 0):
+        self.state_dir, self.lead_minutes = state_dir.rstrip("/"), int(lead_minutes)
+        self.log = ChangeLog(f"{self.state_dir}/latest", _LATEST,
+                             combine=lambda df: _newest(df, F.max(BATCH_COL).alias(BATCH_COL)))
+
+    def process(self, envelopes: DataFrame, batch_id: int) -> None:
+        in_time = F.col("version") <= F.col("delivery_start") - F.expr(f"INTERVAL {self.lead_minutes} MINUTES")
+        self.log.write(_newest(envelope_points(envelopes).filter(in_time)), batch_id)
 
     def run(self, envelopes: DataFrame) -> None:
-        best = F.max(F.struct("version", "fetched_at", "forecast_kw")).alias("b")
-        latest = (envelope_points(envelopes)
-                  .filter(F.col("version") <= F.col("delivery_start"))
-                  .groupBy("asset_id", "delivery_start").agg(best)
-                  .select("asset_id", "delivery_start", F.col("b.version").alias("version"),
-                          F.col("b.fetched_at").alias("fetched_at"), F.col("b.forecast_kw").alias("forecast_kw")))
-        writer = latest.writeStream.outputMode("update").foreachBatch(self.log.write)
-        run_available(writer, f"{self.state_dir}/checkpoint")
+        run_available(envelopes.writeStream.foreachBatch(self.process), f"{self.state_dir}/checkpoint")
+        self.log.fold(envelopes.sparkSession, FOLD_AFTER)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Current latest forecast: asset_id, delivery_start, version, forecast_kw."""
-        best = F.max(F.struct("version", "fetched_at", "forecast_kw")).alias("b")
-        return (self.log.read_or_empty(spark).groupBy("asset_id", "delivery_start").agg(best)
-                .select("asset_id", "delivery_start", F.col("b.version").alias("version"),
-                        F.col("b.forecast_kw").alias("forecast_kw")))
+        return _newest(self.log.read_or_empty(spark)).drop("fetched_at")
 
 
 def forecast_stream(spark: SparkSession, folder: str, state_dir: str, glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> LatestForecastStream:
-    state = LatestForecastStream(state_dir)
+                    max_files_per_trigger: int | None = None, lead_minutes: int = 0) -> LatestForecastStream:
+    state = LatestForecastStream(state_dir, lead_minutes)
     state.run(stream_table(spark, folder, "forecast_envelopes", glob, max_files_per_trigger))
     return state

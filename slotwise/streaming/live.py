@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from slotwise.functions import epoch_millis_to_ts, live_asset_id, slot_floor
 from slotwise.sources.live import latest_copy, live_file_problem
 from slotwise.sources.tables import stream_table
-from slotwise.streaming.log import ChangeLog, run_available
+from slotwise.streaming.log import FOLD_AFTER, ChangeLog, newest_batch, run_available
 
 _PARTIALS = ("file_name string, arrived_at timestamp, reason string, asset_id string, "
-             "delivery_start timestamp, kw_sum double, samples long, date_lo date, date_hi date, "
+             "delivery_start timestamp, kw_sum double, samples long, dates array<date>, "
              "delivery_date date, bucket int")
 
 #: Hash buckets of file names that hold the per-copy marker rows.
@@ -58,20 +58,18 @@ def file_partials(files: DataFrame) -> DataFrame:
              .groupBy("file_name", "arrived_at", "asset_id", slot_floor("ts").alias("delivery_start"))
              .agg(F.sum("kw").alias("kw_sum"), F.count("*").alias("samples"))
              .withColumn("reason", F.lit(None).cast("string")))
-    # Every valid copy also gets a marker row (with the date range of its slots), so
+    # Every valid copy also gets a marker row (with the dates of its slots), so
     # a copy without valid samples still replaces earlier copies of its name.
-    spans = valid.groupBy("file_name", "arrived_at").agg(F.min(F.to_date("delivery_start")).alias("date_lo"),
-                                                         F.max(F.to_date("delivery_start")).alias("date_hi"))
+    spans = valid.groupBy("file_name", "arrived_at").agg(F.collect_set(F.to_date("delivery_start")).alias("dates"))
     markers = (checked.filter(F.col("reason").isNull())
                .select("file_name", "arrived_at", F.lit(None).cast("string").alias("reason"),
                        live_asset_id("key").alias("asset_id"),
                        F.lit(None).cast("timestamp").alias("delivery_start"),
                        F.lit(None).cast("double").alias("kw_sum"), F.lit(None).cast("long").alias("samples"))
                .join(spans, ["file_name", "arrived_at"], "left"))
-    cols = ["file_name", "arrived_at", "reason", "asset_id", "delivery_start", "kw_sum", "samples",
-            "date_lo", "date_hi"]
-    no_span = [F.lit(None).cast("date").alias("date_lo"), F.lit(None).cast("date").alias("date_hi")]
-    rows = (rejected.select(*cols[:7], *no_span).unionByName(valid.select(*cols[:7], *no_span))
+    cols = ["file_name", "arrived_at", "reason", "asset_id", "delivery_start", "kw_sum", "samples", "dates"]
+    none = F.lit(None).cast("array<date>").alias("dates")
+    rows = (rejected.select(*cols[:7], none).unionByName(valid.select(*cols[:7], none))
             .unionByName(markers.select(*cols)))
     # Slot rows are kept by delivery date; marker rows (no slot) by a hash bucket of the name.
     return (rows.withColumn("delivery_date", F.to_date("delivery_start"))
@@ -92,6 +90,13 @@ def current_partials(log: DataFrame) -> DataFrame:
             .dropDuplicates(["file_name", "asset_id", "delivery_start"]))
 
 
+def _still_needed(log: DataFrame) -> DataFrame:
+    """The rows of each file's latest copy, and of rejected ones, which rule all others out."""
+    latest = log.groupBy("file_name").agg(F.max("arrived_at").alias("latest"))
+    return (log.join(latest, "file_name").filter((F.col("arrived_at") == F.col("latest")) | F.col("reason").isNotNull())
+            .select(*log.columns))
+
+
 def slot_sums(partials: DataFrame) -> DataFrame:
     return (partials.groupBy("asset_id", "delivery_start")
             .agg(F.sum("kw_sum").alias("kw_sum"), F.sum("samples").alias("samples")))
@@ -103,8 +108,8 @@ class LiveIngest:
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
         self.files = ChangeLog(f"{self.state_dir}/file_partials", _PARTIALS,
-                               partition_by=("delivery_date", "bucket"), cluster_writes=True)
-        self.slots = ChangeLog(f"{self.state_dir}/slots", _SLOTS)
+                               partition_by=("delivery_date", "bucket"), cluster_writes=True, combine=_still_needed)
+        self.slots = ChangeLog(f"{self.state_dir}/slots", _SLOTS, combine=newest_batch("asset_id", "delivery_start"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Log the batch's file copies, then rebuild the slots they touch.
@@ -126,8 +131,7 @@ class LiveIngest:
         own_markers = (log.filter(F.col("delivery_date").isNull() & F.col("bucket").isin(own_buckets))
                        .join(names, "file_name", "left_semi"))
         # Every date any copy of these names delivers to, earlier copies included.
-        dates = [r[0] for r in own_markers.filter(F.col("date_lo").isNotNull())
-                 .select(F.explode(F.sequence("date_lo", "date_hi")).alias("d")).distinct().collect()]
+        dates = [r[0] for r in own_markers.select(F.explode("dates").alias("d")).distinct().collect()]
         slot_rows = log.filter(F.col("delivery_date").isin(dates) & (F.col("bucket") == -1))
         contributing = slot_rows.select("file_name").unionByName(names).distinct()
         buckets = [r[0] for r in contributing.select(_name_bucket().alias("b")).distinct().collect()]
@@ -145,6 +149,8 @@ class LiveIngest:
 
     def run(self, source: DataFrame) -> None:
         run_available(source.writeStream.foreachBatch(self.process), f"{self.state_dir}/checkpoint")
+        for log in (self.files, self.slots):
+            log.fold(source.sparkSession, FOLD_AFTER)
 
     def resampled(self, spark: SparkSession, min_samples: int = 3) -> DataFrame:
         """Current quarter-hour means: asset_id, delivery_start, mean_kw, samples."""

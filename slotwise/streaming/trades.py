@@ -1,8 +1,9 @@
 """Trade streams: running market VWAP and running PnL of own trades per slot.
 
-Market trades are de-duplicated by id in Spark's state store (``dropDuplicates``
-keeps the ids seen), expanded to the slots they cover and summed in update mode,
-so copies arriving however late add nothing.
+Each batch of market trades is compared with the ids logged for its delivery
+dates; those not seen before add their price and volume to the slots they cover.
+So copies arriving however late add nothing, late trades still count, and
+nothing is held in memory between batches.
 
 Own trade lines are de-duplicated to the lowest line number of a trade id,
 which may arrive after a higher one. That replacement needs a retraction, so
@@ -19,9 +20,10 @@ from slotwise.functions import covered_slots, safe_ratio
 from slotwise.operators.trading import split_trades
 from slotwise.sources.tables import stream_table
 from slotwise.sources.trades import prepare_trades
-from slotwise.streaming.log import ChangeLog, run_available
+from slotwise.streaming.log import BATCH_COL, FOLD_AFTER, ChangeLog, added_up, run_available
 
 _VWAP = "delivery_start timestamp, pv double, volume_mw double, trades long"
+_SEEN = "trade_id long, delivery_date date"
 _LINES = ("file_name string, line_no int, trade_id long, side string, delivery_start timestamp, "
           "delivery_end timestamp, volume_mw double, price_eur_mwh double, executed_at timestamp")
 _DELTA = "delivery_start timestamp, pnl_eur double, priced long, trades long"
@@ -30,21 +32,32 @@ _DELTA = "delivery_start timestamp, pnl_eur double, priced long, trades long"
 class MarketVwapStream:
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
-        self.log = ChangeLog(f"{self.state_dir}/vwap", _VWAP)
+        self.log = ChangeLog(f"{self.state_dir}/vwap", _VWAP, combine=added_up("delivery_start"))
+        self.seen = ChangeLog(f"{self.state_dir}/trade_ids", _SEEN, partition_by=("delivery_date",), cluster_writes=True,
+                              combine=lambda df: df.groupBy("trade_id", "delivery_date").agg(F.max(BATCH_COL).alias(BATCH_COL)))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch's new trades to their slots. Copies of a trade are alike, so they have one delivery date."""
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(["trade_id"]).withColumn("delivery_date", F.to_date("delivery_start")).persist()
+        dates = [r[0] for r in new.select("delivery_date").distinct().collect()]
+        seen = self.seen.read_or_empty(spark, before=batch_id).filter(F.col("delivery_date").isin(dates)).select("trade_id")
+        fresh = new.join(seen, "trade_id", "left_anti")
+        slots = fresh.select("price_eur_mwh", "volume_mw", F.explode(covered_slots("delivery_start", "delivery_end")).alias("delivery_start"))
+        self.log.write(slots.groupBy("delivery_start")
+                       .agg(F.sum(F.col("price_eur_mwh") * F.col("volume_mw")).alias("pv"),
+                            F.sum("volume_mw").alias("volume_mw"), F.count("*").alias("trades")), batch_id)
+        self.seen.write(fresh.select("trade_id", "delivery_date"), batch_id)
+        new.unpersist()
 
     def run(self, trades: DataFrame) -> None:
-        slots = (trades.dropDuplicates(["trade_id"])
-                 .select("price_eur_mwh", "volume_mw",
-                         F.explode(covered_slots("delivery_start", "delivery_end")).alias("delivery_start")))
-        sums = (slots.groupBy("delivery_start")
-                .agg(F.sum(F.col("price_eur_mwh") * F.col("volume_mw")).alias("pv"),
-                     F.sum("volume_mw").alias("volume_mw"), F.count("*").alias("trades")))
-        run_available(sums.writeStream.outputMode("update").foreachBatch(self.log.write),
-                      f"{self.state_dir}/checkpoint")
+        run_available(trades.writeStream.foreachBatch(self.process), f"{self.state_dir}/checkpoint")
+        for log in (self.log, self.seen):
+            log.fold(trades.sparkSession, FOLD_AFTER)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Current VWAP per slot: delivery_start, vwap_eur_mwh, volume_mw, trades."""
-        return (self.log.latest(spark, ["delivery_start"])
+        return (added_up("delivery_start")(self.log.read_or_empty(spark))
                 .select("delivery_start", safe_ratio(F.col("pv"), F.col("volume_mw")).alias("vwap_eur_mwh"),
                         "volume_mw", "trades"))
 
@@ -75,6 +88,13 @@ def _counted(lines: DataFrame) -> DataFrame:
             .select(*[F.col(f"t.{c}").alias(c) for c in cols]))
 
 
+def _first_lines(log: DataFrame) -> DataFrame:
+    """The logged row of each identity that can still count: the lowest line."""
+    payload = [c for c in log.columns if c not in ("key", "bucket", "line_no", "file_name")]
+    return (log.groupBy("key", "bucket").agg(F.min(F.struct("line_no", "file_name", *payload)).alias("t"))
+            .select("key", "bucket", "t.*"))
+
+
 def _contributions(lines: DataFrame, weight: int) -> DataFrame:
     """Per covered slot: signed revenue, non-NULL revenue count and line count, times ``weight``."""
     split = split_trades(prepare_trades(lines, dedupe=False)).filter(F.col("sign").isNotNull())
@@ -98,8 +118,8 @@ class OwnPnlStream:
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
         self.lines = ChangeLog(f"{self.state_dir}/lines", f"{_LINES}, key string, bucket int",
-                               partition_by=("bucket",), cluster_writes=True)
-        self.deltas = ChangeLog(f"{self.state_dir}/pnl_deltas", _DELTA)
+                               partition_by=("bucket",), cluster_writes=True, combine=_first_lines)
+        self.deltas = ChangeLog(f"{self.state_dir}/pnl_deltas", _DELTA, combine=added_up("delivery_start"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -123,6 +143,8 @@ class OwnPnlStream:
 
     def run(self, lines: DataFrame) -> None:
         run_available(lines.writeStream.foreachBatch(self.process), f"{self.state_dir}/checkpoint")
+        for log in (self.lines, self.deltas):
+            log.fold(lines.sparkSession, FOLD_AFTER)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Current PnL per slot: delivery_start, pnl_eur, trades (slots with trades)."""

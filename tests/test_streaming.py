@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotwise.plans import queries as Q
+from slotwise.streaming import forecast, live, log, trades
 from slotwise.streaming.forecast import forecast_stream
+from slotwise.streaming.imbalance import live_imbalance_stream
 from slotwise.streaming.live import live_stream
 from slotwise.streaming.trades import market_vwap_stream, own_pnl_stream
 from tests.compare import assert_same_rows
@@ -37,11 +39,45 @@ def same(a, b):
     assert_same_rows([r.asDict() for r in a.collect()], [r.asDict() for r in b.collect()], cols)
 
 
-@pytest.fixture
-def odd():
+@pytest.fixture(params=[log.FOLD_AFTER, 1], ids=["unfolded", "folded"])
+def odd(request, monkeypatch):
+    """The odd tables; the second time, streams fold their logs whenever they stop."""
+    for module in (forecast, live, trades):
+        monkeypatch.setattr(module, "FOLD_AFTER", request.param)
     return data_dir("odd")
 
 
+def test_live_imbalance_joins_both_streams_whichever_runs_ahead(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    src = os.path.join(scratch, "in")
+    split_into_files(odd, "live_files", "arrived_at", src, 2)
+    later = split_into_files(odd, "forecast_envelopes", "fetched_at", os.path.join(scratch, "staged"), 2)
+    for path in reversed(later):
+        shutil.copy(path, src)
+        state = live_imbalance_stream(spark, src, os.path.join(scratch, "state"), max_files_per_trigger=1)
+    measured = Q.stage_measured(spark, odd).select("asset_id", "delivery_start", F.col("mean_kw").alias("live_kw"))
+    expected = (measured.join(Q.tradeable_forecast(spark, odd), ["asset_id", "delivery_start"])
+                .withColumn("deviation_mwh", (F.col("live_kw") - F.col("forecast_kw")) / 4000))
+    same(state.table(spark), expected)
+
+
+def test_a_fold_stopped_halfway_changes_nothing(spark, scratch):
+    changes = log.ChangeLog(f"{scratch}/log", "k int, v long", combine=log.added_up("k"))
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, v long")
+    total = lambda: {r.k: r.v for r in log.added_up("k")(changes.read_or_empty(spark)).collect()}
+    changes.write(rows((1, 1), (2, 5)), 0)
+    changes.write(rows((1, 2)), 1)
+    os.makedirs(f"{scratch}/log.folded/1-stopped/base")  # no mark of completion
+    assert total() == {1: 3, 2: 5} and changes.next_batch(spark) == 2
+    assert not changes.fold(spark, after=3) and changes.fold(spark, after=2)
+    changes.write(rows((1, 4)), 2)
+    changes.write(rows((1, 4)), 2)  # a batch that runs again
+    assert total() == {1: 7, 2: 5} and changes.next_batch(spark) == 3
+    assert len(changes.read(spark).inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    assert changes.fold(spark) and not changes.fold(spark) and total() == {1: 7, 2: 5}
+
+
 def test_live_stream_equals_batch_and_resumes(spark, odd, scratch):
     src = os.path.join(scratch, "in")
     os.makedirs(src)
