@@ -84,8 +84,8 @@ def priority_best_of_infeed(final: DataFrame, measured: DataFrame, latest: DataF
     return apply_priority(rows)
 
 
-def apply_priority(rows: DataFrame) -> DataFrame:
-    """Derive best_kw and data_source from the source columns of each row."""
+def apply_priority(rows: DataFrame, *keep: str) -> DataFrame:
+    """Derive best_kw and data_source from the source columns of each row; ``keep`` names columns to carry along."""
     source = (F.when(F.col("final_kw").isNotNull(), "final")
               .when(F.col("live_kw").isNotNull(), "live")
               .when(F.col("is_curtailed"), "redispatch")
@@ -95,7 +95,7 @@ def apply_priority(rows: DataFrame) -> DataFrame:
             .when(F.col("is_curtailed"), F.lit(0.0))
             .otherwise(F.col("forecast_kw")))
     return rows.select(*KEY, "final_kw", "live_kw", "forecast_kw", "is_curtailed",
-                       best.alias("best_kw"), source.alias("data_source"))
+                       best.alias("best_kw"), source.alias("data_source"), *keep)
 
 
 def asset_final_readings(readings: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ def _energy_change() -> F.Column:
     return F.col("mwh") - F.coalesce(to_energy("previous_kw"), F.lit(0.0))
 
 
+def priced_changes(slots: DataFrame, by: str | None = None) -> DataFrame:
+    """What changes add to the sums of their contract months; ``slots`` are ``contract_slots`` with best and previous_kw."""
+    return priced_sums(slots, _energy_change(), F.col("previous_kw").isNull(), by)
+
+
 def invoice_versions(changes: DataFrame, contracts: DataFrame, vwap: DataFrame, compensation: DataFrame,
                      file_dates: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
     """Every version of each monthly invoice: a new one whenever a file date changed its energy, amount or status.
@@ -72,10 +77,9 @@ def invoice_versions(changes: DataFrame, contracts: DataFrame, vwap: DataFrame,
     change_eur against the version before.
     """
     first = file_dates.agg(F.min("as_of").alias("first_date"))
-    appears = F.col("previous_kw").isNull()
     slots = (contract_slots(changes, contracts, vwap, compensation, keep=("as_of", "previous_kw"))
              .crossJoin(F.broadcast(first)).withColumn("as_of", F.coalesce("as_of", "first_date")).where("as_of is not null"))
-    moved = priced_sums(slots, _energy_change(), appears, "as_of")
+    moved = priced_changes(slots, "as_of")
     by_date = Window.partitionBy("contract_id", "month").orderBy("as_of")
     sums = ("energy_mwh", "slots", "no_vwap_slots", "market_value", "redispatch_eur", "redispatch_mwh")
     states = moved.withColumns({c: F.sum(F.coalesce(c, F.lit(0))).over(by_date) for c in sums}).where("slots > 0")

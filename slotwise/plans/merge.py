@@ -11,6 +11,10 @@ merged files:
 
 The rule "latest file date wins" does not depend on merge order, and
 re-merging a file appends the same readings, so the result is unchanged.
+
+Each merge also tells which estimates it changed. A settlement ledger adds what
+these changes are worth to the contract months that they belong to, so that a
+correction costs no new settlement.
 """
 
 from __future__ import annotations
@@ -19,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.operators.infeed import KEY, apply_priority, meter_assets
+from slotwise.operators.invoicing import contract_slots, invoice_amounts
+from slotwise.operators.revisions import priced_changes
 from slotwise.sources.grid import meter_rows
-from slotwise.streaming.log import ChangeLog
+from slotwise.streaming.log import ChangeLog, added_up, newest_batch
 
 _READINGS = ("asset_id string, delivery_start timestamp, metering_point_id string, file_date date, "
              "final_kw double, file_name string, delivery_date date")
@@ -28,6 +34,10 @@ _ROWS = ("asset_id string, delivery_start timestamp, final_kw double, live_kw do
          "is_curtailed boolean, best_kw double, data_source string")
 _ROW_COLS = [c.split(" ")[0] for c in _ROWS.split(", ")]
 _FILES = "file_name string"
+_MONTH = ["contract_id", "month", "asset_id", "price_model", "price", "fee_model", "fee", "fee_percent", "capacity_mw"]
+_POSTING = ("contract_id string, month string, asset_id string, price_model string, price double, fee_model string, fee double, "
+            "fee_percent double, capacity_mw double, energy_mwh double, slots long, no_vwap_slots long, market_value double, "
+            "redispatch_eur double, redispatch_mwh double")
 
 
 class BestOfInfeedStore:
@@ -36,7 +46,8 @@ class BestOfInfeedStore:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
         self.readings = ChangeLog(f"{self.path}/readings", _READINGS, partition_by=("delivery_date",))
-        self.rows = ChangeLog(f"{self.path}/rows", f"{_ROWS}, delivery_date date", partition_by=("delivery_date",))
+        self.rows = ChangeLog(f"{self.path}/rows", f"{_ROWS}, previous_kw double, delivery_date date", partition_by=("delivery_date",),
+                              combine=newest_batch(*KEY))
         self.files = ChangeLog(f"{self.path}/merged_files", _FILES)
 
     def initialize(self, rows_without_meters: DataFrame, curtailed: DataFrame) -> None:
@@ -67,13 +78,13 @@ class BestOfInfeedStore:
                   .groupBy(*KEY).agg(F.max(F.struct("file_date", "final_kw")).alias("r"))
                   .select(*KEY, F.col("r.final_kw").alias("final_kw")))
         stored = (self.table(spark, dates).join(touched, KEY, "left_semi")
-                  .select(*KEY, "live_kw", "forecast_kw", "is_curtailed"))
+                  .select(*KEY, "live_kw", "forecast_kw", "is_curtailed", F.col("best_kw").alias("previous_kw")))
         flags = (spark.read.parquet(f"{self.path}/curtailed").filter(F.col("delivery_date").isin(dates))
                  .select(*KEY).withColumn("flag", F.lit(True)))
         rebuilt = (latest.join(stored, KEY, "left").join(flags, KEY, "left")
                    .withColumn("is_curtailed", F.coalesce("is_curtailed", "flag", F.lit(False)))
                    .drop("flag"))
-        self.rows.write(apply_priority(rebuilt).withColumn("delivery_date", F.to_date("delivery_start")), batch)
+        self.rows.write(apply_priority(rebuilt, "previous_kw").withColumn("delivery_date", F.to_date("delivery_start")), batch)
         self.files.write(meter_readings.select("file_name").distinct(), batch)
         new.unpersist()
         return batch
@@ -91,5 +102,50 @@ class BestOfInfeedStore:
         return (base.unionByName(rows.select(*_ROW_COLS, "_batch")).groupBy(*KEY).agg(best)
                 .select(*KEY, *[F.col(f"r.{c}").alias(c) for c in payload]))
 
+    def changes(self, spark: SparkSession, batch: int) -> DataFrame:
+        """What a merge changed: asset_id, delivery_start, best_kw, previous_kw (null if the slot had no value)."""
+        rows = self.rows.read_or_empty(spark).filter(F.col("_batch") == batch)
+        return rows.filter(~F.col("best_kw").eqNullSafe(F.col("previous_kw"))).select(*KEY, "best_kw", "previous_kw")
+
     def merged_files(self, spark: SparkSession) -> DataFrame:
         return self.files.read_or_empty(spark).select("file_name").distinct()
+
+
+class SettlementLedger:
+    """Monthly invoices kept current by posting changes of the best estimate."""
+
+    def __init__(self, path: str):
+        self.postings = ChangeLog(f"{path.rstrip('/')}/postings", _POSTING, combine=added_up(*_MONTH))
+
+    def post(self, changes: DataFrame, batch: int, contracts: DataFrame, vwap: DataFrame, compensation: DataFrame) -> None:
+        """Add the worth of ``changes`` to the contract months that they touch; posting a batch again replaces it."""
+        slots = contract_slots(changes, contracts, vwap, compensation, keep=("previous_kw",))
+        self.postings.write(priced_changes(slots).select(*[c.split(" ")[0] for c in _POSTING.split(", ")]), batch)
+
+    def invoices(self, spark: SparkSession) -> DataFrame:
+        """The current invoice of each contract and month."""
+        return invoice_amounts(added_up(*_MONTH)(self.postings.read_or_empty(spark)))
+
+
+def merge_meter_files(spark: SparkSession, inputs: dict[str, DataFrame], out: str) -> dict:
+    """Merge meter files that have not been merged yet, and post what they changed to the invoices.
+
+    ``inputs`` are meter_readings, contract_snapshots, and, as tables by slot or
+    contract: without_meters (the estimate before any meter file), curtailed,
+    contracts, vwap and compensation. A run that was stopped is made up for by
+    the next one. Returns the store and the ledger.
+    """
+    store, ledger = BestOfInfeedStore(f"{out}/infeed"), SettlementLedger(f"{out}/ledger")
+    terms = [inputs[name] for name in ("contracts", "vwap", "compensation")]
+    posted = ledger.postings.next_batch(spark)
+    if not posted:
+        store.initialize(inputs["without_meters"], inputs["curtailed"])
+        before = spark.read.parquet(f"{store.path}/base").select(*KEY, "best_kw", F.lit(None).cast("double").alias("previous_kw"))
+        ledger.post(before, 0, *terms)
+    merged = store.files.read_or_empty(spark).select("file_name").distinct()
+    new = inputs["meter_readings"].join(merged, "file_name", "left_anti").select(*inputs["meter_readings"].columns)
+    if not new.isEmpty():
+        store.merge(spark, new, inputs["contract_snapshots"])
+    for batch in range(max(posted - 1, 0), store.files.next_batch(spark)):
+        ledger.post(store.changes(spark, batch), batch + 1, *terms)
+    return {"store": store, "ledger": ledger}

@@ -729,24 +729,23 @@ def own_pnl_stream(spark: SparkSession, base: str) -> DataFrame:
 def best_of_infeed_merge(spark: SparkSession, base: str) -> DataFrame:
     """Best-of-infeed kept current by merging meter files day by day.
 
-    The stored table starts without meter data; the meter files are merged in
-    groups by their file date, the day they were delivered.
+    The stored table starts without meter data. The files are sorted by the day
+    they were delivered once; then each day's are merged, without reading others.
     """
     from slotwise.plans.merge import BestOfInfeedStore
     from slotwise.session import new_run_dir
     from slotwise.sources.grid import METER_FILE
     from slotwise.functions import file_pattern
 
-    store = BestOfInfeedStore(new_run_dir(spark, "best_of_infeed_merge"))
-    empty = stage_asset_readings(spark, base).limit(0)
-    store.initialize(inf.priority_best_of_infeed(empty, stage_measured(spark, base),
-                                                 stage_latest_forecast(spark, base), stage_curtailed(spark, base)),
-                     stage_curtailed(spark, base))
-    meters = _t(spark, base, "meter_readings").withColumn("_day", file_pattern("file_name", METER_FILE, 2))
+    folder = new_run_dir(spark, "best_of_infeed_merge")
+    store = BestOfInfeedStore(f"{folder}/store")
+    store.initialize(stage_without_meters(spark, base), stage_curtailed(spark, base))
+    day = F.coalesce(file_pattern("file_name", METER_FILE, 2), F.lit("none")).alias("day")
+    _t(spark, base, "meter_readings").select("*", day).repartition("day").write.partitionBy("day").parquet(f"{folder}/arrived")
+    arrived = spark.read.schema("file_name string, delivery_start string, value_kw double, day string").parquet(f"{folder}/arrived")
     contracts = _t(spark, base, "contract_snapshots")
-    days = [r[0] for r in meters.select("_day").distinct().orderBy("_day").collect()]
-    for day in days:
-        store.merge(spark, meters.filter(F.col("_day") == day).drop("_day"), contracts)
+    for name, in arrived.select("day").distinct().orderBy("day").collect():
+        store.merge(spark, arrived.where(F.col("day") == name).drop("day"), contracts)
     return store.table(spark)
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from slotwise.plans import queries as Q
-from slotwise.plans.merge import BestOfInfeedStore
+from slotwise.plans.merge import BestOfInfeedStore, merge_meter_files
 from slotwise.plans.settlement import settlement_run
 from slotwise.operators import infeed as inf
 from slotwise.sources.grid import METER_FILE
@@ -117,3 +117,28 @@ def test_saved_packages_and_versions(spark, scratch):
     from slotwise.plans.jobs import invoice_versions_job
     invoice_versions_job(spark, base, out)
     assert spark.read.parquet(f"{out}/invoice_versions_job/versions").count() == versions.count()
+
+
+def test_a_correction_of_one_slot_rewrites_one_contract_month(spark, scratch):
+    base, out = data_dir("odd"), os.path.join(scratch, "merged")
+    meters = read_table(spark, base, "meter_readings").cache()
+    inputs = {"contract_snapshots": read_table(spark, base, "contract_snapshots"), "without_meters": Q.stage_without_meters(spark, base).cache(),
+              "curtailed": Q.stage_curtailed(spark, base).cache(), "contracts": Q.stage_contract_register(spark, base).cache(),
+              "vwap": Q.stage_market_vwap(spark, base).cache(), "compensation": Q.stage_compensation(spark, base).cache()}
+    last = meters.agg(F.max(file_pattern("file_name", METER_FILE, 2))).first()[0]
+    arrived = [meters.filter(file_pattern("file_name", METER_FILE, 2) < last), meters]
+    for readings in arrived + arrived[:1]:
+        done = merge_meter_files(spark, inputs | {"meter_readings": readings}, out)
+    expected = Q.monthly_invoice_job(spark, base).drop("energy_mwh")
+    assert_same_rows([r.asDict() for r in done["ledger"].invoices(spark).collect()], [r.asDict() for r in expected.collect()], expected.columns)
+    # a made-up correction: one slot of one meter delivers 1 MWh more
+    slot = meters.filter(F.col("value_kw").isNotNull()).orderBy(F.desc("file_name")).first()
+    meter = slot.file_name.rsplit("_", 1)[0]
+    correction = spark.createDataFrame([(f"{meter}_20270101.csv", slot.delivery_start, slot.value_kw + 4000.0)], meters.schema)
+    before = {(r.contract_id, r.month): r.energy_mwh for r in done["ledger"].invoices(spark).collect()}
+    merge_meter_files(spark, inputs | {"meter_readings": correction}, out)
+    postings = spark.read.parquet(f"{out}/ledger/postings")
+    posted = postings.filter(F.col("_batch") == postings.agg(F.max("_batch")).first()[0]).collect()
+    assert len(posted) == 1 and abs(posted[0].energy_mwh - 1.0) < 1e-9 and posted[0].slots == 0
+    after = {(r.contract_id, r.month): r.energy_mwh for r in done["ledger"].invoices(spark).collect()}
+    assert {k for k in after if abs(after[k] - before[k]) > 1e-9} == {(posted[0].contract_id, posted[0].month)}
