@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.functions import local_date
+
+#: A portfolio that deviates by less (MWh) is in balance.
+BALANCED_MWH = 1e-9
+
 
 def effective_imbalance_price(prices: DataFrame) -> DataFrame:
     """Final price where published, otherwise the estimate, with its source.
@@ -55,3 +60,33 @@ def imbalance_totals(costs: DataFrame) -> DataFrame:
             .select(F.when(F.col("_g") == 1, "portfolio").otherwise("asset").alias("level"),
                     "asset_id", "volume_mwh", "abs_volume_mwh",
                     F.coalesce("cost_eur", F.lit(0.0)).alias("cost_eur"), "unpriced_slots"))
+
+
+def pooled_imbalance(costs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Portfolio volume, price and cost per slot when all assets are settled as one.
+
+    Only rows of ``costs`` with a cost count. The portfolio's own direction
+    decides which of the slot's prices applies.
+    """
+    volume = F.col("volume_mwh")
+    price = F.when(volume < 0, F.col("short_price")).when(volume > 0, F.col("long_price"))
+    return (costs.filter(F.col("cost_eur").isNotNull()).groupBy("delivery_start").agg(F.sum("volume_mwh").alias("volume_mwh"))
+            .join(prices, "delivery_start", "left")
+            .select("delivery_start", F.when(F.abs(volume) >= BALANCED_MWH, volume).otherwise(0.0).alias("volume_mwh"),
+                    price.alias("price_eur_mwh"))
+            .withColumn("pooled_eur", F.when(volume == 0, 0.0).otherwise(F.abs(volume) * F.col("price_eur_mwh"))))
+
+
+def netting_benefit(costs: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Imbalance cost of each asset and day alone and as its share of the pooled cost, and what pooling saves.
+
+    An asset that offsets the portfolio's deviation has a share of opposite sign.
+    """
+    slots = pooled.select("delivery_start", F.col("price_eur_mwh").alias("price"), F.signum("volume_mwh").alias("direction"))
+    share = F.when(F.col("direction") == 0, 0.0).otherwise(F.col("volume_mwh") * F.col("direction") * F.col("price"))
+    return (costs.filter(F.col("cost_eur").isNotNull()).select("asset_id", "delivery_start", "volume_mwh", "cost_eur")
+            .join(slots, "delivery_start")
+            .groupBy("asset_id", local_date("delivery_start").alias("local_date"))
+            .agg(F.count("*").alias("slots"), F.sum("volume_mwh").alias("volume_mwh"), F.sum("cost_eur").alias("standalone_eur"),
+                 F.sum(share).alias("pooled_eur"))
+            .withColumn("benefit_eur", F.col("standalone_eur") - F.col("pooled_eur")))

@@ -14,7 +14,7 @@ market value is summed per slot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions import local_date, local_month, round_half_up, to_energy
@@ -121,6 +121,27 @@ def redispatch_compensation(curtailed: DataFrame, latest: DataFrame, prices: Dat
                     (to_energy("forecast_kw", hours) * F.col("price_eur_mwh")).alias("compensation_eur")))
 
 
+def redispatch_claims(compensation: DataFrame, vat_rate: float = VAT_RATE) -> DataFrame:
+    """Lines of the invoice to the grid operator: one for each unbroken curtailment of a metering point within a month.
+
+    Slots without a price or forecast aren't claimed yet, but don't break a
+    curtailment; unpriced_slots counts them. Amounts come from unrounded ones.
+    """
+    of_asset = Window.partitionBy("metering_point_id", "asset_id", "month").orderBy("delivery_start")
+    run = F.unix_seconds("delivery_start") - 900 * F.row_number().over(of_asset)
+    net, forecast = F.col("net"), F.coalesce(F.sum(F.when(F.col("compensation_eur").isNotNull(), F.col("forecast_mwh"))), F.lit(0.0))
+    return (compensation.withColumn("month", local_month("delivery_start")).withColumn("run", run)
+            .groupBy("metering_point_id", "asset_id", "month", "run")
+            .agg(F.min("delivery_start").alias("curtailed_from"),
+                 (F.max("delivery_start") + F.expr("INTERVAL 15 MINUTES")).alias("curtailed_to"), F.count("*").alias("slots"),
+                 F.count_if(F.col("compensation_eur").isNull()).alias("unpriced_slots"), forecast.alias("forecast_mwh"),
+                 F.sum("compensation_eur").alias("net"))
+            .select("metering_point_id", "asset_id", "month", "curtailed_from", "curtailed_to", "slots", "unpriced_slots", "forecast_mwh",
+                    F.when(F.col("forecast_mwh") != 0, net / F.col("forecast_mwh")).alias("unit_net_eur"),
+                    round_half_up(net, 2).alias("net_eur"), round_half_up(net * vat_rate, 2).alias("vat_eur"),
+                    round_half_up(net * (1 + vat_rate), 2).alias("gross_eur")))
+
+
 def curtailed_energy(compensation: DataFrame, infeed: DataFrame, hours: float = 0.25) -> DataFrame:
     """Per asset: curtailed slots, forecast energy lost, energy still metered, compensation."""
     finals = infeed.select("asset_id", "delivery_start", "final_kw")

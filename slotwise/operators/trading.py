@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions import covered_slots, local_date, local_hour, position_label, safe_ratio
+from slotwise.functions import (asset_type_coded, covered_slots, local_date, local_hour, local_month, position_label,
+                                safe_ratio, to_energy)
 
 # --- own trades -------------------------------------------------------------
 
@@ -282,3 +283,54 @@ def intraday_indices(tape: DataFrame) -> DataFrame:
     last = F.max(F.when(before, F.struct("executed_at", "trade_id", "price_eur_mwh")))
     return (tape.groupBy("delivery_start", "product")
             .agg(*last_hours(1), *last_hours(3), last["price_eur_mwh"].alias("last_price")))
+
+
+def round_trip_pnl(prepared: DataFrame) -> DataFrame:
+    """Per slot, what re-trading earned (realised) and what the energy left over is worth at trade prices (open).
+
+    Sells and buys are paired first in, first out. As the pairs always take the
+    earliest energy of both sides, their gain is the value of the first matched
+    MWh sold less that of the first matched MWh bought, and no pairs are built.
+    """
+    lines = (prepared.filter(F.col("sign").isNotNull() & (F.col("volume_mw") > 0) & F.col("price_eur_mwh").isNotNull())
+             .select("sign", "executed_at", "file_name", "line_no", "price_eur_mwh", (F.col("volume_mw") * 0.25).alias("mwh"),
+                     F.explode(covered_slots("delivery_start", "delivery_end")).alias("delivery_start")))
+    in_turn = (Window.partitionBy("delivery_start", "sign").orderBy(F.col("executed_at").asc_nulls_last(), "file_name", "line_no")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    slot = Window.partitionBy("delivery_start")
+    side = lambda sign: F.coalesce(F.sum(F.when(F.col("sign") == sign, F.col("mwh"))).over(slot), F.lit(0.0))
+    matched = F.greatest(F.lit(0.0), F.least("mwh", F.col("matched_mwh") - F.col("before")))
+    value = F.col("sign") * F.col("price_eur_mwh")
+    return (lines.withColumn("before", F.coalesce(F.sum("mwh").over(in_turn), F.lit(0.0)))
+            .withColumns({"sold_mwh": side(1), "bought_mwh": side(-1)})
+            .withColumn("matched_mwh", F.least("sold_mwh", "bought_mwh")).withColumn("paired", matched)
+            .groupBy("delivery_start")
+            .agg(*[F.first(c).alias(c) for c in ("sold_mwh", "bought_mwh", "matched_mwh")],
+                 F.sum(value * F.col("paired")).alias("realised_eur"), F.sum(value * (F.col("mwh") - F.col("paired"))).alias("open_eur"))
+            .select("delivery_start", "sold_mwh", "bought_mwh", "matched_mwh", "realised_eur",
+                    (F.col("sold_mwh") - F.col("bought_mwh")).alias("open_mwh"), "open_eur"))
+
+
+def capture_prices(infeed: DataFrame, vwap: DataFrame) -> DataFrame:
+    """Market value of each asset's output per month, against its technology and the average price.
+
+    Only slots with a market price count. ``base_price`` is the plain mean of the
+    month's slot prices. A price of no energy is NULL.
+    """
+    prices = vwap.filter(F.col("vwap_eur_mwh").isNotNull()).select("delivery_start", F.col("vwap_eur_mwh").alias("price"))
+    base = prices.groupBy(local_month("delivery_start").alias("month")).agg(F.avg("price").alias("base_price"))
+    negative = lambda c: F.coalesce(F.sum(F.when(F.col("price") < 0, c)), F.lit(0.0))
+    value = F.col("mwh") * F.col("price")
+    months = (infeed.select("asset_id", "delivery_start", to_energy("best_kw").alias("mwh")).join(prices, "delivery_start")
+              .groupBy("asset_id", local_month("delivery_start").alias("month"))
+              .agg(F.sum("mwh").alias("energy_mwh"), F.sum(value).alias("market_value_eur"),
+                   negative(F.col("mwh")).alias("negative_mwh"), negative(value).alias("negative_value_eur"))
+              .withColumn("technology", asset_type_coded("asset_id")))
+    peers = Window.partitionBy("technology", "month")
+    per_mwh = lambda worth, energy: F.when(energy > 0, worth / energy)
+    return (months.join(base, "month")
+            .withColumns({"capture_price": per_mwh(F.col("market_value_eur"), F.col("energy_mwh")),
+                          "technology_price": per_mwh(F.sum("market_value_eur").over(peers), F.sum("energy_mwh").over(peers))})
+            .withColumn("capture_rate", F.when(F.col("base_price") > 0, F.col("capture_price") / F.col("base_price")))
+            .select("asset_id", "month", "technology", "energy_mwh", "market_value_eur", "capture_price", "technology_price",
+                    "base_price", "capture_rate", "negative_mwh", "negative_value_eur"))

@@ -144,11 +144,12 @@ def trading_job(spark, base, out, days=None) -> dict:
 
 
 def pnl_vwap_job(spark, base, out, days=None) -> dict:
-    """PnL and VWAP series of own trades beside the market VWAP."""
+    """PnL and VWAP series of own trades beside the market VWAP, and what re-trading earned."""
     prepared = _read(spark, f"{out}/trading_job/prepared_trades", days)
     tape = _read(spark, f"{out}/market_job/tape", days)
     series = tr.pnl_vwap(tr.split_trades(prepared), tr.split_market(tape))
-    return {"pnl_vwap": _save(series, f"{out}/pnl_vwap_job/pnl_vwap", True, days)}
+    return {"pnl_vwap": _save(series, f"{out}/pnl_vwap_job/pnl_vwap", True, days),
+            "round_trips": _save(tr.round_trip_pnl(prepared), f"{out}/pnl_vwap_job/round_trips", True, days)}
 
 
 def market_job(spark, base, out, days=None) -> dict:
@@ -167,22 +168,28 @@ def market_job(spark, base, out, days=None) -> dict:
 
 
 def imbalance_cost_job(spark, base, out, days=None) -> dict:
-    """Imbalance cost per asset and slot, and totals per asset and portfolio."""
+    """Imbalance cost per asset and slot, totals per asset and portfolio, and the pooled portfolio per slot."""
     points = _read(spark, f"{out}/forecast_job/forecast_points", days)
     infeed = _read(spark, f"{out}/best_of_infeed_job/best_of_infeed", days)
     costs = imb.imbalance_cost(fc.tradeable_forecast(points), infeed, Q.stage_effective_prices(spark, base))
     p = {"imbalance_cost": _save(costs, f"{out}/imbalance_cost_job/imbalance_cost", True, days)}
-    p["imbalance_totals"] = _save(imb.imbalance_totals(_read(spark, p["imbalance_cost"], days)),
-                                  _result(out, "imbalance_cost_job", "imbalance_totals", days))
+    saved = _read(spark, p["imbalance_cost"], days)
+    p["imbalance_totals"] = _save(imb.imbalance_totals(saved), _result(out, "imbalance_cost_job", "imbalance_totals", days))
+    pooled = imb.pooled_imbalance(saved, Q.stage_effective_prices(spark, base))
+    p["pooled_imbalance"] = _save(pooled, f"{out}/imbalance_cost_job/pooled_imbalance", True, days)
     return p
 
 
 def redispatch_compensation_job(spark, base, out, days=None) -> dict:
-    """Compensation claimed per curtailed asset slot."""
+    """Compensation per curtailed asset slot, its claims by month, and the slots that can't be claimed yet."""
     latest = _read(spark, f"{out}/forecast_job/asset_forecast", days)
     prices = Q.compensation_prices_ingest(spark, base)
     comp = inv.redispatch_compensation(Q.stage_curtailed(spark, base), latest, prices)
-    return {"compensation": _save(comp, f"{out}/redispatch_compensation_job/compensation", True, days)}
+    at = "redispatch_compensation_job"
+    p = {"compensation": _save(comp, f"{out}/{at}/compensation", True, days)}
+    saved = _read(spark, p["compensation"], days)
+    return p | {"claims": write_table(inv.redispatch_claims(saved), _result(out, at, "claims", days), partition_by="month"),
+                "not_claimed": _save(saved.where("compensation_eur is null"), f"{out}/{at}/not_claimed", True, days)}
 
 
 def flat_invoice_job(spark, base, out, days=None, invoice_date=None) -> dict:
@@ -199,13 +206,14 @@ def flat_invoice_job(spark, base, out, days=None, invoice_date=None) -> dict:
 
 
 def monthly_invoice_job(spark, base, out, days=None) -> dict:
-    """Invoice of each contract and month, with its lines and the marketer's margin."""
+    """Invoice of each contract and month with its lines, the marketer's margin, and the market value of each asset's output."""
     infeed = _read(spark, f"{out}/best_of_infeed_job/best_of_infeed", days)
     costs = _read(spark, f"{out}/imbalance_cost_job/imbalance_cost", days).select("asset_id", "delivery_start", "cost_eur")
     slots = inv.contract_slots(infeed.join(costs, ["asset_id", "delivery_start"], "left"), Q.stage_contract_register(spark, base),
                                _read(spark, f"{out}/market_job/vwap", days),
                                _read(spark, f"{out}/redispatch_compensation_job/compensation", days), keep=("cost_eur",))
-    tables = {"invoices": inv.monthly_invoices(slots), "lines": inv.invoice_lines(slots), "margins": inv.contract_margins(slots)}
+    tables = {"invoices": inv.monthly_invoices(slots), "lines": inv.invoice_lines(slots), "margins": inv.contract_margins(slots),
+              "market_values": tr.capture_prices(infeed, _read(spark, f"{out}/market_job/vwap", days))}
     return {name: write_table(df, _result(out, "monthly_invoice_job", name, days), partition_by="month") for name, df in tables.items()}
 
 

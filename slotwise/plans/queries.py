@@ -439,6 +439,16 @@ def forecast_trading_backtest(spark: SparkSession, base: str) -> DataFrame:
     return bt.forecast_trading(src_fc.envelope_points(_t(spark, base, "forecast_envelopes")), stage_market(spark, base))
 
 
+def round_trip_pnl_job(spark: SparkSession, base: str) -> DataFrame:
+    """What re-trading earned per slot, apart from selling production."""
+    return tr.round_trip_pnl(stage_prepared_trades(spark, base))
+
+
+def capture_price_job(spark: SparkSession, base: str) -> DataFrame:
+    """Price that each asset's output earns on the market, per month."""
+    return tr.capture_prices(stage_best_of_infeed(spark, base), stage_market_vwap(spark, base))
+
+
 def pnl_vwap_job(spark: SparkSession, base: str) -> DataFrame:
     """Quarter-hour PnL and own VWAP beside the market VWAP."""
     return tr.pnl_vwap(tr.split_trades(stage_prepared_trades(spark, base)),
@@ -577,6 +587,17 @@ def daily_settlement_summary(spark: SparkSession, base: str, tz: str = "Europe/B
             .agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in cols]))
 
 
+def imbalance_netting_job(spark: SparkSession, base: str) -> DataFrame:
+    """Imbalance cost of each asset and day alone and within the pooled portfolio."""
+    costs = stage_imbalance_cost(spark, base)
+    return imb.netting_benefit(costs, imb.pooled_imbalance(costs, stage_effective_prices(spark, base)))
+
+
+def redispatch_claims_job(spark: SparkSession, base: str) -> DataFrame:
+    """Invoice lines to the grid operator, one per curtailment."""
+    return inv.redispatch_claims(stage_compensation(spark, base))
+
+
 def contract_margin_job(spark: SparkSession, base: str) -> DataFrame:
     """What the marketer earns per contract and month."""
     costs = stage_imbalance_cost(spark, base).select("asset_id", "delivery_start", "cost_eur")
