@@ -12,7 +12,7 @@ their number, and all dishes of a level move at once, so that a sweep costs
 array operations over dishes, not steps over customers. Predictive
 probabilities are averaged over the seatings of several chains.
 
-Contexts are hashed to 65,536 restaurants, so rare words may share
+Contexts are hashed to 16,384 restaurants, so rare words may share
 one. Everything that grows with the corpus stays in Spark: blocks of documents
 send their distinct pairs of context and word to buckets by word, and get back
 what was counted and sampled there.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from slotwise.llm.arrays import NOT_SPACE, joined, slices, sums_between, words
 from slotwise.session import new_run_dir
 
-CONTEXT_BITS = 16
+CONTEXT_BITS = 14
 STRENGTH = 1.0
 #: Discounts of the shared parent and of the contexts' restaurants.
 PARENT_DISCOUNT, DISCOUNT = 0.7, 0.85
