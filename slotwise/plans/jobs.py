@@ -74,7 +74,7 @@ def _save(df: DataFrame, path: str, by_date: bool = False, days: DeliveryRange =
     return write_table(df, path)
 
 
-def _read(spark: SparkSession, path: str, days: DeliveryRange) -> DataFrame:
+def _read(spark: SparkSession, path: str, days: DeliveryRange = None) -> DataFrame:
     """A saved slot table, limited to the run's dates."""
     df = _within(read_result(spark, path, RESULTS[path.rsplit("/", 1)[-1]]), days)
     return df if path.endswith("/tape") else df.drop("delivery_date")
