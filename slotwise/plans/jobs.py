@@ -133,6 +133,11 @@ def best_of_infeed_job(spark, base, out, days=None) -> dict:
     return {"best_of_infeed": _save(rows, f"{out}/best_of_infeed_job/best_of_infeed", True, days)}
 
 
+def best_of_infeed_history_job(spark, base, out, days=None) -> dict:
+    """Every best estimate since delivery began with its period, saved by delivery date, to reproduce reports as of their time."""
+    return {"history": _save(Q.best_of_infeed_history(spark, base), f"{out}/best_of_infeed_history_job/history", True, days)}
+
+
 def trading_job(spark, base, out, days=None) -> dict:
     """Per-book metrics, prepared trades and totals (JSON)."""
     prepared = Q.stage_prepared_trades(spark, base)
@@ -297,6 +302,7 @@ JOBS = [
     ("market_job", market_job),
     ("coded_infeed_job", coded_infeed_job),
     ("best_of_infeed_job", best_of_infeed_job),
+    ("best_of_infeed_history_job", best_of_infeed_history_job),
     ("trading_job", trading_job),
     ("pnl_vwap_job", pnl_vwap_job),
     ("imbalance_cost_job", imbalance_cost_job),

@@ -16,6 +16,7 @@ from slotwise.functions import local_date
 from slotwise.operators import (
     backtest as bt,
     forecast as fc,
+    history as hist,
     imbalance as imb,
     infeed as inf,
     invoicing as inv,
@@ -331,6 +332,12 @@ def best_of_infeed_job(spark: SparkSession, base: str) -> DataFrame:
     return stage_best_of_infeed(spark, base)
 
 
+def best_of_infeed_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every best estimate of an asset and slot since its delivery began, with the period in which it was believed."""
+    return hist.infeed_history(*(_t(spark, base, t) for t in (
+        "meter_readings", "redispatch_flags", "live_files", "forecast_envelopes", "contract_snapshots")))
+
+
 def portfolio_best_of_infeed(spark: SparkSession, base: str) -> DataFrame:
     """Portfolio output per slot with the number of assets per source."""
     return inf.portfolio_best_of_infeed(stage_best_of_infeed(spark, base))

@@ -67,6 +67,16 @@ def curtailed_slots(redispatch_flags: DataFrame) -> DataFrame:
             .agg(F.max("delivery_end").alias("delivery_end")))
 
 
+def curtailments_known(redispatch_flags: DataFrame) -> DataFrame:
+    """When each curtailed slot was first reported: metering_point_id, delivery_start, known_at (the time in the file name)."""
+    return (redispatch_flags.where("is_redispatched = 1")
+            .select(file_pattern("file_name", FLAG_FILE, 1).alias("metering_point_id"),
+                    utc_text_to_ts("delivery_start", FLAG_TS_FORMAT).alias("delivery_start"),
+                    utc_text_to_ts(file_pattern("file_name", FLAG_FILE, 2), "yyyyMMdd_HHmm").alias("known_at"))
+            .where("metering_point_id is not null and delivery_start is not null and known_at is not null")
+            .groupBy("metering_point_id", "delivery_start").agg(F.min("known_at").alias("known_at")))
+
+
 def compensation_prices(prices: DataFrame) -> DataFrame:
     """Compensation price per slot; the newest file wins where files overlap.
 

@@ -6,7 +6,7 @@ sample a minute. Files are validated as a whole; samples are cleaned one by one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions import epoch_millis_to_ts, live_asset_id, slot_floor
@@ -65,13 +65,31 @@ def accepted_live_files(live_files: DataFrame) -> DataFrame:
                     F.col("f.values").alias("values"), F.col("f.arrived_at").alias("arrived_at")))
 
 
-def _all_samples(files: DataFrame) -> DataFrame:
+def file_versions(live_files: DataFrame) -> DataFrame:
+    """Every version of a file that was accepted for a time, with its arrived_at and replaced_at (null if it still holds).
+
+    A file counts from its arrival until the next copy of its name arrives, and
+    no longer once a copy was rejected. Only names and times are put in order;
+    the measurements are joined to them.
+    """
+    problem = F.max(live_file_problem().isNotNull())
+    in_order = Window.partitionBy("file_name").orderBy("arrived_at")
+    accepted = (live_files.groupBy("file_name", "arrived_at").agg(problem.alias("rejected"))
+                .select("file_name", "arrived_at", F.lead("arrived_at").over(in_order).alias("replaced_at"),
+                        F.max("rejected").over(in_order).alias("rejected"))
+                .where("not rejected").drop("rejected"))
+    copies = live_files.groupBy("file_name", "arrived_at").agg(latest_copy().alias("f"))
+    return (copies.join(accepted, ["file_name", "arrived_at"])
+            .select("file_name", "f.key", "f.values", "arrived_at", "replaced_at"))
+
+
+def _all_samples(files: DataFrame, *keep: str) -> DataFrame:
     v = F.col("values")
     idx = F.sequence(F.lit(0), F.size(F.get(v, 0)) - 1)
     pairs = F.transform(idx, lambda i: F.struct(F.get(F.get(v, 0), i).alias("ms"),
                                                F.get(F.get(v, 1), i).alias("kw")))
-    return (files.select("file_name", live_asset_id("key").alias("asset_id"), F.inline(pairs))
-            .select("asset_id", "file_name", epoch_millis_to_ts("ms").alias("ts"), "kw"))
+    return (files.select("file_name", live_asset_id("key").alias("asset_id"), *keep, F.inline(pairs))
+            .select("asset_id", "file_name", epoch_millis_to_ts("ms").alias("ts"), "kw", *keep))
 
 
 def _sample_ok() -> F.Column:
@@ -79,12 +97,17 @@ def _sample_ok() -> F.Column:
     return F.col("ts").isNotNull() & kw.isNotNull() & ~F.isnan(kw) & (kw >= 0)
 
 
+def samples_of(files: DataFrame, *keep: str) -> DataFrame:
+    """Clean samples of files that are known to be valid; ``keep`` names columns of the file to carry along."""
+    return _all_samples(files, *keep).filter(_sample_ok())
+
+
 def live_samples(live_files: DataFrame) -> DataFrame:
     """Clean samples of accepted files: asset_id, file_name, ts, kw.
 
     A sample is kept when kW is not NULL, not NaN and not negative; 0 is kept.
     """
-    return _all_samples(accepted_live_files(live_files)).filter(_sample_ok())
+    return samples_of(accepted_live_files(live_files))
 
 
 def quarantined_samples(live_files: DataFrame) -> DataFrame:
