@@ -45,7 +45,7 @@ def trading_by_book(prepared: DataFrame, by: str = "book_id") -> DataFrame:
     pv, v = _vwap_sums()
     return (prepared.groupBy(by)
             .agg(F.coalesce(F.sum("revenue_eur"), F.lit(0.0)).alias("revenue_eur"),
-                 F.sum("signed_volume_mw").alias("net_volume_mw"),
+                 F.coalesce(F.sum("signed_volume_mw"), F.lit(0.0)).alias("net_volume_mw"),
                  F.count("trade_id").alias("num_trades"),
                  F.sum("volume_mw").alias("total_volume_mw"), pv, v)
             .withColumn("vwap_eur_mwh", safe_ratio(F.col("_pv"), F.col("_v")))

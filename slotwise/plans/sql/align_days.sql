@@ -11,8 +11,7 @@ WITH samples AS (
     ), latest AS (
         SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC,
                            len(list_filter("values"[2], lambda x: x IS NOT NULL)) DESC) AS rn
-                       FROM checked) WHERE rn = 1
-          AND file_name NOT IN (SELECT file_name FROM checked WHERE reason IS NOT NULL)
+                       FROM checked WHERE reason IS NULL) WHERE rn = 1
     )
     SELECT coalesce(nullif(key.asset_id, ''), nullif(key.entity_id, '')) AS asset_id, file_name,
            make_timestamp(CAST(round("values"[1][i] * 1000) AS BIGINT)) AS ts, "values"[2][i] AS kw

@@ -24,7 +24,7 @@ WITH books AS (
                'A' || lpad(CAST(((line_no - 3) % 10 + 10) % 10 + 1 AS VARCHAR), 2, '0') AS book_id
         FROM s
     )
-    SELECT book_id, coalesce(sum(revenue_eur), 0) AS revenue_eur, sum(signed_volume_mw) AS net_volume_mw,
+    SELECT book_id, coalesce(sum(revenue_eur), 0) AS revenue_eur, coalesce(sum(signed_volume_mw), 0) AS net_volume_mw,
            count(trade_id) AS num_trades, sum(volume_mw) AS total_volume_mw,
            sum(price_eur_mwh * volume_mw) / nullif(sum(volume_mw), 0) AS vwap_eur_mwh
     FROM prepared GROUP BY book_id

@@ -29,13 +29,13 @@ def live_file_problem() -> F.Column:
             .when(_len(0) != _len(1), "unequal_lengths"))
 
 
-def audit_live_files(live_files: DataFrame) -> DataFrame:
-    """Rejected live files: one row per distinct (file_name, reason)."""
-    return (live_files.select("file_name", live_asset_id("key").alias("asset_id"),
+def audit_live_files(live_files: DataFrame, *keep: str) -> DataFrame:
+    """Rejected live files: one row per distinct (file_name, reason), and per value of the columns named in ``keep``."""
+    return (live_files.select("file_name", *keep, live_asset_id("key").alias("asset_id"),
                               live_file_problem().alias("reason"))
             .filter(F.col("reason").isNotNull())
-            .groupBy("file_name", "reason").agg(F.max("asset_id").alias("asset_id"))
-            .select("file_name", "asset_id", "reason"))
+            .groupBy("file_name", "reason", *keep).agg(F.max("asset_id").alias("asset_id"))
+            .select("file_name", "asset_id", "reason", *keep))
 
 
 def readings_present() -> F.Column:
@@ -49,37 +49,36 @@ def latest_copy() -> F.Column:
     return F.max(F.struct(F.col("arrived_at"), readings_present().alias("n"), F.col("key"), F.col("values")))
 
 
+def valid_copies(live_files: DataFrame) -> DataFrame:
+    """Delivered copies that pass the checks; each is judged by itself."""
+    return live_files.filter(live_file_problem().isNull())
+
+
 def accepted_live_files(live_files: DataFrame) -> DataFrame:
-    """Files the audit does not reject, one copy per name.
+    """One valid copy of each file name.
 
-    The copy that counts is the latest arrival; copies arriving at the same
-    time resolve to the one with the most readings. The checks and the choice
-    of copy happen in one aggregation by file name, so the files are scanned
-    and shuffled once.
+    The copy that counts is the latest arrival among the valid ones, so a
+    broken copy never hides a good one; copies arriving at the same time
+    resolve to the one with the most readings.
     """
-    latest = latest_copy().alias("f")
-    rejected = F.max(live_file_problem().isNotNull()).alias("rejected")
-    return (live_files.groupBy("file_name").agg(latest, rejected)
-            .filter(~F.col("rejected"))
+    return (valid_copies(live_files).groupBy("file_name").agg(latest_copy().alias("f"))
             .select("file_name", F.col("f.key").alias("key"),
                     F.col("f.values").alias("values"), F.col("f.arrived_at").alias("arrived_at")))
 
 
 def file_versions(live_files: DataFrame) -> DataFrame:
-    """Every version of a file that was accepted for a time, with its arrived_at and replaced_at (null if it still holds).
+    """Every version of a file with its arrived_at and replaced_at (null if it still holds).
 
-    A file counts from its arrival until the next copy of its name arrives, and
-    no longer once a copy was rejected. Only names and times are put in order;
-    the measurements are joined to them.
+    A version counts from its arrival until the next valid copy of its name
+    arrives. Only names and times are put in order; the measurements are joined
+    to them.
     """
-    problem = F.max(live_file_problem().isNotNull())
+    valid = valid_copies(live_files)
     in_order = Window.partitionBy("file_name").orderBy("arrived_at")
-    accepted = (live_files.groupBy("file_name", "arrived_at").agg(problem.alias("rejected"))
-                .select("file_name", "arrived_at", F.lead("arrived_at").over(in_order).alias("replaced_at"),
-                        F.max("rejected").over(in_order).alias("rejected"))
-                .where("not rejected").drop("rejected"))
-    copies = live_files.groupBy("file_name", "arrived_at").agg(latest_copy().alias("f"))
-    return (copies.join(accepted, ["file_name", "arrived_at"])
+    times = (valid.select("file_name", "arrived_at").distinct()
+             .withColumn("replaced_at", F.lead("arrived_at").over(in_order)))
+    copies = valid.groupBy("file_name", "arrived_at").agg(latest_copy().alias("f"))
+    return (copies.join(times, ["file_name", "arrived_at"])
             .select("file_name", "f.key", "f.values", "arrived_at", "replaced_at"))
 
 

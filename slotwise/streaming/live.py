@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.functions import epoch_millis_to_ts, live_asset_id, slot_floor
-from slotwise.sources.live import latest_copy, live_file_problem
+from slotwise.functions import live_asset_id, slot_floor
+from slotwise.sources.live import audit_live_files, latest_copy, samples_of, valid_copies
 from slotwise.sources.tables import stream_table
 from slotwise.streaming.log import FOLD_AFTER, ChangeLog, newest_batch, run_available
 
@@ -23,45 +23,35 @@ _PARTIALS = ("file_name string, arrived_at timestamp, reason string, asset_id st
              "delivery_start timestamp, kw_sum double, samples long, dates array<date>, "
              "delivery_date date, bucket int")
 
+_SLOTS = "asset_id string, delivery_start timestamp, kw_sum double, samples long"
+
 #: Hash buckets of file names that hold the per-copy marker rows.
 MARKER_BUCKETS = 64
 
 
 def _name_bucket() -> F.Column:
     return F.pmod(F.xxhash64("file_name"), F.lit(MARKER_BUCKETS)).cast("int")
-_SLOTS = "asset_id string, delivery_start timestamp, kw_sum double, samples long"
 
 
 def file_partials(files: DataFrame) -> DataFrame:
     """Per file copy: its rejection reason, or its per-slot sums of valid samples.
 
-    Copies with the same name and arrival time collapse to one, chosen like the
+    Valid copies with the same name and arrival time collapse to one, chosen like the
     batch ingest does, so an exact duplicate is never summed twice.
     """
-    files = (files.groupBy("file_name", "arrived_at").agg(latest_copy().alias("c"))
-             .select("file_name", "arrived_at", F.col("c.key").alias("key"), F.col("c.values").alias("values")))
-    checked = files.select("file_name", "arrived_at", "key", "values",
-                           live_file_problem().alias("reason"))
-    rejected = checked.filter(F.col("reason").isNotNull()).select(
-        "file_name", "arrived_at", "reason", live_asset_id("key").alias("asset_id"),
-        F.lit(None).cast("timestamp").alias("delivery_start"),
-        F.lit(None).cast("double").alias("kw_sum"), F.lit(None).cast("long").alias("samples"))
-    v = F.col("values")
-    idx = F.sequence(F.lit(0), F.size(F.get(v, 0)) - 1)
-    pairs = F.transform(idx, lambda i: F.struct(F.get(F.get(v, 0), i).alias("ms"),
-                                               F.get(F.get(v, 1), i).alias("kw")))
-    samples = (checked.filter(F.col("reason").isNull())
-               .select("file_name", "arrived_at", live_asset_id("key").alias("asset_id"), F.inline(pairs))
-               .select("file_name", "arrived_at", "asset_id", epoch_millis_to_ts("ms").alias("ts"), "kw"))
-    ok = F.col("ts").isNotNull() & F.col("kw").isNotNull() & ~F.isnan("kw") & (F.col("kw") >= 0)
-    valid = (samples.filter(ok)
+    rejected = (audit_live_files(files, "arrived_at")
+                .select("file_name", "arrived_at", "reason", "asset_id", F.lit(None).cast("timestamp").alias("delivery_start"),
+                        F.lit(None).cast("double").alias("kw_sum"), F.lit(None).cast("long").alias("samples")))
+    copies = (valid_copies(files).groupBy("file_name", "arrived_at").agg(latest_copy().alias("c"))
+              .select("file_name", "arrived_at", F.col("c.key").alias("key"), F.col("c.values").alias("values")))
+    valid = (samples_of(copies, "arrived_at")
              .groupBy("file_name", "arrived_at", "asset_id", slot_floor("ts").alias("delivery_start"))
              .agg(F.sum("kw").alias("kw_sum"), F.count("*").alias("samples"))
              .withColumn("reason", F.lit(None).cast("string")))
     # Every valid copy also gets a marker row (with the dates of its slots), so
     # a copy without valid samples still replaces earlier copies of its name.
     spans = valid.groupBy("file_name", "arrived_at").agg(F.collect_set(F.to_date("delivery_start")).alias("dates"))
-    markers = (checked.filter(F.col("reason").isNull())
+    markers = (copies
                .select("file_name", "arrived_at", F.lit(None).cast("string").alias("reason"),
                        live_asset_id("key").alias("asset_id"),
                        F.lit(None).cast("timestamp").alias("delivery_start"),
@@ -79,20 +69,18 @@ def file_partials(files: DataFrame) -> DataFrame:
 def current_partials(log: DataFrame) -> DataFrame:
     """Slot sums of the counted copy of each file name.
 
-    A name with any rejected copy does not count; otherwise its copy with the
-    latest arrival counts.
+    Of a name's valid copies, the one with the latest arrival counts.
     """
-    rejected = log.filter(F.col("reason").isNotNull()).select("file_name").distinct()
-    latest = log.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    return (log.filter(F.col("reason").isNull() & F.col("delivery_start").isNotNull())
+    valid = log.filter(F.col("reason").isNull())
+    latest = valid.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    return (valid.filter(F.col("delivery_start").isNotNull())
             .join(latest, ["file_name", "arrived_at"])
-            .join(rejected, "file_name", "left_anti")
             .dropDuplicates(["file_name", "asset_id", "delivery_start"]))
 
 
 def _still_needed(log: DataFrame) -> DataFrame:
-    """The rows of each file's latest copy, and of rejected ones, which rule all others out."""
-    latest = log.groupBy("file_name").agg(F.max("arrived_at").alias("latest"))
+    """The rows of each file's latest valid copy, and those of rejected copies, which the quarantine lists."""
+    latest = log.groupBy("file_name").agg(F.max(F.when(F.col("reason").isNull(), F.col("arrived_at"))).alias("latest"))
     return (log.join(latest, "file_name").filter((F.col("arrived_at") == F.col("latest")) | F.col("reason").isNotNull())
             .select(*log.columns))
 
@@ -167,10 +155,8 @@ class LiveIngest:
 
     def accepted(self, spark: SparkSession) -> DataFrame:
         """Names of accepted files with the arrival of their counted copy."""
-        log = self.files.read_or_empty(spark)
-        rejected = log.filter(F.col("reason").isNotNull()).select("file_name").distinct()
-        return (log.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-                .join(rejected, "file_name", "left_anti"))
+        return (self.files.read_or_empty(spark).filter(F.col("reason").isNull())
+                .groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at")))
 
 
 def live_stream(spark: SparkSession, folder: str, state_dir: str, glob: str | None = None,

@@ -46,11 +46,11 @@ def test_each_source_takes_over_when_it_is_known(spark):
         ("28 12:00", "29 00:00", 50.0, "live"), ("29 00:00", "31 00:00", 40.0, "final"), ("31 00:00", None, 0.0, "final")]
 
 
-def test_a_rejected_copy_ends_a_file(spark):
+def test_a_broken_copy_changes_nothing_and_a_valid_one_replaces(spark):
     bad = live_file("f", "A", None, "2026-03-28 13:00", values=[[1.0], []])
     again = live_file("f", "A", _samples(70.0), "2026-03-28 14:00")
     assert _history(spark, files=[live_file("f", "A", _samples(50.0), "2026-03-28 12:00"), bad, again]) == [
-        ("28 12:00", "28 13:00", 50.0, "live")]
+        ("28 12:00", "28 14:00", 50.0, "live"), ("28 14:00", None, 70.0, "live")]
 
 
 def test_nothing_known_gives_no_rows(spark):

@@ -154,7 +154,7 @@ def test_own_pnl_stream_replaces_a_line_when_a_lower_one_arrives_later(spark, sc
     assert noon.pnl_eur is None and noon.trades == 1
 
 
-def test_live_stream_drops_a_file_whose_later_copy_is_rejected(spark, scratch):
+def test_a_broken_copy_never_hides_a_valid_one_in_the_live_stream(spark, scratch):
     import pyarrow as pa
 
     from slotwise.sources.live import resample_live
@@ -177,4 +177,5 @@ def test_live_stream_drops_a_file_whose_later_copy_is_rejected(spark, scratch):
         state = live_stream(spark, src, state_dir, max_files_per_trigger=1)
     expected = resample_live(frame(spark, "live_files", [good, other, bad]))
     same(state.resampled(spark), expected)
-    assert [r.mean_kw for r in state.resampled(spark).collect()] == [2.0]
+    assert sorted(r.mean_kw for r in state.resampled(spark).collect()) == [2.0, 20.0]
+    assert [r.reason for r in state.quarantine(spark).collect()] == ["no_data"]
