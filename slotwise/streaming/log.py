@@ -16,7 +16,8 @@ until the operator removes them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,24 @@ from pyspark.sql import functions as F
 BATCH_COL = "_batch"
 #: Batches after which a stream folds its logs when it stops.
 FOLD_AFTER = 50
+#: Files a task writes at the same time; up to so many, it need not sort its rows by file in memory.
+OPEN_FILES = 32
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    former = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -73,9 +92,10 @@ class ChangeLog:
             # few files for each partition value: worth a shuffle when a batch spans many
             # values; Spark splits those that hold many rows
             df = df.hint("rebalance", *self.partition_by)
-        (df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by, BATCH_COL).parquet(self._batches(df.sparkSession)))
+        with session_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES}):
+            (df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*self.partition_by, BATCH_COL).parquet(self._batches(df.sparkSession)))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """All logged rows, or those of batches before ``before``; None when empty."""

@@ -3,7 +3,8 @@
 Each batch of market trades is compared with the ids logged for its delivery
 dates; those not seen before add their price and volume to the slots they cover.
 So copies arriving however late add nothing, late trades still count, and
-nothing is held in memory between batches.
+nothing is held in memory between batches. A batch is dealt to as many tasks as
+its trades need, so a long backlog makes more tasks, not larger ones.
 
 Own trade lines are de-duplicated to the lowest line number of a trade id,
 which may arrive after a higher one. That replacement needs a retraction, so
@@ -20,13 +21,15 @@ from slotwise.functions import covered_slots, safe_ratio
 from slotwise.operators.trading import split_trades
 from slotwise.sources.tables import stream_table
 from slotwise.sources.trades import prepare_trades
-from slotwise.streaming.log import BATCH_COL, FOLD_AFTER, ChangeLog, added_up, run_available
+from slotwise.streaming.log import BATCH_COL, FOLD_AFTER, ChangeLog, added_up, run_available, session_settings
 
 _VWAP = "delivery_start timestamp, pv double, volume_mw double, trades long"
 _SEEN = "trade_id long, delivery_date date"
 _LINES = ("file_name string, line_no int, trade_id long, side string, delivery_start timestamp, "
           "delivery_end timestamp, volume_mw double, price_eur_mwh double, executed_at timestamp")
 _DELTA = "delivery_start timestamp, pnl_eur double, priced long, trades long"
+#: Market trades that one task compares, and bytes of their files that it reads.
+TRADES_PER_TASK, READ_BYTES = 500_000, 16 << 20
 
 
 class MarketVwapStream:
@@ -39,19 +42,25 @@ class MarketVwapStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Add the batch's new trades to their slots. Copies of a trade are alike, so they have one delivery date."""
         spark = batch.sparkSession
-        new = batch.dropDuplicates(["trade_id"]).withColumn("delivery_date", F.to_date("delivery_start")).persist()
-        dates = [r[0] for r in new.select("delivery_date").distinct().collect()]
-        seen = self.seen.read_or_empty(spark, before=batch_id).filter(F.col("delivery_date").isin(dates)).select("trade_id")
-        fresh = new.join(seen, "trade_id", "left_anti")
-        slots = fresh.select("price_eur_mwh", "volume_mw", F.explode(covered_slots("delivery_start", "delivery_end")).alias("delivery_start"))
-        self.log.write(slots.groupBy("delivery_start")
-                       .agg(F.sum(F.col("price_eur_mwh") * F.col("volume_mw")).alias("pv"),
-                            F.sum("volume_mw").alias("volume_mw"), F.count("*").alias("trades")), batch_id)
-        self.seen.write(fresh.select("trade_id", "delivery_date"), batch_id)
-        new.unpersist()
+        trades = batch.select("trade_id", "delivery_start", "delivery_end", "volume_mw", "price_eur_mwh",
+                              F.to_date("delivery_start").alias("delivery_date"))
+        dates = dict(trades.groupBy("delivery_date").count().collect())
+        seen = self.seen.read_or_empty(spark, before=batch_id).filter(F.col("delivery_date").isin(list(dates))).select("trade_id")
+        tasks = -(-(sum(dates.values()) + seen.count()) // TRADES_PER_TASK)
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with session_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            new = trades.dropDuplicates(["trade_id"]).persist()
+            fresh = new.join(seen, "trade_id", "left_anti")
+            slots = fresh.select("price_eur_mwh", "volume_mw", F.explode(covered_slots("delivery_start", "delivery_end")).alias("delivery_start"))
+            self.log.write(slots.groupBy("delivery_start")
+                           .agg(F.sum(F.col("price_eur_mwh") * F.col("volume_mw")).alias("pv"),
+                                F.sum("volume_mw").alias("volume_mw"), F.count("*").alias("trades")), batch_id)
+            self.seen.write(fresh.select("trade_id", "delivery_date"), batch_id)
+            new.unpersist()
 
     def run(self, trades: DataFrame) -> None:
-        run_available(trades.writeStream.foreachBatch(self.process), f"{self.state_dir}/checkpoint")
+        with session_settings(trades.sparkSession, {"spark.sql.files.maxPartitionBytes": READ_BYTES}):
+            run_available(trades.writeStream.foreachBatch(self.process), f"{self.state_dir}/checkpoint")
         for log in (self.log, self.seen):
             log.fold(trades.sparkSession, FOLD_AFTER)
 

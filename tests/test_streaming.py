@@ -105,6 +105,22 @@ def test_market_vwap_stream_counts_copies_once(spark, odd, scratch):
     same(state.table(spark), Q.market_vwap_series(spark, odd))
 
 
+def test_a_large_batch_of_market_trades_is_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    base = os.path.join(scratch, "in")
+    rows = spark.sql("""SELECT id % 900 AS trade_id, timestamp'2026-03-01 10:00:00' AS delivery_start,
+        timestamp'2026-03-01 10:30:00' AS delivery_end, 'half_hour' AS product, 2D AS volume_mw, 50D AS price_eur_mwh,
+        timestamp'2026-03-01 08:00:00' AS executed_at, timestamp'2026-03-01 08:01:00' AS published_at FROM range(1000)""")
+    rows.write.parquet(f"{base}/market_trades.parquet")
+    monkeypatch.setattr(trades, "TRADES_PER_TASK", 100)
+    tasks, write = [], log.ChangeLog.write
+    monkeypatch.setattr(log.ChangeLog, "write", lambda self, df, batch_id: (
+        tasks.append(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), write(self, df, batch_id)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = market_vwap_stream(spark, base, os.path.join(scratch, "state")).table(spark).collect()
+    assert [(r.vwap_eur_mwh, r.volume_mw, r.trades) for r in found] == [(50, 1800, 900)] * 2
+    assert tasks == [10, 10] and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_own_pnl_stream_equals_pnl_series(spark, odd, scratch):
     src = os.path.join(scratch, "in")
     split_into_files(odd, "own_trades", "executed_at", src, 3)
