@@ -11,8 +11,9 @@ indexed in bands of similar length, each filled up to its own greatest length;
 otherwise a single very long vector would press all others into a few buckets.
 Equal vectors are indexed once with their smallest ids, so that copies neither
 fill a bucket nor crowd out each other. Groups of buckets that hold many vectors
-are split over several tasks, and queries whose buckets hold too few vectors are
-compared with all.
+or are visited by many queries are split over several tasks, and queries whose
+buckets hold too few vectors are compared with all. Inner products are taken a
+block at a time, so that a task's memory doesn't grow with its fullest bucket.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.llm.arrays import parts as small_parts
 from slotwise.session import new_run_dir
 
 #: Lengths within a band differ by up to this factor; the last band also takes all shorter vectors.
@@ -32,7 +34,12 @@ BAND, BANDS = 1.5, 32
 EXACT_QUERIES = 4_096
 #: Cells away from a query's own, per line, that a probe may lie.
 REACH = 2
-ROWS_PER_PART = 20_000
+#: Vectors and queries in a group of buckets. Every query goes to most groups, so a
+#: large index has larger groups, not more; a small one is dealt to ``FEW_PARTS`` for the sake of more tasks.
+ROWS_PER_PART, QUERIES_PER_PART = 80_000, 50_000
+FEW_PARTS, ROWS_PER_FEW = 16, 20_000
+#: Inner products that a task holds at a time, and vectors that a query is compared with at a time.
+BLOCK, BLOCK_VECTORS = 1 << 20, 4_096
 
 
 def _places(vectors: np.ndarray, extra: np.ndarray, table: int, lines: int, width: float) -> np.ndarray:
@@ -65,18 +72,44 @@ def _probes(places: np.ndarray, count: int) -> np.ndarray:
     return _codes(cells[:, None, :] + steps[order])
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64)
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as rows."""
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in chunks]).astype(np.float64).reshape(len(column), -1)
 
 
 def _band(lengths: np.ndarray, longest: float) -> np.ndarray:
     return np.clip(np.floor(np.log(longest / lengths) / np.log(BAND)), 0, BANDS - 1).astype(np.int64)
 
 
-def _best(scores: np.ndarray, names: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The highest scores of each row with their names; equal scores go to the smaller name."""
-    first = np.lexsort((names, -scores), axis=1)[:, :count]
-    return np.take_along_axis(scores, first, 1), np.take_along_axis(names, first, 1)
+def _keep_best(best: np.ndarray, names: np.ndarray, who: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+    """Enter new ``scores`` (a row for each of ``who``, a column for each of ``ids``) into the highest so far.
+
+    Equal scores go to the smaller id.
+    """
+    count = best.shape[1]
+    close = scores >= best[who, -1:]
+    many = np.flatnonzero(close.sum(1) > 2 * count)
+    if len(many):
+        close[many] = scores[many] >= np.partition(scores[many], -count, axis=1)[:, -count, None]
+    row, column = np.nonzero(close)
+    changed, row = np.unique(row, return_inverse=True)
+    old = who[changed]
+    rows = np.concatenate([np.repeat(np.arange(len(old)), count), row])
+    values = np.concatenate([best[old].ravel(), scores[changed[row], column]])
+    labels = np.concatenate([names[old].ravel(), ids[column]])
+    order = np.lexsort((labels, -values, rows))
+    first = order[np.searchsorted(rows[order], np.arange(len(old)))[:, None] + np.arange(count)]
+    best[old], names[old] = values[first], labels[first]
+
+
+def _search(best: np.ndarray, names: np.ndarray, who: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray) -> None:
+    """Compare the ``queries`` numbered ``who`` with all ``vectors``, block by block."""
+    for start in range(0, len(vectors), BLOCK_VECTORS):
+        own, own_ids = vectors[start:start + BLOCK_VECTORS], ids[start:start + BLOCK_VECTORS]
+        step = max(1, BLOCK // len(own))
+        for some in (who[at:at + step] for at in range(0, len(who), step)):
+            _keep_best(best, names, some, queries[some] @ own.T, own_ids)
 
 
 def _compare_with_all(vectors: DataFrame, asked: DataFrame, k: int, folder: str) -> DataFrame:
@@ -96,13 +129,15 @@ def _compare_with_all(vectors: DataFrame, asked: DataFrame, k: int, folder: str)
                     who = [i for i, v in enumerate(wanted) if len(v) == size]
                     if who:
                         own = batch.filter(pa.array(sizes == size))
-                        scores = np.array([wanted[i] for i in who]) @ _matrix(own.column("embedding")).T
-                        names = np.broadcast_to(own.column("vec_id").to_numpy(), scores.shape)
-                        before = best.get(size, (who, scores[:, :0], names[:, :0]))
-                        best[size] = (who, *_best(np.hstack([before[1], scores]), np.hstack([before[2], names]), k + 1))
-            for who, scores, names in best.values():
-                yield pa.RecordBatch.from_pydict({"query_id": np.repeat(ids[who], scores.shape[1]), "vec_id": names.ravel(),
-                                                  "score": scores.ravel()})
+                        if size not in best:
+                            best[size] = (who, np.array([wanted[i] for i in who]), np.full((len(who), k + 1), -np.inf),
+                                          np.full((len(who), k + 1), -1))
+                        _, queries, scores, names = best[size]
+                        _search(scores, names, np.arange(len(who)), queries, _matrix(own.column("embedding")), own.column("vec_id").to_numpy())
+            for who, _, scores, names in best.values():
+                found = scores > -np.inf
+                yield pa.RecordBatch.from_pydict({"query_id": np.repeat(ids[who], found.sum(1)), "vec_id": names[found],
+                                                  "score": scores[found]})
 
         near = vectors.select("vec_id", "embedding").mapInArrow(compare, "query_id long, vec_id long, score double")
         found = near if found is None else found.union(near)
@@ -135,7 +170,7 @@ def neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: i
     band = F.least(F.greatest(F.floor(F.log(F.lit(longest) / norm) / float(np.log(BAND))), F.lit(0)), F.lit(BANDS - 1))
     bands = [b for b, in rows.select(band).distinct().collect()]
     bands = sorted({min(max(b + near, 0), BANDS - 1) for b in bands for near in (-1, 0, 1)})  # logarithms may round apart
-    parts = max(1, count * tables // ROWS_PER_PART)
+    parts = max(1, min(FEW_PARTS, count * tables // ROWS_PER_FEW), count * tables // ROWS_PER_PART)
 
     def index(batches):
         for batch in batches:
@@ -155,7 +190,7 @@ def neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: i
                         "vec_id": own.column("vec_id"), "embedding": own.column("embedding")})
 
     def probe(batches):
-        for batch in batches:
+        for batch in small_parts(batches):
             sizes = pa.compute.list_value_length(batch.column("embedding")).to_numpy(zero_copy_only=False)
             for size in np.unique(sizes):
                 own = batch.filter(pa.array(sizes == size))
@@ -190,30 +225,32 @@ def neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: i
         for code, members in zip(buckets, np.split(order, start[1:])):
             visitors = who[slice(*np.searchsorted(seen, [code, code + 1]))]
             if len(visitors):
-                scores = np.hstack([best[visitors], wanted[visitors] @ vectors[members].T])
-                names = np.hstack([best_ids[visitors], np.broadcast_to(ids[members], (len(visitors), len(members)))])
-                best[visitors], best_ids[visitors] = _best(scores, names, k + 1)
+                _search(best, best_ids, visitors, wanted, vectors[members], ids[members])
         found = best > -np.inf
         return pa.table({"query_id": np.repeat(asked.column("query_id").to_numpy(), found.sum(1)),
                          "vec_id": best_ids[found], "score": best[found]})
 
     keys, folder = ["part", "size", "place"], new_run_dir(queries.sparkSession, "nearest")
+    shares = max(1, -(-asked.count() // QUERIES_PER_PART))
     indexed = distinct.select("vec_id", "embedding").mapInArrow(
         index, "part long, size int, place int, code long, vec_id long, embedding array<double>")
-    # large groups are dealt to several tasks, and their queries go to each of them
+    # large groups are dealt to several tasks, and their queries go to each of them; so do many queries, and the vectors
     groups = indexed.groupBy(*keys).count().select(*keys, F.ceil(F.col("count") / (2 * ROWS_PER_PART)).cast("int").alias("slices"))
     groups.write.parquet(f"{folder}/groups")
     groups = queries.sparkSession.read.parquet(f"{folder}/groups")
     visits = (asked.mapInArrow(probe, "part long, size int, table int, codes array<long>, query_id long, query array<double>")
               .withColumn("place", F.explode(F.array(*[F.col("table") + int(tables * b) for b in bands]))).drop("table")
-              .join(groups, keys).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices"))
-    dealt = (indexed.join(groups, keys).withColumn("slice", F.pmod(F.xxhash64("vec_id"), "slices").cast("int")).drop("slices"))
-    near = (dealt.groupBy(*keys, "slice").cogroup(visits.groupBy(*keys, "slice"))
+              .join(groups, keys).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
+              .withColumn("share", F.pmod(F.xxhash64("query_id"), F.lit(shares)).cast("int")))
+    dealt = (indexed.join(groups, keys).withColumn("slice", F.pmod(F.xxhash64("vec_id"), "slices").cast("int")).drop("slices")
+             .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))))
+    near = (dealt.groupBy(*keys, "slice", "share").cogroup(visits.groupBy(*keys, "slice", "share"))
             .applyInArrow(rank, "query_id long, vec_id long, score double"))
 
     def ranked(near: DataFrame) -> DataFrame:
-        merged = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        merged = (near.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+                  .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1).drop("rank"))
         return (merged.join(distinct.select("vec_id", "ids"), "vec_id")
                 .select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
                 .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

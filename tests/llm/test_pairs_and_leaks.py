@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -167,3 +168,18 @@ def test_nearest_neighbours_of_few_and_of_very_uneven_vectors(spark, monkeypatch
             assert len(got[query]) == min(20, n - 1)
             hits += len(got[query] & set(np.argsort(-scores)[:min(20, n - 1)].tolist()))
         assert hits >= (1.0 if n == 15 else 0.9) * min(20, n - 1) * len(range(0, n, step))
+
+
+def test_a_full_bucket_is_searched_in_bounded_memory():
+    rng = np.random.default_rng(5)
+    vectors, queries = rng.integers(-9, 10, (20_000, 8)).astype(float), rng.integers(-9, 10, (1_500, 8)).astype(float)
+    ids = rng.permutation(len(vectors))
+    best, names = np.full((len(queries), 6), -np.inf), np.full((len(queries), 6), -1)
+    tracemalloc.start()
+    nearest._search(best, names, np.arange(len(queries)), queries, vectors, ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6  # all inner products at once take 240 MB
+    for query, scores, found in list(zip(queries, best, names))[::50]:
+        right = np.lexsort((ids, -(vectors @ query)))[:6]  # whole numbers: many scores are equal
+        assert scores.tolist() == (vectors @ query)[right].tolist() and found.tolist() == ids[right].tolist()
